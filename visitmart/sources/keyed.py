@@ -1,0 +1,70 @@
+"""A table that is updated by key without being rewritten each time.
+
+An update stores only the changed rows, and reading takes each key's newest row. Every so often the
+updates are folded into one copy again, so that reading stays close to a plain scan.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from visitmart.sources.warehouse import Load, Warehouse
+
+REMOVED = "_removed"
+_UPDATE = "_update"
+
+
+class KeyedTable:
+    """The table ``name`` of a warehouse, with one row per ``key``; null is a value of the key."""
+
+    def __init__(
+        self, warehouse: Warehouse, name: str, key: Sequence[str], compact_after: int = 32
+    ) -> None:
+        self.warehouse = warehouse
+        self.name = name
+        self.key = list(key)
+        self._compact_after = compact_after
+
+    def create(self, ddl: str) -> None:
+        """Create the table, empty, unless it exists."""
+        schema = StructType.fromDDL(f"{ddl}, {REMOVED} boolean, {_UPDATE} int")
+        self.warehouse.create(self.name, schema)
+
+    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The current rows. ``narrow`` may filter by key columns before updates are resolved."""
+        stored = self.warehouse.tables()[self.name]
+        rows = self.warehouse.scan(stored)
+        columns = [column for column in rows.columns if column not in (REMOVED, _UPDATE)]
+        if narrow:
+            rows = narrow(rows)
+        if len(stored.folders) > 1:
+            values = [column for column in columns if column not in self.key]
+            newest = (F.max_by(column, _UPDATE).alias(column) for column in (*values, REMOVED))
+            rows = rows.groupBy(*self.key).agg(*newest)
+        return rows.where(~F.col(REMOVED)).select(*columns)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self.warehouse.replace(self.name, _as_update(rows, 0))
+
+    def upsert(self, rows: DataFrame, load: Load | None = None) -> None:
+        """Add or replace rows, one per key. Those with ``REMOVED`` true take their key out."""
+        if self.warehouse.has_applied(load):
+            return
+        if self._updates() > self._compact_after:
+            self.replace(self.read())
+        self.warehouse.append(self.name, _as_update(rows, self._updates()), load)
+
+    def _updates(self) -> int:
+        stored = self.warehouse.tables().get(self.name)
+        return len(stored.folders) if stored else 0
+
+
+def _as_update(rows: DataFrame, number: int) -> DataFrame:
+    removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
+    columns = [column for column in rows.columns if column != REMOVED]
+    return rows.select(*columns, removed.alias(REMOVED), F.lit(number).alias(_UPDATE))
