@@ -32,9 +32,9 @@ def tuples(rows: pa.Table | DataFrame) -> list[tuple]:
 def in_order(rows: pa.Table | DataFrame | list[tuple]) -> list[tuple]:
     """The rows sorted with nulls last; floats, which may differ a little, are compared last."""
 
-    def key(row: tuple) -> list:
-        values = sorted(row, key=lambda value: isinstance(value, float))
-        return [(value is None, type(value).__name__, value) for value in values]
+    def key(row: tuple) -> tuple:
+        exact = [(value is None, 0.0 if isinstance(value, float) else value) for value in row]
+        return exact, [value for value in row if isinstance(value, float)]
 
     return sorted(rows if isinstance(rows, list) else tuples(rows), key=key)
 

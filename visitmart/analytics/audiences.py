@@ -77,15 +77,16 @@ def price_by_income(properties: DataFrame, demographics: DataFrame) -> DataFrame
 
 def interest_list_affinity(interests: DataFrame, web_activity: DataFrame) -> DataFrame:
     """How much more often each list's members visit a page category than consumers in general."""
-    members = interests.groupBy("agrid20").agg(*(F.bool_or(one).alias(one) for one in INTEREST_LISTS))
+    lists = list(INTEREST_LISTS)
+    members = interests.groupBy("agrid20").agg(*(F.bool_or(one).alias(one) for one in lists))
     # Every visit also counts under the null category, whose row so describes the population.
     visited = web_activity.selectExpr("agrid20", "explode(array(page_level_cat1, NULL)) category")
     counts = materialize(
         salted_join(visited.distinct(), members, "agrid20", skewed_like=web_activity)
         .groupBy("category")
-        .agg(F.count("*").alias("everyone"), *(F.count_if(one).alias(one) for one in INTEREST_LISTS))
+        .agg(F.count("*").alias("everyone"), *(F.count_if(one).alias(one) for one in lists))
     )
-    per_list = counts.unpivot(["category", "everyone"], list(INTEREST_LISTS), "list_name", "visitors")
+    per_list = counts.unpivot(["category", "everyone"], lists, "list_name", "visitors")
     sizes = per_list.where("category IS NULL").selectExpr(
         "list_name", "visitors AS members", "everyone AS population"
     )

@@ -78,7 +78,7 @@ def quote_funnel(web_activity: DataFrame, stages: Sequence[str] = FUNNEL_STAGES)
     visits = categorised_visits(web_activity).select(
         "agrid20", "category", F.struct(*VISIT_ORDER).alias("moment")
     )
-    hot_consumers = HotKeys(web_activity, "agrid20")
+    hot_consumers = HotKeys.of(web_activity, "agrid20")
 
     def visits_of(category: str) -> DataFrame:
         return visits.where(F.col("category") == category).drop("category")

@@ -53,7 +53,8 @@ listed AS (
     SEMI JOIN visited USING (agrid20) WHERE is_member)
 SELECT list_name, category, members, visitors,
        visitors / members / (everyone / (SELECT count(DISTINCT agrid20) FROM visited)) AS affinity
-FROM (SELECT list_name, category, count(*) AS visitors FROM listed NATURAL JOIN visited GROUP BY ALL)
+FROM (SELECT list_name, category, count(*) AS visitors
+      FROM listed NATURAL JOIN visited GROUP BY ALL)
 NATURAL JOIN (SELECT list_name, count(*) AS members FROM listed GROUP BY ALL)
 NATURAL JOIN (SELECT category, count(*) AS everyone FROM visited GROUP BY ALL)"""
 
@@ -158,7 +159,8 @@ FROM patterns GROUP BY step_1, step_2, step_3 HAVING count(*) * 20 >= (FROM ever
 
 QUOTE_FUNNEL = f"""
 WITH RECURSIVE {_STEPS},
-stages(stage, category) AS (VALUES (1, 'research'), (2, 'listings'), (3, 'financing'), (4, 'quote')),
+stages(stage, category) AS (
+    VALUES (1, 'research'), (2, 'listings'), (3, 'financing'), (4, 'quote')),
 reached AS (
     SELECT 1 AS stage, agrid20, min(nth) AS nth, min(time) AS time, min(time) AS began
     FROM steps WHERE category = 'research' GROUP BY agrid20

@@ -58,6 +58,8 @@ PARSE_COMPACT_DATE = _converted(
 PARSE_TIMESTAMP = _converted("visit_feed", "datetime", f"{time_of('value')} AS converted")
 CAST_DATE = _of_visit_times("value::DATE AS converted")
 DATE_KEY = _of_visit_times("strftime(value, '%Y%m%d')::BIGINT AS converted")
-DATE_PARTS = _of_visit_times("year(value) AS year, month(value) AS month, quarter(value) AS quarter")
+DATE_PARTS = _of_visit_times(
+    "year(value) AS year, month(value) AS month, quarter(value) AS quarter"
+)
 DAY_OF_WEEK = _of_visit_times("dayofweek(value) AS converted")
 MONTH_START = _of_visit_times("date_trunc('month', value)::TIMESTAMP AS converted")

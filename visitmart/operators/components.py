@@ -1,8 +1,8 @@
-"""Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020).
+"""Connected components by local contraction (Lacki, Mirrokni and Wlodarczyk, 2018).
 
-In each pass every node merges into its neighbour with the lowest hash, which removes a constant
-share of the nodes whatever the shape of the graph. A chain of any length takes a logarithmic
-number of passes, each over fewer edges than the last.
+In each pass every node merges into the node with the lowest hash within two steps of it. A star of
+any size is gone after one pass, and a chain takes a logarithmic number of passes, each over fewer
+edges than the last.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitmart.operators.skew import salted_join
+from visitmart.operators.skew import HotKeys, salted_join
 from visitmart.sources.scratch import materialize
 
 
@@ -33,20 +33,17 @@ def star_edges(members: DataFrame, node: str, group: Sequence[str]) -> DataFrame
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that ``edges`` (columns ``a``, ``b``) tie to another, and its ``component``.
 
-    A component is named by its smallest node.
+    A component is named by one of its nodes.
     """
     passes: list[DataFrame] = []
     edges = _simplified(edges)
     while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(passes)))
+        hubs = HotKeys.of(edges, "a")
+        leaders = materialize(_leaders(edges, hubs, seed=len(passes)))
         passes.append(leaders)
-        contracted = edges
-        for end in ("a", "b"):
-            contracted = salted_join(
-                contracted, leaders.toDF(end, "leader"), end, skewed_like=edges
-            )
-            contracted = contracted.drop(end).withColumnRenamed("leader", end)
-        edges = _simplified(contracted)
+        # Relabel one end, swap the ends, and relabel again.
+        half = hubs.join(edges.where("a < b"), leaders).selectExpr("b AS a", "leader AS b")
+        edges = _simplified(hubs.join(half, leaders).selectExpr("leader AS a", "b"))
     if not passes:
         return edges.toDF("node", "component")
 
@@ -54,32 +51,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = passes.pop()
     for merged in reversed(passes):
         followed = salted_join(merged, labels.toDF("leader", "final"), "leader", "left")
-        labels = followed.selectExpr("node", "coalesce(final, leader) AS leader")
-    labels = materialize(labels)
-    names = labels.groupBy("leader").agg(F.min("node").alias("component"))
-    return salted_join(labels, names, "leader").select("node", "component")
+        labels = followed.selectExpr("a", "coalesce(final, leader) AS leader")
+    return labels.toDF("node", "component")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    undirected = edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(undirected.distinct())
+    """Each edge once in either direction, without loops."""
+    both_ways = edges.where("a <> b").selectExpr("stack(2, a, b, b, a) AS (a, b)")
+    return materialize(both_ways.distinct())
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _leaders(edges: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
     a, b = (f"struct(xxhash64({seed}, {end}) AS hash, {end} AS leader)" for end in ("a", "b"))
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({a}, {b}) AS offer")
-    return offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader"))
+    nearest = edges.groupBy("a").agg(F.expr(f"min(least({a}, {b})) AS lowest"))
+    passed_on = hubs.join(edges, nearest).groupBy(F.col("b").alias("a"))
+    return passed_on.agg(F.min("lowest")["leader"].alias("leader"))
 
 
 def clusters(nodes: DataFrame, edges: DataFrame, node: str, weight: str = "1") -> DataFrame:
     """Give each of the distinct ``nodes`` its ``cluster_id`` and ``cluster_size``.
 
-    A node without edges is its own cluster. The size sums the SQL expression ``weight``.
+    A cluster is named by its smallest node, and a node without edges is a cluster by itself. The
+    size sums the SQL expression ``weight``.
     """
-    components = connected_components(edges).toDF(node, "cluster_id")
+    components = connected_components(edges).toDF(node, "component")
     labelled = materialize(
-        nodes.join(components, node, "left").withColumn("cluster_id", F.coalesce("cluster_id", node))
+        nodes.join(components, node, "left").withColumn("component", F.coalesce("component", node))
     )
-    sizes = labelled.groupBy("cluster_id").agg(F.expr(f"sum({weight}) AS cluster_size"))
-    sized = salted_join(labelled, sizes, "cluster_id")
-    return sized.select(*nodes.columns, "cluster_id", "cluster_size")
+    summaries = labelled.groupBy("component").agg(
+        F.min(node).alias("cluster_id"), F.expr(f"sum({weight}) AS cluster_size")
+    )
+    described = salted_join(labelled, summaries, "component")
+    return described.select(*nodes.columns, "cluster_id", "cluster_size")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitmart.operators.ordered import over_groups, row_number
+from visitmart.operators.skew import is_small
 from visitmart.sources.scratch import materialize
 
 # Two numbers per file are broadcast up to this many files, and joined by a shuffle beyond.
@@ -29,7 +30,7 @@ def with_file_position(stored: DataFrame, weight: Column | None = None) -> DataF
     With ``weight``, ``_before`` sums that instead of counting.
     """
     placed = stored.withColumn("_row", F.col("_metadata.row_index"))
-    if len(stored.inputFiles()) <= 1:
+    if is_small(stored) and len(stored.inputFiles()) <= 1:
         return placed.withColumn("_before", F.lit(0).cast("long"))
 
     placed = placed.withColumn("_file", F.xxhash64("_metadata.file_path"))

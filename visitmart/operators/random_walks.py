@@ -11,7 +11,7 @@ from visitmart.operators.skew import HotKeys, salted_join
 from visitmart.sources.scratch import materialize
 
 # Steps that run as one plan before the lineage is cut and convergence is tested.
-_STEPS_PER_PASS = 5
+_STEPS_PER_PASS = 6
 
 # A chain with up to this many states is a matrix of at most 8 MB, and is solved directly.
 DIRECT_SOLVE_STATES = 1_000
@@ -37,13 +37,14 @@ def page_rank(
     # A link of share 0 to itself keeps a node that nothing links to, and carries its last score.
     own = nodes.selectExpr("node AS source", "node AS target", "0D AS share")
     moves = materialize(_with_shares(links).union(own))
-    hubs = HotKeys(moves, "source")
+    hubs = HotKeys.of(moves, "source")
 
     scores, jump = moves.where("share = 0").selectExpr("source", "1D AS score"), 1 - damping
     while True:
         for _ in range(_STEPS_PER_PASS):
+            # The scores are already partitioned by node, so a step needs just one shuffle.
             scores = (
-                hubs.join(moves, scores.select("source", "score"))
+                hubs.join(moves, scores.select("source", "score").hint("shuffle_hash"))
                 .groupBy(F.col("target").alias("source"))
                 .agg(
                     F.expr(f"{jump!r}D + {damping!r}D * sum(share * score) AS score"),

@@ -10,15 +10,15 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# In an input of at most this many rows, no key is large enough to be worth splitting.
-SMALL_INPUT_SETTING = "spark.visitmart.smallInputRows"
-SMALL_INPUT_ROWS = 100_000
+# In an input of at most this size, no key is large enough to be worth splitting.
+SMALL_INPUT_SETTING = "spark.visitmart.smallInputBytes"
+SMALL_INPUT_BYTES = 2 * 2**20
 
 # A hot key is cut into slices that are several times smaller than a shuffle partition, so that
 # slices which hash to the same partition still make a task of ordinary size.
@@ -26,7 +26,8 @@ _SLICES_PER_PARTITION = 8
 _SAMPLED_PER_SLICE = 32
 _SAMPLE_SEED = 7
 
-_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+_MIN_ROW_BYTES = 4
+_OUTPUT_ROWS_PER_TASK = 5_000_000
 
 
 class Slicing(NamedTuple):
@@ -36,20 +37,30 @@ class Slicing(NamedTuple):
     rows: float
 
 
+def _small_input_bytes(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the size estimate by which Spark chooses broadcasts is small. Runs no job."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate < _small_input_bytes(rows)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def slicing_of(rows: DataFrame) -> Slicing | None:
     """How finely to cut the hot keys of ``rows``; ``None`` for a small input.
 
     The number of slices follows ``spark.sql.shuffle.partitions``, not the data, and bounds all
     that is collected or broadcast about hot keys.
     """
-    settings = rows.sparkSession.conf
-    if rows not in _row_counts:
-        _row_counts[rows] = rows.count()
-    total = _row_counts[rows]
-    if total <= int(settings.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_ROWS))):
+    total = 0 if is_small(rows) else rows.count()
+    if total == 0:
         return None
-    wanted = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-    count = min(wanted, math.isqrt(total))
+    count = min(_SLICES_PER_PARTITION * _shuffle_partitions(rows), math.isqrt(total))
     return Slicing(count, total / count)
 
 
@@ -59,50 +70,85 @@ def sample_groups(rows: DataFrame, group_rows: float) -> tuple[DataFrame, int]:
     return rows.sample(fraction, _SAMPLE_SEED), max(2, round(fraction * group_rows))
 
 
-def _salt_counts(rows: DataFrame, keys: Sequence[str], power: int) -> Column | None:
-    """An expression for the number of salts of each row's key; ``None`` if no key is hot."""
-    slicing = slicing_of(rows)
-    if slicing is None:
-        return None
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    hashes = rows.selectExpr(f"{key_hash} AS hash")
-    sample, per_slice = sample_groups(hashes, slicing.rows ** (1 / power))
-    hot = sample.groupBy("hash").count().where(F.col("count") >= per_slice)
+def _as_list(keys: str | Sequence[str]) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)
+
 
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+
+
+def _salt_counts(loads: DataFrame, keys: Sequence[str], most: int) -> Column | None:
+    """An expression for the salts of a row's key, from the ``slices`` that each ``hash`` fills."""
     # Powers of two keep the expression to a few set lookups however many keys are hot.
     by_salts = defaultdict(list)
-    for value, sampled in hot.orderBy(F.desc("count")).take(slicing.count):
-        slices = min(max((sampled / per_slice) ** power, 2), slicing.count)
-        by_salts[2 ** math.ceil(math.log2(slices))].append(f"{value}L")
-    cases = [f"WHEN {key_hash} IN ({', '.join(some)}) THEN {n}" for n, some in by_salts.items()]
-    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None
+    for value, slices in loads.where("slices >= 1").orderBy(F.desc("slices")).take(most):
+        by_salts[2 ** math.ceil(math.log2(min(max(slices, 2), most)))].append(f"{value}L")
+    cases = (
+        f"WHEN {_key_hash(keys)} IN ({', '.join(hashes)}) THEN {salts}"
+        for salts, hashes in by_salts.items()
+    )
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if by_salts else None
 
 
+@dataclass(frozen=True)
 class HotKeys:
-    """The hot values of ``keys`` in a table, found once for any number of joins.
-
-    ``self_join`` says that the other side repeats a key as often as this one, so that a key's
-    work is the square of its rows.
-    """
-
-    def __init__(self, rows: DataFrame, keys: str | Sequence[str], self_join: bool = False) -> None:
-        self._keys = [keys] if isinstance(keys, str) else list(keys)
-        self._salts = _salt_counts(rows, self._keys, 2 if self_join else 1)
+    """The hot values of some key columns, found once for any number of joins on them."""
+
+    _keys: list[str]
+    _salts: Column | None = None
+    _tasks: int | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: str | Sequence[str], self_join: bool = False) -> HotKeys:
+        """The keys that many of ``rows`` have.
+
+        ``self_join`` says that the other side repeats a key as often as this one, so that a key's
+        work is the square of its rows.
+        """
+        keys, slicing = _as_list(keys), slicing_of(rows)
+        if slicing is None:
+            return cls(keys)
+        power = 2 if self_join else 1
+        hashes = rows.selectExpr(f"{_key_hash(keys)} AS hash")
+        sample, per_slice = sample_groups(hashes, slicing.rows ** (1 / power))
+        loads = sample.groupBy("hash").agg(F.pow(F.count("*") / per_slice, power).alias("slices"))
+        salts = _salt_counts(loads, keys, slicing.count)
+        multiplies = self_join and salts is not None
+        return cls(keys, salts, _shuffle_partitions(rows) if multiplies else None)
+
+    @classmethod
+    def by_output(
+        cls, rows: DataFrame, keys: str | Sequence[str], size: str, total: int
+    ) -> HotKeys:
+        """The keys behind much of a result in which each row becomes ``size`` of ``total`` rows.
+
+        Spark sizes the tasks of a join by its input, which says nothing about one that multiplies.
+        """
+        keys = _as_list(keys)
+        if total * _MIN_ROW_BYTES <= _small_input_bytes(rows):
+            return cls(keys)
+        slices = _SLICES_PER_PARTITION * _shuffle_partitions(rows)
+        loads = rows.groupBy(F.expr(_key_hash(keys))).agg(
+            (F.sum(size) / total * slices).alias("slices")
+        )
+        tasks = max(_shuffle_partitions(rows), total // _OUTPUT_ROWS_PER_TASK)
+        return cls(keys, _salt_counts(loads, keys, slices), tasks)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Deal a hot key's ``rows`` out over its salts, and copy its ``lookup`` rows to each."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A {how} join would return the copied lookup rows")
-        if self._salts is None:
-            return rows.join(lookup, self._keys, how)
-        # Unlike rand(), this salt is the same when a lost task is computed again.
-        salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), self._salts).cast("int")
-        every_salt = F.explode(F.sequence(F.lit(0), self._salts - 1))
-        return (
-            rows.withColumn("_salt", salt)
-            .join(lookup.withColumn("_salt", every_salt), [*self._keys, "_salt"], how)
-            .drop("_salt")
-        )
+        on = self._keys
+        if self._salts is not None:
+            # Unlike rand(), this salt is the same when a lost task is computed again.
+            salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), self._salts)
+            rows = rows.withColumn("_salt", salt.cast("int"))
+            lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
+            on = [*on, "_salt"]
+        if self._tasks:
+            rows = rows.repartition(self._tasks, *on)
+        return rows.join(lookup, on, how).drop("_salt")
 
 
 def salted_join(
@@ -118,4 +164,4 @@ def salted_join(
     ``rows``; if these are costly to compute, pass the stored table they come from as
     ``skewed_like``.
     """
-    return HotKeys(rows if skewed_like is None else skewed_like, on).join(rows, lookup, how)
+    return HotKeys.of(rows if skewed_like is None else skewed_like, on).join(rows, lookup, how)

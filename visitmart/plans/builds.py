@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from visitmart.plans import entities, star
 from visitmart.plans.reports import REPORT_INPUTS, all_reports
-from visitmart.quality.constraints import violation_summary
+from visitmart.quality.constraints import is_clean, violation_summary
 from visitmart.schema import ENTITIES, FEED_COLUMNS, STAGING, STAR, TABLES
 from visitmart.session import submit
 from visitmart.sources.inputs import require_columns
@@ -143,7 +143,7 @@ def strict_warehouse_build(
     """Build everything but publish only if no constraint is broken; return the findings."""
     draft = _draft(warehouse, {"source": source}, ALL_LAYERS, run_id)
     findings = materialize(violation_summary({name: draft.read(name) for name in TABLES}))
-    clean = findings.where("key_violations + orphan_values + long_values > 0").isEmpty()
+    clean = is_clean(findings)
     if clean:
         warehouse.publish(draft)
     return findings.withColumn("published", F.lit(clean))

@@ -134,6 +134,6 @@ def geo_location(staging: DataFrame, web_activity: DataFrame) -> DataFrame:
     without a consumer, device or time gives none.
     """
     activities = web_activity.select("activity_id", *VISIT_MATCH).dropna()
-    hot_minutes = HotKeys(web_activity, VISIT_MATCH, self_join=True)
+    hot_minutes = HotKeys.of(web_activity, VISIT_MATCH, self_join=True)
     located = hot_minutes.join(activities, visit_places(staging))
     return assign_keys(located.select(*GEO_LOCATION.given_columns), "geo_id")

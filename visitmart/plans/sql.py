@@ -235,7 +235,8 @@ FROM ({LOAD_ADDRESSES} EXCEPT SELECT {", ".join(ADDRESSES.given_columns)} FROM w
 
 EXTEND_DIM_SOURCE = f"""{FROM_STORED}
 SELECT *, false AS is_new FROM sites
-UNION ALL SELECT *, true FROM (SELECT domain, pagelevelcategory1 FROM visit_feed EXCEPT FROM sites)"""
+UNION ALL
+SELECT *, true FROM (SELECT domain, pagelevelcategory1 FROM visit_feed EXCEPT FROM sites)"""
 
 UPSERT_CONSUMERS = f"""
 WITH latest AS (
@@ -268,7 +269,8 @@ INSERT_SELECT = f"{LOAD_ADDRESSES} UNION ALL {_addresses_of('visit_deliveries')}
 PROJECT_RENAME = LOAD_WEB_ACTIVITY
 FILTER_NOT_NULL = "SELECT deviceid, devicetype FROM visit_feed WHERE deviceid IS NOT NULL"
 DISTINCT_ROWS = "SELECT DISTINCT * FROM wh_consumers"
-JOIN_INNER = "SELECT device_id, activity_id, device_type FROM wh_web_activity NATURAL JOIN wh_devices"
+JOIN_INNER = """
+SELECT device_id, activity_id, device_type FROM wh_web_activity NATURAL JOIN wh_devices"""
 JOIN_LEFT = """
 SELECT agrid20, activity_id, purchase_price FROM wh_web_activity NATURAL LEFT JOIN wh_properties"""
 JOIN_COMPOSITE = f"""{FROM_STORED}

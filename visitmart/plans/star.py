@@ -15,7 +15,7 @@ from visitmart.functions.dates import date_key, date_parts, day_of_week
 from visitmart.functions.text import boolean_to_yn
 from visitmart.operators.keys import assign_keys, with_file_position
 from visitmart.operators.ordered import over_groups, row_number, running_sum
-from visitmart.operators.skew import salted_join
+from visitmart.operators.skew import HotKeys, salted_join
 from visitmart.plans.current import current_prices, first_places
 from visitmart.sources.scratch import materialize
 
@@ -131,38 +131,37 @@ def fact_marketing(
 ) -> DataFrame:
     """The fact, with each consumer id's rows ranked by time. ``traced`` adds ``TRACE_COLUMNS``.
 
-    The fact can be many times the size of the visits, so it is numbered before it is multiplied.
-    Each match is a block of as many rows as it will become, and running sums of the block sizes
-    reserve its ids and ranks. The multiplied rows are never sorted or shuffled.
+    The fact can be thousands of times the size of the visits, so it is numbered before it is
+    multiplied. Each located visit is a block of as many rows as it will become: its consumer's
+    matches times its place's entries. Running sums of the block sizes reserve the ids and ranks,
+    and a row's place in its block follows from the numbers of its match and its entry. The
+    finished rows are never sorted or shuffled.
     """
-    geography = by_place(dim_geography).select("geo_id", "state", *PLACE).dropna(subset=PLACE)
-    entries = over_groups(geography, PLACE, ["geo_id"], entry=row_number())
-    entry_counts = geography.groupBy(*PLACE).agg(F.count("*").alias("entries"))
-
+    owners = materialize(
+        consumer_matches(consumers, dim_consumer, properties).select(
+            "agrid20", "consumer_id", "purchase_price", "copies", "email", "income_code"
+        )
+    )
+    entries = by_place(dim_geography).select(*PLACE, "geo_id", "state")
     visits = salted_join(
         web_activity.select("activity_id", "agrid20", "activity_timestamp", *SITE),
         dim_source.withColumnRenamed("category", "page_level_cat1"),
         SITE,
         skewed_like=web_activity,
+    ).drop(*(() if traced else SITE))
+    matches = owners.groupBy("agrid20").agg(F.sum("copies").alias("matches"))
+    visits = salted_join(visits, matches, "agrid20", skewed_like=web_activity)
+    located = salted_join(
+        geo_location.select("activity_id", *PLACE),
+        entries.groupBy(*PLACE).agg(F.count("*").alias("entries")),
+        PLACE,
+        skewed_like=geo_location,
     )
-    located = geo_location.select("activity_id", *PLACE)
-    located = salted_join(located, entry_counts, PLACE, skewed_like=geo_location)
-    located = salted_join(located, visits, "activity_id", skewed_like=geo_location)
-    owners = consumer_matches(consumers, dim_consumer, properties)
-    matches = salted_join(located, owners, "agrid20", skewed_like=web_activity).select(
-        *("activity_id", "agrid20", "activity_timestamp", *PLACE),
-        *("consumer_id", "source_id", "purchase_price", "copies", "entries"),
-        *(("email", "income_code", *SITE) if traced else ()),
-    )
+    blocks = salted_join(located, visits, "activity_id", skewed_like=geo_location)
+    blocks = materialize(blocks.withColumn("size", F.expr("matches * entries")).drop("matches"))
 
-    matches = materialize(matches)
-    rows = (
-        salted_join(_reserve_numbers(matches), entries, PLACE, skewed_like=matches)
-        .withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
-        .withColumn("nth", F.expr("copy * entries + entry"))
-        .withColumnsRenamed(
-            {"geo_city": "city", "geo_postal_code": "zip", "page_level_cat1": "category"}
-        )
+    rows = _multiplied(blocks, owners, entries).withColumnsRenamed(
+        {"geo_city": "city", "geo_postal_code": "zip", "page_level_cat1": "category"}
     )
     return rows.selectExpr(
         "ids_before + nth AS fact_id",
@@ -176,19 +175,33 @@ def fact_marketing(
     )
 
 
-def _reserve_numbers(matches: DataFrame) -> DataFrame:
+def _multiplied(blocks: DataFrame, owners: DataFrame, entries: DataFrame) -> DataFrame:
+    """Every row of every block, as the ``nth`` of its block."""
+    total = blocks.agg(F.sum("size")).first()[0] or 0
+    owners = over_groups(
+        owners, ["agrid20"], ["consumer_id", "purchase_price"], up_to=running_sum(F.col("copies"))
+    )
+    entries = over_groups(entries, PLACE, ["geo_id"], entry=row_number())
+    rows = HotKeys.by_output(blocks, "agrid20", "size", total).join(_reserved(blocks), owners)
+    rows = rows.withColumn("match", F.expr("explode(sequence(up_to - copies, up_to - 1))"))
+    rows = HotKeys.by_output(blocks, PLACE, "size", total).join(rows, entries)
+    return rows.withColumn("nth", F.expr("match * entries + entry"))
+
+
+def _reserved(blocks: DataFrame) -> DataFrame:
     """Add the numbers of fact rows before each block: in the table and among the consumer's."""
-    size = F.col("copies") * F.col("entries")
+    so_far = running_sum(F.col("size"))
     ranked = over_groups(
-        with_file_position(matches, weight=size),
+        with_file_position(blocks, weight=F.col("size")),
         ["agrid20"],
         ["activity_timestamp", "activity_id", "_before", "_row"],
-        ranks_so_far=running_sum(size),
+        ranks=so_far,
     )
-    in_file = Window.partitionBy("_before").orderBy("_row")
-    ids_so_far = F.col("_before") + running_sum(size).within(in_file)
-    return ranked.withColumns(
-        {"ids_before": ids_so_far - size, "ranks_before": F.col("ranks_so_far") - size}
+    ids = F.col("_before") + so_far.within(Window.partitionBy("_before").orderBy("_row"))
+    return ranked.select(
+        *blocks.drop("size").columns,
+        (ids - F.col("size")).alias("ids_before"),
+        F.expr("ranks - size AS ranks_before"),
     )
 
 

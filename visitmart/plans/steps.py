@@ -81,7 +81,7 @@ def join_computed_key(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_feed(spark, data_dir)
     views = entities.page_views(feed).select(*entities.VISIT_MATCH, "page")
     cities = entities.visit_places(feed).select(*entities.VISIT_MATCH, "geo_city")
-    return HotKeys(views, entities.VISIT_MATCH, self_join=True).join(views, cities)
+    return HotKeys.of(views, entities.VISIT_MATCH, self_join=True).join(views, cities)
 
 
 def join_star(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,3 +118,8 @@ def violation_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
             findings.append(finding(orphans, name, orphan_values="orphan_rows"))
     totals = (F.sum(measure).alias(measure) for measure in measures)
     return _union(findings).groupBy("table_name").agg(*totals)
+
+
+def is_clean(summary: DataFrame) -> bool:
+    """Whether a ``violation_summary`` found nothing."""
+    return summary.where("key_violations + orphan_values + long_values > 0").isEmpty()

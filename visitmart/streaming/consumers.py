@@ -37,7 +37,9 @@ def stream_sessions(
     every batch. Here a batch writes only the sessions that it changes.
     """
     table = sessions_table(warehouse)
-    table.create("agrid20 string, session_start timestamp_ntz, session_end timestamp_ntz, visits long")
+    table.create(
+        "agrid20 string, session_start timestamp_ntz, session_end timestamp_ntz, visits bigint"
+    )
 
     def merge(batch: DataFrame, load: Load) -> None:
         # Visits in one slot as long as the gap are always one session. That leaves a consumer two
@@ -58,7 +60,7 @@ def stream_sessions(
 
 def _session_changes(stored: DataFrame, arrived: DataFrame, gap_minutes: int) -> DataFrame:
     """The sessions that the arrived spans make or change, and the stored ones that these absorb."""
-    spans = stored.withColumn("new", F.lit(False)).unionByName(arrived.withColumn("new", F.lit(True)))
+    spans = stored.selectExpr("*", "false AS new").union(arrived.selectExpr("*", "true AS new"))
     in_order = Window.partitionBy("agrid20").orderBy("session_start", "new")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("session_start") - reached <= F.expr(f"INTERVAL {gap_minutes} MINUTES")

@@ -38,7 +38,7 @@ def stream_monthly_visits(
 def stream_device_brands(
     deliveries: DataFrame, devices: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> list[StreamingQuery]:
-    """Keep the visits per day of arrival and brand of the stored device in ``ARRIVED_PER_BRAND``."""
+    """Keep the visits per day of arrival and stored device brand in ``ARRIVED_PER_BRAND``."""
     columns = "received_date date, device_brand string, session_count bigint"
     warehouse.create(ARRIVED_PER_BRAND, StructType.fromDDL(columns))
 
@@ -76,7 +76,9 @@ def stream_hourly_traffic(
             hour_start(F.col("activity_timestamp")).alias("hour_start"),
             F.col("pagelevelcategory1").alias("category"),
         )
-        .agg(F.expr("count_if(late IS NOT TRUE) AS visits"), F.expr("count_if(late) AS late_visits"))
+        .agg(
+            F.expr("count_if(late IS NOT TRUE) AS visits"), F.expr("count_if(late) AS late_visits")
+        )
     )
     set_aside = rows.where("late OR activity_timestamp IS NULL").selectExpr(
         *deliveries.columns, "IF(late, 'late', 'no readable time') AS reason"

@@ -12,13 +12,15 @@ from visitmart.schema import FEED_COLUMNS
 from visitmart.sources.scratch import scratch_scope
 from visitmart.sources.warehouse import Load, Warehouse
 
-DELIVERY_SCHEMA = ", ".join(f"{name} string" for name in FEED_COLUMNS) + ", received_at timestamp_ntz"
+DELIVERY_SCHEMA = "".join(f"{name} string, " for name in FEED_COLUMNS) + "received_at timestamp_ntz"
 
 # A backlog is worked off in batches of about this size, so that a failure repeats little.
 BATCH_BYTES = 32 * 2**30
 
 
-def delivery_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+def delivery_stream(
+    spark: SparkSession, path: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The deliveries in a Parquet file, or in a folder to which files are added."""
     reader = spark.readStream.schema(DELIVERY_SCHEMA)
     if files_per_batch:
