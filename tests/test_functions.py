@@ -42,12 +42,15 @@ def test_compact_dates_need_eight_digits_of_a_real_day(spark):
     check(spark, dates.parse_compact_date, "string", {"20240305": MARCH_5} | dict.fromkeys(bad))
 
 
-def test_visit_times_are_read_to_the_minute(spark):
+@pytest.mark.parametrize("policy", ["CORRECTED", "EXCEPTION", "LEGACY"])
+def test_visit_times_are_read_to_the_minute(spark, policy):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.timeParserPolicy", policy)
     good = ["03/05/2024 07:05", "3/5/2024 7:5", "  3/5/2024 7:05 "]
     bad = ["02/30/2024 10:00", "03/05/2024 24:00", "03/05/2024 7:60", "03/05/2024 07:05:09"]
-    bad += ["3/5/24 7:05", "3/5/2024", "3/5/2024  7:05", "2024-03-05 07:05", "", None]
+    bad += ["3/5/24 7:05", "3/5/2024", "3/5/2024  7:05", "003/5/2024 7:05", "", None]
     expected = dict.fromkeys(good, datetime(2024, 3, 5, 7, 5)) | dict.fromkeys(bad)
-    check(spark, dates.parse_timestamp, "string", expected)
+    check(session, dates.parse_timestamp, "string", expected)
 
 
 @pytest.mark.parametrize("zone", ["America/Los_Angeles", "Pacific/Apia", "Asia/Kathmandu"])

@@ -8,11 +8,11 @@ from decimal import Decimal
 from itertools import combinations
 
 from tests import made_up
-from tests.compare import tuples
-from visitmart.analytics import queries
-from visitmart.analytics.automation import flag_automated_traffic, without_flagged
+from tests.compare import in_order, tuples
+from visitmart.analytics import automation, queries
 from visitmart.analytics.identity import match_consumers
 from visitmart.functions.text import OPT_OUT_DEVICE
+from visitmart.sources.scratch import materialize
 
 
 def people_of(spark, records: list[tuple]) -> dict[str, str]:
@@ -72,7 +72,8 @@ def test_each_signal_flags_its_visitor_and_no_other(spark):
     ]
     activity = made_up.table(spark, "wh_web_activity", rows)
     devices = made_up.table(spark, "wh_devices", [{"device_id": f"d{n % 4}"} for n in range(8)])
-    flags = flag_automated_traffic(activity, made_up.table(spark, "wh_geo_location", rows), devices)
+    locations = made_up.table(spark, "wh_geo_location", rows)
+    flags = materialize(automation.flag_automated_traffic(activity, locations, devices))
     consumers = flags.where("kind = 'consumer'").collect()
     assert {row.visitor: row.reasons for row in consumers} == {
         "person": None,
@@ -82,8 +83,10 @@ def test_each_signal_flags_its_visitor_and_no_other(spark):
         "pool": "devices,unknown_devices",
     }
     assert all(0 <= row.score < 1 and row.flagged == (row.score > 0.5) for row in consumers)
-    kept = without_flagged(activity, flags).groupBy("agrid20").count()
+    kept = automation.without_flagged(activity, flags).groupBy("agrid20").count()
     assert dict(tuples(kept)) == {"person": 30, None: 1}
+    months = automation.monthly_human_visits(activity, flags)
+    assert in_order(months) == [(datetime(2024, 3, 1), 84, 31), (None, 11, 0)]
 
 
 def test_the_pooled_ids_of_the_sample_are_among_few_flagged(spark, large_sample_dir):

@@ -49,6 +49,31 @@ def consumer_profile(
     )
 
 
+def household_summary(
+    consumers: DataFrame, interests: DataFrame, web_activity: DataFrame
+) -> DataFrame:
+    """One row per household, the unit of a mailing: its consumers, vehicle owners and visits.
+
+    A consumer who is listed under two households counts in both.
+    """
+    members = consumers.select("agrid15", "agrid20").dropna().distinct()
+    owners = interests.groupBy("agrid20").agg(F.bool_or("il_vin").alias("owner"))
+    browsing = web_activity.groupBy("agrid20").agg(
+        F.count("*").alias("visits"), F.max("activity_timestamp").alias("last_visit")
+    )
+    details = owners.join(browsing, "agrid20", "full")
+    return (
+        salted_join(members, details, "agrid20", "left", skewed_like=consumers)
+        .groupBy("agrid15")
+        .agg(
+            F.count("*").alias("consumers"),
+            F.count_if("owner").alias("vehicle_owners"),
+            F.expr("sum(coalesce(visits, 0)) AS visits"),
+            F.max("last_visit").alias("last_visit"),
+        )
+    )
+
+
 def price_by_income(properties: DataFrame, demographics: DataFrame) -> DataFrame:
     """The mean and exact median property price per income code, counting each consumer once.
 

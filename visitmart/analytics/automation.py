@@ -12,6 +12,7 @@ from visitmart.analytics.places import visit_points
 from visitmart.functions.dates import hour_start
 from visitmart.functions.geo import great_circle_km
 from visitmart.operators.skew import salted_join
+from visitmart.plans.reports import visits_per_month
 from visitmart.sources.scratch import materialize
 
 # The kinds of visitor and the visit column that names each.
@@ -118,3 +119,15 @@ def without_flagged(web_activity: DataFrame, flags: DataFrame) -> DataFrame:
         return salted_join(visits, visitors, column, "left_anti", skewed_like=web_activity)
 
     return reduce(leave_out, VISITOR_COLUMNS, web_activity).select(*web_activity.columns)
+
+
+def monthly_human_visits(web_activity: DataFrame, flags: DataFrame) -> DataFrame:
+    """The monthly report with ``human_visits``: what is left without the flagged visitors."""
+    everyone = visits_per_month(web_activity).selectExpr("*", "0L AS human_visits")
+    visits = web_activity.select("activity_timestamp", *VISITOR_COLUMNS.values())
+    humans = visits_per_month(without_flagged(visits, flags))
+    return (
+        everyone.union(humans.selectExpr("activity_date", "0L", "total_visits"))
+        .groupBy("activity_date")
+        .agg(*(F.sum(column).alias(column) for column in ("total_visits", "human_visits")))
+    )

@@ -41,16 +41,15 @@ def match_consumers(consumers: DataFrame, addresses: DataFrame) -> DataFrame:
     in pairs. Texts within one edit of each other have a spelling key in common, so grouping by
     those keys finds every match, in work that grows only with the length of the texts.
     """
-    evidence = materialize(_evidence(consumers, addresses).distinct())
-    shared = (
-        evidence.groupBy("anchor")
-        .agg((F.min("agrid20") < F.max("agrid20")).alias("shared"))
-        .where("shared")
+    # Few texts have a near twin. A cheap test finds those that may, and only they get all keys.
+    halves = materialize(_evidence(consumers, addresses)).withColumn("half", F.explode(_halves()))
+    holder = F.xxhash64("agrid20")
+    shared = halves.groupBy("half").agg((F.min(holder) < F.max(holder)).alias("shared"))
+    candidates = salted_join(halves, shared.where("shared"), "half", "left_semi")
+    keys = materialize(candidates.drop("half").distinct()).select(
+        "agrid20", "anchor", F.explode(_spelling_keys()).alias("key")
     )
-    keys = salted_join(evidence, shared, "anchor", "left_semi").select(
-        "agrid20", "anchor", F.explode(_spelling_keys("spelling")).alias("key")
-    )
-    edges = star_edges(materialize(keys), "agrid20", ["anchor", "key"])
+    edges = star_edges(keys, "agrid20", ["anchor", "key"])
     ids = consumers.select("agrid20").dropna().distinct()
     return clusters(ids, edges, "agrid20").toDF("agrid20", "person_id", "ids")
 
@@ -72,7 +71,7 @@ def _evidence(consumers: DataFrame, addresses: DataFrame) -> DataFrame:
     records = salted_join(
         people.distinct(), homes.distinct(), "agrid20", "left", skewed_like=consumers
     )
-    return records.selectExpr(
+    evidence = records.selectExpr(
         "agrid20",
         """stack(5,
             'email|' || email, name,
@@ -81,15 +80,26 @@ def _evidence(consumers: DataFrame, addresses: DataFrame) -> DataFrame:
             'name and email|' || zip || '|' || name, email,
             'name and street|' || zip || '|' || name, street
         ) AS (anchor, spelling)""",
-    ).dropna()
+    )
+    return evidence.dropna()
+
+
+def _halves() -> Column:
+    """Hashes of the anchor with either half of the spelling: one edit leaves one half as it is."""
+    hashes = (
+        f"xxhash64(anchor, '{end}', {end}(spelling, int((length(spelling) - {shorter}) / 2)))"
+        for end in ("left", "right")
+        for shorter in (0, 1)
+    )
+    return F.expr(f"array_distinct(array({', '.join(hashes)}))")
 
 
-def _spelling_keys(text: str) -> Column:
-    """Hashes of ``text`` with a gap opened, or one character cut out, at every place.
+def _spelling_keys() -> Column:
+    """Hashes of the spelling with a gap opened, or one character cut out, at every place.
 
     Two texts have a key in common exactly if one insertion, deletion or change makes them equal.
     """
-    around = [f"xxhash64(left({text}, i), substring({text}, i + {skip}))" for skip in (1, 2)]
+    around = (f"xxhash64(left(spelling, i), substring(spelling, i + {skip}))" for skip in (1, 2))
     return F.expr(
-        f"flatten(transform(sequence(0, length({text})), i -> array({', '.join(around)})))"
+        f"flatten(transform(sequence(0, length(spelling)), i -> array({', '.join(around)})))"
     )

@@ -9,7 +9,7 @@ from visitmart.analytics.visits import in_visit_order, timed_visits
 from visitmart.functions.geo import great_circle_km
 from visitmart.operators.components import clusters
 from visitmart.operators.ordered import asof_join, over_groups, previous
-from visitmart.plans.current import first_places
+from visitmart.plans.current import current_addresses, first_places
 from visitmart.sources.scratch import materialize
 
 _EFFECTIVE_DATE = "coalesce(update_date, load_date) AS effective_date"
@@ -29,6 +29,15 @@ def address_at_visit(web_activity: DataFrame, addresses: DataFrame) -> DataFrame
     return joined.drop("agrid20", "day")
 
 
+def residents_per_state(addresses: DataFrame) -> DataFrame:
+    """The consumers who now live in each state, however its code is spelt.
+
+    ``top_states`` counts address rows, and so also those who have moved away or were updated.
+    """
+    state = F.expr("nullif(upper(trim(state)), '') AS state")
+    return current_addresses(addresses, "state").groupBy(state).agg(F.count("*").alias("residents"))
+
+
 def state_moves(addresses: DataFrame) -> DataFrame:
     """How often, and for how many consumers, one home state is followed by another."""
     homes = addresses.selectExpr(

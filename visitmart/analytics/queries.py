@@ -15,7 +15,7 @@ from visitmart.analytics import (
     traffic,
 )
 from visitmart.sources.inputs import read_entities, read_entity
-from visitmart.sources.scratch import new_folder
+from visitmart.sources.scratch import materialize, new_folder
 
 CAMPAIGN_START = "2024-01-01 00:00"
 
@@ -26,6 +26,12 @@ def consumer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audiences.consumer_profile(**tables)
 
 
+def household_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consumers, vehicle owners and visits per household."""
+    tables = read_entities(spark, data_dir, "consumers", "interests", "web_activity")
+    return audiences.household_summary(**tables)
+
+
 def price_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and median property prices per income code."""
     tables = read_entities(spark, data_dir, "properties", "demographics")
@@ -112,6 +118,11 @@ def address_at_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.address_at_visit(**tables)
 
 
+def residents_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The consumers who now live in each state, each counted once."""
+    return places.residents_per_state(read_entity(spark, data_dir, "addresses"))
+
+
 def state_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between states in the address histories."""
     return places.state_moves(read_entity(spark, data_dir, "addresses"))
@@ -165,3 +176,10 @@ def flag_automated_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumers, devices and IP addresses, scored for automated or pooled browsing."""
     tables = read_entities(spark, data_dir, "web_activity", "geo_location", "devices")
     return automation.flag_automated_traffic(**tables)
+
+
+def monthly_human_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per month with and without those of automated or pooled visitors."""
+    flagged = flag_automated_traffic(spark, data_dir).where("flagged")
+    web_activity = read_entity(spark, data_dir, "web_activity")
+    return automation.monthly_human_visits(web_activity, materialize(flagged))

@@ -33,6 +33,17 @@ NATURAL LEFT JOIN (
     WHERE page_level_cat1 IS NOT NULL GROUP BY 1, 2 ORDER BY count(*) DESC, top_category)
 WHERE agrid20 IS NOT NULL"""
 
+HOUSEHOLD_SUMMARY = """
+SELECT agrid15, count(DISTINCT agrid20) AS consumers,
+       count(DISTINCT agrid20) FILTER (il_vin) AS vehicle_owners,
+       count(DISTINCT activity_id) AS visits, max(activity_timestamp) AS last_visit
+FROM wh_consumers NATURAL LEFT JOIN wh_interests NATURAL LEFT JOIN wh_web_activity
+WHERE agrid15 IS NOT NULL AND agrid20 IS NOT NULL GROUP BY ALL"""
+
+RESIDENTS_PER_STATE = f"""
+SELECT nullif(upper(trim(state, ' ')), '') AS state, count(*) AS residents
+FROM {_HOMES} WHERE agrid20 IS NOT NULL GROUP BY ALL"""
+
 PRICE_BY_INCOME = """
 SELECT income_code, count(*) AS consumers, avg(purchase_price) AS mean_price,
        median(purchase_price::DOUBLE) AS median_price

@@ -1,8 +1,8 @@
 """Reading and taking apart wall-clock dates and times.
 
-Spark's pattern parsers, ``date_trunc`` and ``timestampdiff`` all pass through the session's time
-zone, which moves a time that falls into a daylight-saving gap. Nothing here does: text is
-rearranged into ISO order and cast straight to a type without a zone.
+Spark's parsers, ``date_trunc`` and ``timestampdiff`` all pass through the session's time zone,
+which moves a time that falls into a daylight-saving gap. Nothing here does: text is read as UTC,
+and everything after that uses types without a zone.
 """
 
 from __future__ import annotations
@@ -18,53 +18,32 @@ DATE_FORMATS = ("yyyy-M-d", "M/d/yyyy", "d-MMM-yyyy")
 COMPACT_DATE_FORMAT = "yyyyMMdd"
 VISIT_TIME_FORMAT = "M/d/yyyy H:m"
 
-_FIELD_PATTERNS = {
-    "yyyy": r"(?<year>(?!0000)\d{4})",
-    "MMM": r"(?<month>[A-Za-z]{3})",
-    "MM": r"(?<month>\d\d)",
-    "M": r"(?<month>\d\d?)",
-    "dd": r"(?<day>\d\d)",
-    "d": r"(?<day>\d\d?)",
-    "H": r"(?<hour>\d\d?)",
-    "m": r"(?<minute>\d\d?)",
+# What each field of a format may look like. Spark's parser also takes signs and more digits.
+_FIELD_SHAPES = {
+    "yyyy": r"(?!0000)\d{4}",
+    "MMM": r"[A-Za-z]{3}",
+    **dict.fromkeys(("MM", "dd", "HH", "mm", "ss"), r"\d\d"),
+    **dict.fromkeys(("M", "d", "H", "m", "s"), r"\d\d?"),
 }
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def _pattern(layout: str) -> str:
-    body = re.sub("|".join(_FIELD_PATTERNS), lambda hit: _FIELD_PATTERNS[hit[0]], re.escape(layout))
-    return rf"\A *{body} *\z"
-
-
-def _read_date(text: Column, layout: str) -> Column:
-    pattern = _pattern(layout)
-    if "MMM" in layout:
-        year, name, day = (
-            F.regexp_replace(text, pattern, part) for part in ("${year}", "${month}", "${day}")
-        )
-        iso = F.concat(year, F.date_format(F.try_to_date(name, "MMM"), "-M-"), day)
-    else:
-        iso = F.regexp_replace(text, pattern, "${year}-${month}-${day}")
-    return F.when(text.rlike(pattern), iso.try_cast("date"))
+def parse_timestamp(text: Column, layout: str = VISIT_TIME_FORMAT) -> Column:
+    """Read a time, ignoring outer spaces; other text and impossible times are null."""
+    shape = re.sub("|".join(_FIELD_SHAPES), lambda hit: _FIELD_SHAPES[hit[0]], re.escape(layout))
+    in_utc = F.try_to_timestamp(F.concat(F.trim(text), F.lit(" Z")), F.lit(f"{layout} X"))
+    wall_clock = F.timestamp_add("SECOND", F.unix_seconds(in_utc), F.expr(_EPOCH))
+    return F.when(text.rlike(rf"\A *{shape} *\z"), wall_clock)
 
 
 def parse_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
-    """Read a date in the first of ``formats`` that fits; other text and impossible days are null.
-
-    A format is made of ``yyyy``, ``M``, ``MM``, ``MMM``, ``d``, ``dd`` and separators.
-    """
-    return F.coalesce(*(_read_date(text, layout) for layout in formats))
+    """Read a date in the first of ``formats`` that fits; other text is null."""
+    return F.coalesce(*(parse_timestamp(text, layout) for layout in formats)).cast("date")
 
 
 def parse_compact_date(text: Column) -> Column:
     """Read exactly eight digits as year, month and day; anything else is null."""
-    return _read_date(text, COMPACT_DATE_FORMAT)
-
-
-def parse_timestamp(text: Column, layout: str = VISIT_TIME_FORMAT) -> Column:
-    """Read a visit time to the minute; other text and impossible times are null."""
-    pattern = _pattern(layout)
-    iso = F.regexp_replace(text, pattern, "${year}-${month}-${day} ${hour}:${minute}")
-    return F.when(text.rlike(pattern), iso.try_cast("timestamp_ntz"))
+    return parse_date(text, [COMPACT_DATE_FORMAT])
 
 
 def date_key(time: Column) -> Column:
@@ -107,4 +86,4 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 
 def epoch_seconds(time: Column) -> Column:
     """Wall-clock seconds since the start of 1970."""
-    return seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), time)
+    return seconds_between(F.expr(_EPOCH), time)

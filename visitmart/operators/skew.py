@@ -41,14 +41,19 @@ def _small_input_bytes(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether the size estimate by which Spark chooses broadcasts is small. Runs no job."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate < _small_input_bytes(rows)
+    """Whether Spark's estimate of the size of ``rows`` is small. This runs no job."""
+    return _estimated_bytes(rows) < _small_input_bytes(rows)
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settings = rows.sparkSession.conf
+    adaptive = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or settings.get("spark.sql.shuffle.partitions"))
 
 
 def slicing_of(rows: DataFrame) -> Slicing | None:
@@ -164,4 +169,7 @@ def salted_join(
     ``rows``; if these are costly to compute, pass the stored table they come from as
     ``skewed_like``.
     """
+    # Spark broadcasts a lookup below its threshold, and then the rows are not shuffled at all.
+    if _estimated_bytes(lookup) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return HotKeys(_as_list(on)).join(rows, lookup, how)
     return HotKeys.of(rows if skewed_like is None else skewed_like, on).join(rows, lookup, how)

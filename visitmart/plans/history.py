@@ -1,4 +1,4 @@
-"""Consumer profiles as versions with validity periods: a slowly changing dimension of type 2."""
+"""Two ways to settle a consumer's changing details: keep every version, or only the latest."""
 
 from __future__ import annotations
 
@@ -15,6 +15,11 @@ from visitmart.sources.scratch import materialize
 
 _PROFILE = DIM_CONSUMER.given_columns
 
+# The parts of an identity that change independently. An email's hashes go with it.
+_IDENTITY_PARTS = (
+    ("agrid15",), ("first_name",), ("last_name",), ("email", "md5_email", "sha256_email"),
+)
+
 
 def consumer_history(feed: DataFrame) -> DataFrame:
     """One row per consumer and run of visits with the same profile.
@@ -51,3 +56,18 @@ def consumer_history(feed: DataFrame) -> DataFrame:
     return versions.select(
         "agrid20", "version", *_PROFILE, "valid_from", F.col("after.valid_from").alias("valid_to")
     )
+
+
+def golden_consumers(feed: DataFrame) -> DataFrame:
+    """The consumer table with a key that holds: one row per id, of the latest known details.
+
+    Each part comes from the last visit that has it, so a blank on one visit erases nothing. Visits
+    without a readable time count as oldest, and the greater value wins a tie.
+    """
+    sightings = feed.where("agrid20 IS NOT NULL").select("*", visit_time())
+    latest = (
+        F.max(F.when(F.trim(part[0]) != "", F.struct("activity_timestamp", *part))).alias(part[0])
+        for part in _IDENTITY_PARTS
+    )
+    details = (f"{part[0]}.{column}" for part in _IDENTITY_PARTS for column in part)
+    return sightings.groupBy("agrid20").agg(*latest).select("agrid20", *details)

@@ -234,6 +234,11 @@ def consumer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.scratch(spark).replace("consumer_history", versions)
 
 
+def golden_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per consumer in the feed, with their latest known details."""
+    return history.golden_consumers(read_feed(spark, data_dir))
+
+
 def _starting_from(spark: SparkSession, data_dir: str, entity: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     warehouse.replace(entity, read_entity(spark, data_dir, entity))

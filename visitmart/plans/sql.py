@@ -223,6 +223,20 @@ SELECT agrid20, row_number() OVER visits AS version, {_PROFILE}, valid_from,
        lead(valid_from) OVER visits AS valid_to
 FROM starts WINDOW visits AS (PARTITION BY agrid20 ORDER BY valid_from)"""
 
+
+def _latest_known(*columns: str) -> str:
+    return f"""
+    NATURAL LEFT JOIN (
+        SELECT DISTINCT ON (agrid20) agrid20, {", ".join(columns)} FROM visit_feed
+        WHERE trim({columns[0]}, ' ') <> ''
+        ORDER BY {time_of("datetime")} DESC, {" DESC, ".join(columns)} DESC)"""
+
+
+GOLDEN_CONSUMERS = f"""
+FROM (SELECT DISTINCT agrid20 FROM visit_feed WHERE agrid20 IS NOT NULL)
+{_latest_known("agrid15")} {_latest_known("first_name")} {_latest_known("last_name")}
+{_latest_known("email", "md5_email", "sha256_email")}"""
+
 APPEND_WEB_ACTIVITY = f"""
 SELECT * RENAME (activity_id AS previous_id) FROM wh_web_activity
 UNION ALL SELECT NULL, * FROM ({LOAD_WEB_ACTIVITY})"""

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from visitmart.functions.dates import parse_compact_date, parse_date, parse_timestamp
 from visitmart.functions.numbers import cast_text
 from visitmart.functions.text import normal_email
-from visitmart.plans.entities import ADDRESS_DATES
+from visitmart.plans.entities import ADDRESS_DATES, VISIT_MATCH, page_views
 from visitmart.schema import CONSUMERS
+from visitmart.sources.scratch import materialize
+
+DRIFT_COLUMNS = ("domain", "page_level_cat1", "page_level_cat2")
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -119,3 +122,56 @@ def feed_change_report(feed: DataFrame, consumers: DataFrame) -> DataFrame:
         F.count_if(~in_store).alias("only_in_feed"),
         F.count_if(~in_feed).alias("only_in_store"),
     )
+
+
+def geo_match_audit(feed: DataFrame) -> DataFrame:
+    """Per outcome of the location load's match, the ``feed_rows`` and the ``location_rows`` made.
+
+    It shows why visits lose their place and how far shared minutes inflate the table, without
+    making those rows.
+    """
+    outcome = (
+        F.when(F.isnull("agrid20"), "no_consumer")
+        .when(F.isnull("device_id"), "no_device")
+        .when(F.isnull("activity_timestamp"), "no_time")
+        .when(F.col("count") == 1, "single")
+        .otherwise("shared_minute")
+    )
+    matched = F.col("outcome").isin("single", "shared_minute")
+    return (
+        page_views(feed)
+        .groupBy(*VISIT_MATCH)
+        .count()
+        .withColumn("outcome", outcome)
+        .groupBy("outcome")
+        .agg(
+            F.sum("count").alias("feed_rows"),
+            F.sum(F.when(matched, F.expr("count * count")).otherwise(0)).alias("location_rows"),
+        )
+    )
+
+
+def feed_drift(
+    feed: DataFrame, web_activity: DataFrame, columns: Sequence[str] = DRIFT_COLUMNS
+) -> DataFrame:
+    """Per page view column, how far the feed's mix of values is from the stored visits'.
+
+    ``distance`` is the total variation: the share of the feed's rows that would have to change for
+    the mixes to be equal, null counting as a value. A jump points to a fault at the supplier.
+    """
+    stored = value_counts(web_activity, columns).selectExpr("*", "0L AS fed")
+    fed = value_counts(page_views(feed), columns).selectExpr("column_name", "value", "0L", "rows")
+    counts = materialize(
+        stored.union(fed)
+        .groupBy("column_name", "value")
+        .agg(F.sum("rows").alias("stored"), F.sum("fed").alias("fed"))
+    )
+    # Every column's counts add up to the rows of its table.
+    totals = counts.agg(F.sum("stored"), F.sum("fed")).first()
+    stored_rows, feed_rows = (F.lit(total // len(columns)) for total in totals)
+    shift = F.try_divide("fed", feed_rows) - F.try_divide("stored", stored_rows)
+    return counts.groupBy("column_name").agg(
+        F.expr("count_if(fed > 0 AND stored = 0) AS new_values"),
+        F.expr("count_if(fed = 0 AND stored > 0) AS absent_values"),
+        (F.sum(F.abs(shift)) / 2).alias("distance"),
+    )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from visitmart.functions.numbers import try_number
 from visitmart.schema import INTEREST_LISTS
 from visitmart.session import side_by_side
-from visitmart.sources.scratch import materialize, scratch_scope
 from visitmart.sources.warehouse import Warehouse
 
 ACCEPTED = "accepted_deliveries"
@@ -37,19 +36,18 @@ def quarantine_bad_numbers(deliveries: DataFrame, warehouse: Warehouse) -> None:
     """Store every row in exactly one of two tables, which are replaced together.
 
     ``ACCEPTED`` gets the good rows, converted. ``QUARANTINED`` gets the others as they came, with
-    the names of their ``bad_columns``.
+    the names of their ``bad_columns``. ``deliveries`` is read once for each, so a source that is
+    not a set of files should be staged first.
     """
     bad_names = (
         F.when(F.isnotnull(name) & try_number(F.col(name), sql_type).isNull(), name)
         for name, sql_type in sorted(NUMBER_TYPES.items())
     )
-    with scratch_scope():
-        # Both tables come from this one reading, whatever happens to the source meanwhile.
-        checked = materialize(deliveries.withColumn("bad_columns", F.concat_ws(",", *bad_names)))
-        good = convert_numbers(checked.where("bad_columns = ''").drop("bad_columns"))
-        written = side_by_side(
-            warehouse.spark,
-            lambda: warehouse.write(ACCEPTED, good),
-            lambda: warehouse.write(QUARANTINED, checked.where("bad_columns <> ''")),
-        )
+    checked = deliveries.withColumn("bad_columns", F.concat_ws(",", *bad_names))
+    good = convert_numbers(checked.where("bad_columns = ''").drop("bad_columns"))
+    written = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.write(ACCEPTED, good),
+        lambda: warehouse.write(QUARANTINED, checked.where("bad_columns <> ''")),
+    )
     warehouse.commit(replace=written)

@@ -70,6 +70,17 @@ def feed_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.feed_change_report(read_feed(spark, data_dir), consumers)
 
 
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the feed's mix of sites and categories is from that of the stored visits."""
+    web_activity = read_entity(spark, data_dir, "web_activity")
+    return audits.feed_drift(read_feed(spark, data_dir), web_activity)
+
+
+def geo_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why feed rows lose or multiply their place in the location load."""
+    return audits.geo_match_audit(read_feed(spark, data_dir))
+
+
 def fact_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each lookup of the fact drops and multiplies visits."""
     tables = read_entities(spark, data_dir)

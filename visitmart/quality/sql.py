@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from visitmart.functions.sql import compact_date_of, date_of, time_of
 from visitmart.plans.sql import FROM_FEED, FROM_STORED
+from visitmart.quality.audits import DRIFT_COLUMNS
 from visitmart.quality.quarantine import NUMBER_TYPES
 from visitmart.schema import CONSUMERS, ENTITIES, FEED_COLUMNS, TABLES, Table
 
@@ -129,6 +130,28 @@ SELECT agrid20,
        only_in_feed, only_in_store
 FROM differences"""
 
+FEED_DRIFT = FROM_FEED + _all_of(
+    f"""
+    SELECT '{name}' AS column_name, count(*) - count(was) AS new_values,
+           count(*) - count(now) AS absent_values,
+           sum(abs(coalesce(now, 0) - coalesce(was, 0))) / 2 AS distance
+    FROM (SELECT {name} AS a, count(*) / sum(count(*)) OVER () AS was
+          FROM wh_web_activity GROUP BY a)
+    FULL JOIN (SELECT {name} AS b, count(*) / sum(count(*)) OVER () AS now
+               FROM web_activity GROUP BY b)
+    ON a IS NOT DISTINCT FROM b"""
+    for name in DRIFT_COLUMNS
+)
+
+GEO_MATCH_AUDIT = f"""{FROM_FEED}
+SELECT CASE WHEN found = 1 THEN 'single' WHEN found > 1 THEN 'shared_minute'
+            WHEN agrid20 IS NULL THEN 'no_consumer' WHEN device_id IS NULL THEN 'no_device'
+            ELSE 'no_time' END AS outcome,
+       count(*) AS feed_rows, coalesce(sum(found), 0)::BIGINT AS location_rows
+FROM web_activity
+NATURAL LEFT JOIN (SELECT activity_id, count(*) AS found FROM geo_location GROUP BY ALL)
+GROUP BY ALL"""
+
 _MATCHED_TABLES = (
     "web_activity",
     "consumers",

@@ -140,11 +140,10 @@ class Warehouse:
 
     def row_counts(self, tables: Sequence[str]) -> DataFrame:
         """``table_name`` and the ``row_count`` read back from each of the tables."""
-        counts = (
-            self.read(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
-            for name in tables
-        )
-        return reduce(DataFrame.union, counts)
+        names = self.spark.range(1).select(F.explode(F.lit(list(tables))), F.lit(0))
+        ones = (self.read(name).select(F.lit(name), F.lit(1)) for name in tables)
+        rows = reduce(DataFrame.union, ones, names).toDF("table_name", "rows")
+        return rows.groupBy("table_name").agg(F.sum("rows").alias("row_count"))
 
     def register_views(self, prefix: str = "") -> None:
         """Let ``spark.sql`` query the tables, as they are now, by name."""

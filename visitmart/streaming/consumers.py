@@ -13,12 +13,7 @@ from visitmart.schema import FEED_COLUMNS
 from visitmart.sources.keyed import REMOVED, KeyedTable
 from visitmart.sources.scratch import materialize
 from visitmart.sources.warehouse import Load, Warehouse
-from visitmart.streaming.runner import first_arrivals, start
-
-
-def _stored_for(table: KeyedTable, arrived: DataFrame) -> DataFrame:
-    consumers = arrived.select("agrid20").distinct()
-    return table.read(lambda rows: rows.join(consumers, "agrid20", "left_semi"))
+from visitmart.streaming.runner import concerning, first_arrivals, start
 
 
 def sessions_table(warehouse: Warehouse) -> KeyedTable:
@@ -52,12 +47,23 @@ def stream_sessions(
             F.count("*").alias("visits"),
         )
         arrived = materialize(spans.drop("slot"))
-        table.upsert(_session_changes(_stored_for(table, arrived), arrived, gap_minutes), load)
+        stored = table.read(lambda rows: _within_reach(rows, arrived, gap_minutes))
+        table.upsert(_session_changes(stored, arrived, gap_minutes), load)
 
     visits = deliveries.select("agrid20", visit_time()).dropna()
     return [start(visits, warehouse, table.name, merge, every=every)]
 
 
+def _within_reach(stored: DataFrame, arrived: DataFrame, gap_minutes: int) -> DataFrame:
+    """The stored rows that end no more than the gap before their consumer's earliest arrival.
+
+    A session only ever grows, so where an older version of it passes, the newest does too.
+    """
+    earliest = F.min("session_start") - F.expr(f"INTERVAL {gap_minutes} MINUTES")
+    reach = arrived.groupBy(F.col("agrid20").alias("consumer")).agg(earliest.alias("reach"))
+    return stored.join(reach, F.expr("agrid20 = consumer AND session_end >= reach"), "left_semi")
+
+
 def _session_changes(stored: DataFrame, arrived: DataFrame, gap_minutes: int) -> DataFrame:
     """The sessions that the arrived spans make or change, and the stored ones that these absorb."""
     spans = stored.selectExpr("*", "false AS new").union(arrived.selectExpr("*", "true AS new"))
@@ -110,7 +116,8 @@ def stream_consumer_state(
             "activity_timestamp AS email_time",
         )
         arrived = materialize(_combined(visits))
-        table.upsert(_combined(_stored_for(table, arrived).unionByName(arrived)), load)
+        stored = table.read(lambda rows: concerning(rows, arrived, "agrid20"))
+        table.upsert(_combined(stored.unionByName(arrived)), load)
 
     digest = F.unhex(F.sha2(F.to_json(F.array(*FEED_COLUMNS)), 256)).alias("digest")
     rows = deliveries.where("agrid20 IS NOT NULL").select(digest, "agrid20", visit_time(), "email")

@@ -15,7 +15,7 @@ from visitmart.schema import DEVICES, WEB_ACTIVITY, Field, Table
 from visitmart.sources.scratch import materialize
 from visitmart.sources.tables import create_table, insert_select
 from visitmart.sources.warehouse import Load, Warehouse
-from visitmart.streaming.runner import start
+from visitmart.streaming.runner import concerning, start
 
 ARRIVED_ACTIVITY = replace(
     WEB_ACTIVITY,
@@ -44,14 +44,15 @@ def stream_new_devices(
     seen, so the stream holds no state.
     """
     create_table(warehouse, NEW_DEVICES)
-    known_ids = devices.select("device_id", F.lit(True).alias("id_known")).distinct()
 
     def register(batch: DataFrame, load: Load) -> None:
-        registered = warehouse.read(NEW_DEVICES.name).select(*DEVICES.columns)
-        known = devices.select(*DEVICES.columns).union(registered).distinct()
-        new = materialize(entities.devices(batch).subtract(known))
-        marked = salted_join(new, known_ids, "device_id", "left").fillna({"id_known": False})
-        insert_select(warehouse, NEW_DEVICES, marked, load)
+        arrived = materialize(entities.devices(batch))
+        listed = concerning(devices.select(*DEVICES.columns), arrived, "device_id")
+        registered = concerning(warehouse.read(NEW_DEVICES.name), arrived, "device_id")
+        new = arrived.subtract(listed.union(registered.drop("id_known")).distinct())
+        known_ids = listed.select("device_id", F.lit(True).alias("id_known")).distinct()
+        marked = salted_join(new, known_ids, "device_id", "left", skewed_like=arrived)
+        insert_select(warehouse, NEW_DEVICES, marked.fillna({"id_known": False}), load)
 
     seen = deliveries.select("deviceid", "devicetype")
     return [start(seen, warehouse, NEW_DEVICES.name, register, every=every)]

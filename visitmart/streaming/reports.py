@@ -17,8 +17,9 @@ from visitmart.functions.dates import hour_start
 from visitmart.plans.entities import visit_time
 from visitmart.plans.reports import device_brand_sessions, visits_per_month
 from visitmart.sources.keyed import KeyedTable
+from visitmart.sources.scratch import materialize
 from visitmart.sources.warehouse import Load, Warehouse
-from visitmart.streaming.runner import start
+from visitmart.streaming.runner import concerning, start
 
 ARRIVED_PER_MONTH = "arrived_per_month"
 ARRIVED_PER_BRAND = "arrived_per_brand"
@@ -43,9 +44,11 @@ def stream_device_brands(
     warehouse.create(ARRIVED_PER_BRAND, StructType.fromDDL(columns))
 
     def add(batch: DataFrame, load: Load) -> None:
+        arrived = materialize(batch)
+        listed = concerning(devices, arrived, "device_id")
         report = (
             warehouse.read(ARRIVED_PER_BRAND)
-            .unionByName(device_brand_sessions(batch, devices, "received_date"))
+            .unionByName(device_brand_sessions(arrived, listed, "received_date"))
             .groupBy("received_date", "device_brand")
             .agg(F.sum("session_count").alias("session_count"))
         )

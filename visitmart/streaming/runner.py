@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from visitmart.operators.skew import salted_join
 from visitmart.schema import FEED_COLUMNS
 from visitmart.sources.scratch import scratch_scope
 from visitmart.sources.warehouse import Load, Warehouse
@@ -76,6 +77,14 @@ def finish(queries: Sequence[StreamingQuery]) -> None:
             query.stop()
 
 
+def concerning(stored: DataFrame, arrived: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose ``key`` occurs in a materialized batch.
+
+    Spark knows the size of that batch, so for a small one it filters the table without a shuffle.
+    """
+    return salted_join(stored, arrived.select(key).distinct(), key, "left_semi")
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of ``stream`` once, in the batch in which it first arrives; update mode.
 
