@@ -55,7 +55,7 @@ def test_a_stop_changes_nothing_and_a_rerun_adds_nothing(
 def test_refreshed_ranks_equal_ranking_everything_anew(spark, awkward_dir, warehouse):
     stored = read_entity(spark, awkward_dir, "web_activity")
     views = entities.page_views(read_deliveries(spark, awkward_dir)).where("agrid20 < 'c20'")
-    delivered = surrogate_keys(views, "activity_id", views.columns, start=10_000)
+    delivered = surrogate_keys(views, "activity_id", start=10_000)
     table = incremental.visit_ranks_table(warehouse)
     table.replace(incremental.visit_rank(stored))
 

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from itertools import accumulate, groupby
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,8 +133,9 @@ def test_no_task_gets_a_hot_key_whole(spread_out):
 
 
 def test_no_task_gets_a_group_of_copies_whole(spread_out):
-    rows = spread_out.range(120_000).selectExpr("IF(id % 3 = 0, -1, id) AS value")
-    assert largest_task_share(surrogate_keys(rows, "key", ["value"])) < 0.12
+    rows = spread_out.range(0, 120_000, 1, 24).selectExpr("IF(id % 3 = 0, -1, id) AS value")
+    sorted_files = surrogate_keys(rows, "key").inputFiles()
+    assert max(pq.read_metadata(path).num_rows for path in sorted_files) / 120_000 < 0.12
 
 
 def test_a_multiplying_join_is_spread_by_its_output(spread_out):
@@ -158,8 +160,8 @@ def test_keys_by_file_position_refuse_a_filtered_table(spark):
 
 
 @pytest.mark.parametrize("files", [1, 5])
-def test_surrogate_keys_do_not_depend_on_the_layout(session, files):
+def test_surrogate_keys_do_not_depend_on_the_layout(spread_out, files):
     rows = [(key, time) for key, time, _, _ in skewed_rows(900)]
-    table = frame(session, "name string, time bigint", rows).repartition(files)
+    table = frame(spread_out, "name string, time bigint", rows).repartition(files)
     expected = [(place, *row) for place, row in enumerate(in_order(rows), start=10)]
-    assert in_order(surrogate_keys(table, "key", ["name", "time"], start=10)) == expected
+    assert in_order(surrogate_keys(table, "key", start=10)) == expected

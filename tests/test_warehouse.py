@@ -35,7 +35,7 @@ def test_a_write_that_fails_changes_nothing(spark, warehouse):
     with pytest.raises(PySparkException):
         warehouse.append("numbers", breaking, Load("monday"))
     assert warehouse.read("numbers").count() == 3
-    assert not warehouse.has_applied(Load("monday"))
+    assert not warehouse.has_applied("numbers", Load("monday"))
 
 
 def test_a_load_is_applied_once_even_by_another_process(spark, warehouse):
@@ -46,6 +46,16 @@ def test_a_load_is_applied_once_even_by_another_process(spark, warehouse):
     assert warehouse.read("numbers").count() == 5
 
 
+def test_a_rebuilt_table_takes_its_loads_again_and_a_retried_build_keeps_them(spark, warehouse):
+    for run_id in ("monday", "tuesday"):
+        draft = warehouse.draft(run_id)
+        draft.replace("numbers", spark.range(10))
+        warehouse.publish(draft)
+        warehouse.append("numbers", spark.range(3), Load("late rows"))
+        warehouse.publish(warehouse.draft(run_id))
+        assert warehouse.read("numbers").count() == 13
+
+
 def test_rows_of_another_shape_are_not_appended(spark, warehouse):
     warehouse.append("numbers", spark.range(3))
     with pytest.raises(ValueError, match="Cannot append"):

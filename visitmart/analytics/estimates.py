@@ -13,6 +13,7 @@ from visitmart.sources.scratch import materialize
 
 # Sketches of 2 ** 14 entries have a standard error of 0.8%, so 5% is six deviations away.
 _SKETCH_BITS = 14
+_MERGE_GROUPS = 512
 
 # A quantile is off by at most one row in this many.
 _QUANTILE_ACCURACY = 1_000
@@ -26,19 +27,28 @@ def _hashed(column: str) -> Column:
     return F.when(F.isnotnull(column), F.xxhash64(column))
 
 
-def approx_reach(web_activity: DataFrame) -> DataFrame:
-    """Visits, and HyperLogLog estimates of consumers and devices, per month and category."""
+def _merge_group() -> Column:
+    """Spreads the merging of a group's partial sketches, of which there is one per input split."""
+    return F.spark_partition_id() % _MERGE_GROUPS
 
-    def distinct(column: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(_hashed(column), _SKETCH_BITS))
 
-    return web_activity.groupBy(
-        first_of_month(F.col("activity_timestamp")).alias("visit_month"),
-        F.col("page_level_cat1").alias("category"),
-    ).agg(
-        F.count("*").alias("visits"),
-        distinct("agrid20").alias("consumers"),
-        distinct("device_id").alias("devices"),
+def approx_reach(web_activity: DataFrame) -> DataFrame:
+    """Visits, and HyperLogLog estimates of consumers and devices, per month and category."""
+    month = first_of_month(F.col("activity_timestamp")).alias("visit_month")
+    return (
+        web_activity.withColumn("part", _merge_group())
+        .groupBy(month, F.col("page_level_cat1").alias("category"), "part")
+        .agg(
+            F.count("*").alias("visits"),
+            F.hll_sketch_agg(_hashed("agrid20"), _SKETCH_BITS).alias("consumers"),
+            F.hll_sketch_agg(_hashed("device_id"), _SKETCH_BITS).alias("devices"),
+        )
+        .groupBy("visit_month", "category")
+        .agg(
+            F.sum("visits").alias("visits"),
+            F.hll_sketch_estimate(F.hll_union_agg("consumers")).alias("consumers"),
+            F.hll_sketch_estimate(F.hll_union_agg("devices")).alias("devices"),
+        )
     )
 
 
@@ -50,8 +60,11 @@ def approx_audience_overlap(web_activity: DataFrame) -> DataFrame:
     """
     sketches = (
         web_activity.where("agrid20 IS NOT NULL AND page_level_cat1 IS NOT NULL")
-        .groupBy("page_level_cat1")
+        .withColumn("part", _merge_group())
+        .groupBy("page_level_cat1", "part")
         .agg(F.theta_sketch_agg(_hashed("agrid20"), _SKETCH_BITS).alias("sketch"))
+        .groupBy("page_level_cat1")
+        .agg(F.theta_union_agg("sketch", _SKETCH_BITS).alias("sketch"))
     )
     numbered = assign_keys(sketches, "number")
     later = numbered.toDF("own_number", "one", "one_sketch").where("own_number > 1")

@@ -69,11 +69,13 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> bool:
-    """Keep a table current from a folder of arriving deliveries."""
+    """Keep tables current from a folder of arriving deliveries."""
     warehouse = Warehouse(spark, options.warehouse)
-    job, *lookups = _STREAMS[options.name]
     deliveries = runner.delivery_stream(spark, options.deliveries)
-    runner.finish(job(deliveries, *map(warehouse.read, lookups), warehouse, options.every))
+    running = []
+    for job, *lookups in map(_STREAMS.get, options.names):
+        running += job(deliveries, *map(warehouse.read, lookups), warehouse, options.every)
+    runner.finish(running)
     return True
 
 
@@ -117,9 +119,9 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("warehouse")
     sql.add_argument("statement")
     stream = command(_stream)
-    stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("deliveries")
     stream.add_argument("warehouse")
+    stream.add_argument("names", nargs="+", choices=_STREAMS)
     stream.add_argument("--every", help='keep running at an interval such as "1 minute"')
     command(_superseded).add_argument("warehouse")
     query = command(_query, output)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitmart.operators.keys import surrogate_keys
 from visitmart.operators.ordered import over_groups, row_number
 from visitmart.operators.ranking import top_k_per_group
 from visitmart.operators.skew import salted_join
@@ -39,48 +40,42 @@ def recommend_domains(
     of its ties to the consumer's sites. All others score 0 and follow by popularity. Work grows
     with the discoveries; consumers and sites are never crossed.
     """
-    known = over_groups(materialize(found), ["agrid20"], ["first_visit"], nth=row_number())
-    known = materialize(known.select("agrid20", "domain", "nth"))
-    reach = known.groupBy("domain").agg((-F.count("*")).alias("rarity"))
-    chart = over_groups(materialize(reach), [], ["rarity", "domain"], chart_place=row_number())
-    chart = materialize(chart.select("domain", "chart_place"))
+    found = materialize(found)
+    # A site's number is its place by popularity. It settles ties and is shorter than its name.
+    reach = found.groupBy("domain").agg((-F.count("*")).alias("rarity"))
+    chart = materialize(surrogate_keys(reach.select("rarity", "domain"), "site").drop("rarity"))
+    known = over_groups(found, ["agrid20"], ["first_visit"], nth=row_number())
+    known = salted_join(known, chart, "domain", skewed_like=found)
+    known = materialize(known.select("agrid20", "site", "nth"))
 
-    related = _related_sites(known, chart, window, related_per_site)
-    tied = salted_join(known.selectExpr("agrid20", "domain AS site"), related, "site").drop("site")
+    tied = salted_join(known, _related_sites(known, window, related_per_site), "site")
     # Among the n + k most popular sites are k that a consumer of n sites has not visited.
-    places = known.selectExpr(
-        "agrid20", f"explode(IF(nth = 1, sequence(1L, {k + 1}L), array(nth + {k}))) AS chart_place"
-    )
-    popular = salted_join(places, chart, "chart_place").withColumn("score", F.lit(0.0))
-    visited = known.select("agrid20", "domain", F.lit(True).alias("visited"))
+    popular = f"explode(IF(nth = 1, sequence(1L, {k + 1}L), array(nth + {k})))"
     candidates = (
-        tied.unionByName(popular)
-        .unionByName(visited, allowMissingColumns=True)
-        .groupBy("agrid20", "domain")
-        .agg(
-            F.round(F.sum("score"), 9).alias("score"),
-            F.min("chart_place").alias("chart_place"),
-            F.count("visited").alias("visited"),
-        )
-        .where("visited = 0")
+        tied.selectExpr("agrid20", "related AS site", "score", "false AS visited")
+        .union(known.selectExpr("agrid20", popular, "0D", "false"))
+        .union(known.selectExpr("agrid20", "site", "0D", "true"))
+        .groupBy("agrid20", "site")
+        .agg(F.sum("score").alias("score"), F.bool_or("visited").alias("visited"))
+        .where("NOT visited")
     )
-    best = top_k_per_group(candidates, ["agrid20"], [F.desc("score"), "chart_place"], k)
-    return best.select("agrid20", "position", "domain", "score")
+    best = top_k_per_group(candidates, ["agrid20"], [F.desc("score"), "site"], k)
+    named = salted_join(best, chart, "site", skewed_like=known)
+    return named.select("agrid20", "position", "domain", "score")
 
 
-def _related_sites(known: DataFrame, chart: DataFrame, window: int, keep: int) -> DataFrame:
-    """Per ``site`` its most related ``domain`` values, each scored by its share of those ties."""
+def _related_sites(known: DataFrame, window: int, keep: int) -> DataFrame:
+    """Per ``site`` the most ``related`` ones, each with its share of those ties as ``score``."""
     ahead = known.selectExpr(
-        "agrid20", "domain AS earlier", f"explode(sequence(nth + 1, nth + {window})) AS nth"
+        "agrid20", "site AS earlier", f"explode(sequence(nth + 1, nth + {window})) AS nth"
     )
     ties = (
         ahead.join(known, ["agrid20", "nth"])
-        .selectExpr("stack(2, earlier, domain, domain, earlier) AS (site, domain)")
-        .groupBy("site", "domain")
+        .selectExpr("stack(2, earlier, site, site, earlier) AS (site, related)")
+        .groupBy("site", "related")
         .count()
     )
-    ties = salted_join(ties, chart, "domain", skewed_like=known)
-    strongest = top_k_per_group(ties, ["site"], [F.desc("count"), "chart_place"], keep)
-    return strongest.selectExpr(
-        "site", "domain", "chart_place", "count / sum(count) OVER (PARTITION BY site) AS score"
-    )
+    strongest = top_k_per_group(ties, ["site"], [F.desc("count"), "related"], keep)
+    # Shares with the few digits of a float add up exactly, so ties fall alike on every run.
+    share = "double(float(count / sum(count) OVER (PARTITION BY site)))"
+    return materialize(strongest.selectExpr("site", "related", f"{share} AS score"))

@@ -1,22 +1,17 @@
 """Gapless integer keys, without moving a table through one task.
 
-Keys are derived from where a row lies in stored Parquet files. Unlike partition ids and
-``monotonically_increasing_id``, that place is the same in every job and after every retry.
-
-``stored=True`` saves the copy that fixes those places. It is right when ``rows`` is a Parquet
-table or a projection of one, with no row filtered out.
+Keys are derived from where a row lies in stored Parquet files. Unlike a row's place in a
+partition, that is the same in every job and after every retry.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitmart.operators.ordered import over_groups, row_number
+from visitmart.functions.ordering import nulls_last
 from visitmart.operators.skew import is_small
 from visitmart.sources.scratch import materialize
 
@@ -24,23 +19,54 @@ from visitmart.sources.scratch import materialize
 _MAX_BROADCAST_FILES = 2_000_000
 
 
-def with_file_position(stored: DataFrame, weight: Column | None = None) -> DataFrame:
-    """Add ``_row``, the row's index in its file, and ``_before``, the rows in earlier files.
+def assign_keys(rows: DataFrame, name: str, start: int = 1, stored: bool = False) -> DataFrame:
+    """Number the rows from ``start`` in no particular order. No row is shuffled.
+
+    ``stored=True`` saves the copy that fixes their places. It is right when ``rows`` is a Parquet
+    table or a projection of one, with no row filtered out.
+    """
+    placed = with_file_position(rows if stored else materialize(rows))
+    return placed.select(F.expr(f"_before + _row + {start}").alias(name), *rows.columns)
+
+
+def surrogate_keys(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Number the rows from ``start`` in ascending order of all their columns, nulls last.
+
+    This costs a sort, but the result does not depend on the layout of the input.
+    """
+    # Equal rows also sort by where they come from, so even a huge group of copies is split.
+    in_order = rows.withColumn("_origin", F.spark_partition_id()).orderBy(
+        *nulls_last(*rows.columns, "_origin")
+    )
+    stored = materialize(in_order.withColumn("_at", F.monotonically_increasing_id()))
+    placed = with_file_position(stored, file_order="_at")
+    return placed.select(F.expr(f"_before + _row + {start}").alias(name), *rows.columns)
+
+
+def with_file_position(stored: DataFrame, size: str = "1", file_order: str = "0") -> DataFrame:
+    """Add ``_row``, the row's index in its file, and ``_before``, the size of the earlier files.
 
-    With ``weight``, ``_before`` sums that instead of counting.
+    A file's size is the sum of the SQL expression ``size``. Files are ordered by their least
+    ``file_order``, then by name.
     """
     placed = stored.withColumn("_row", F.col("_metadata.row_index"))
     if is_small(stored) and len(stored.inputFiles()) <= 1:
         return placed.withColumn("_before", F.lit(0).cast("long"))
 
     placed = placed.withColumn("_file", F.xxhash64("_metadata.file_path"))
-    size = F.count("*") if weight is None else F.sum(weight)
-    gapless = F.count("*") == F.max("_row") + 1
+    summaries = placed.groupBy("_file", "_metadata.file_name").agg(
+        F.expr(f"sum({size}) AS size"),
+        F.expr(f"min({file_order}) AS first"),
+        F.expr("count(*) = max(_row) + 1 AS whole"),
+    )
     # One short row per file: less than the file listing that Spark already holds.
-    files = placed.groupBy("_file").agg(size.alias("size"), gapless.alias("gapless")).toArrow()
-    if not pc.all(files["gapless"], min_count=0).as_py():
+    files = summaries.toArrow()
+    if not pc.all(files["whole"], min_count=0).as_py():
         raise ValueError("Keys by file position need every row of the stored files")
-    files = files.sort_by("_file")
+    if pc.count_distinct(files["_file"]).as_py() < files.num_rows:
+        raise ValueError("The paths of two stored files have the same hash")
+
+    files = files.sort_by([(column, "ascending") for column in ("first", "file_name", "_file")])
     before = pc.subtract(pc.cumulative_sum(files["size"]), files["size"])
     offsets = stored.sparkSession.createDataFrame(
         pa.table({"_file": files["_file"], "_before": before})
@@ -48,23 +74,3 @@ def with_file_position(stored: DataFrame, weight: Column | None = None) -> DataF
     if files.num_rows <= _MAX_BROADCAST_FILES:
         offsets = F.broadcast(offsets)
     return placed.join(offsets, "_file").drop("_file")
-
-
-def assign_keys(rows: DataFrame, name: str, start: int = 1, stored: bool = False) -> DataFrame:
-    """Number the rows from ``start`` in no particular order. No row is shuffled."""
-    placed = with_file_position(rows if stored else materialize(rows))
-    return placed.select(F.expr(f"_before + _row + {start}").alias(name), *rows.columns)
-
-
-def surrogate_keys(
-    rows: DataFrame, name: str, order: Sequence[str], start: int = 1, stored: bool = False
-) -> DataFrame:
-    """Number the rows from ``start`` in ascending ``order``, nulls last.
-
-    If ``order`` holds all columns, the result does not depend on the layout of the input. Equal
-    rows are told apart by their index in the file, so even a huge group of copies is split.
-    """
-    source = rows if stored else materialize(rows)
-    placed = source.withColumn("_row", F.col("_metadata.row_index"))
-    numbered = over_groups(placed, [], [*order, "_row"], _number=row_number())
-    return numbered.select((F.col("_number") + (start - 1)).alias(name), *rows.columns)

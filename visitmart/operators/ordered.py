@@ -99,9 +99,9 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Group ``rows`` by ``by``, each group in ascending ``order`` with nulls last.
 
-        With an empty ``by`` the whole table is one group. Rows that tie in ``order`` stay in one
-        slice, so it should end in a column that tells rows apart. ``rows`` is read more than once:
-        pass a stored table, a filter or projection of one, or a materialized result.
+        Rows that tie in ``order`` stay in one slice, so it should end in a column that tells rows
+        apart. ``rows`` is read more than once: pass a stored table, a filter or projection of one,
+        or a materialized result.
         """
         return cls(_sliced(rows, by, order), by, order)
 
@@ -155,10 +155,8 @@ def _sliced(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFra
     slicing = slicing_of(rows)
     if slicing is None:
         return rows
-    # Any cuts give the right result, so groups whose hashes collide may share theirs. The zero of
-    # a single group is computed, as a literal would turn the hash join below into a nested loop.
-    group = F.xxhash64(*by) if by else F.pmod(F.xxhash64(order[0]), F.lit(1))
-    keyed = rows.withColumns({"_group": group, "_key": sort_key(*order)})
+    # Any cuts give the right result, so groups whose hashes collide may share theirs.
+    keyed = rows.withColumns({"_group": F.xxhash64(*by), "_key": sort_key(*order)})
     sample, per_slice = sample_groups(keyed.select("_group", "_key"), slicing.rows)
     nth = F.row_number().over(Window.partitionBy("_group").orderBy("_key"))
     cuts = (

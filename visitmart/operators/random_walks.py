@@ -11,7 +11,7 @@ from visitmart.operators.skew import HotKeys, salted_join
 from visitmart.sources.scratch import materialize
 
 # Steps that run as one plan before the lineage is cut and convergence is tested.
-_STEPS_PER_PASS = 6
+_STEPS_PER_PASS = 5
 
 # A chain with up to this many states is a matrix of at most 8 MB, and is solved directly.
 DIRECT_SOLVE_STATES = 1_000

@@ -8,7 +8,6 @@ default, replaces everything.
 
 from __future__ import annotations
 
-import inspect
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -26,6 +25,7 @@ from visitmart.sources.inputs import require_columns
 from visitmart.sources.scratch import materialize, scratch_scope
 from visitmart.sources.warehouse import Warehouse
 
+SOURCE = "source"
 ENTITY_LAYER = (STAGING, *ENTITIES)
 ALL_LAYERS = (*ENTITY_LAYER, *STAR)
 
@@ -35,33 +35,28 @@ def staging(source: DataFrame) -> DataFrame:
     return require_columns(source, FEED_COLUMNS)
 
 
-# Each function is named after the table it makes, and its parameters after the tables it reads.
-_LOADS: dict[str, Callable[..., DataFrame]] = {
-    load.__name__: load
-    for load in (
-        staging,
-        entities.consumers,
-        entities.devices,
-        entities.addresses,
-        entities.demographics,
-        entities.properties,
-        entities.interests,
-        entities.web_activity,
-        entities.geo_location,
-        star.dim_date,
-        star.dim_consumer,
-        star.dim_geography,
-        star.dim_source,
-        star.fact_marketing,
-    )
+FACT_INPUTS = ("web_activity", "consumers", "geo_location", "properties")
+FACT_DIMENSIONS = ("dim_consumer", "dim_geography", "dim_source")
+
+# Each table, the function that makes it, and the tables that this function reads.
+_LINEAGE: dict[str, tuple[Callable[..., DataFrame], Sequence[str]]] = {
+    STAGING: (staging, [SOURCE]),
+    "consumers": (entities.consumers, [STAGING]),
+    "devices": (entities.devices, [STAGING]),
+    "addresses": (entities.addresses, [STAGING]),
+    "demographics": (entities.demographics, [STAGING]),
+    "properties": (entities.properties, [STAGING]),
+    "interests": (entities.interests, [STAGING]),
+    "web_activity": (entities.web_activity, [STAGING]),
+    "geo_location": (entities.geo_location, [STAGING, "web_activity"]),
+    "dim_date": (star.dim_date, ["web_activity"]),
+    "dim_consumer": (star.dim_consumer, ["consumers", "demographics", "interests"]),
+    "dim_geography": (star.dim_geography, ["geo_location", "web_activity", "addresses"]),
+    "dim_source": (star.dim_source, ["web_activity"]),
+    "fact_marketing": (star.fact_marketing, [*FACT_INPUTS, *FACT_DIMENSIONS]),
 }
 
 
-def inputs_of(table: str) -> list[str]:
-    """The tables that ``table`` is made from."""
-    return inspect.getfullargspec(_LOADS[table]).args
-
-
 def store_tables(draft: Warehouse, given: Mapping[str, DataFrame], tables: Sequence[str]) -> None:
     """Store those of ``tables`` that the draft lacks, each as soon as its inputs are stored.
 
@@ -73,9 +68,10 @@ def store_tables(draft: Warehouse, given: Mapping[str, DataFrame], tables: Seque
     def store(table: str) -> DataFrame:
         if table in finished:
             return draft.read(table)
-        inputs = [given[one] if one in given else pending[one].result() for one in inputs_of(table)]
+        make, names = _LINEAGE[table]
+        inputs = [given[name] if name in given else pending[name].result() for name in names]
         with scratch_scope():
-            rows = _LOADS[table](*inputs)
+            rows = make(*inputs)
             return draft.replace(table, TABLES[table].conform(rows) if table in TABLES else rows)
 
     with ThreadPoolExecutor(len(tables)) as pool:
@@ -110,7 +106,7 @@ def stage_snapshot(source: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def normalize_feed(source: DataFrame, warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
     """Store staging and the eight entities; return their row counts."""
-    build_tables(warehouse, {"source": source}, ENTITY_LAYER, run_id)
+    build_tables(warehouse, {SOURCE: source}, ENTITY_LAYER, run_id)
     return warehouse.row_counts(ENTITY_LAYER)
 
 
@@ -126,7 +122,7 @@ def build_warehouse(
     source: DataFrame, warehouse: Warehouse, run_id: str | None = None
 ) -> DataFrame:
     """Store staging, the entities and the star; return the fourteen row counts."""
-    build_tables(warehouse, {"source": source}, ALL_LAYERS, run_id)
+    build_tables(warehouse, {SOURCE: source}, ALL_LAYERS, run_id)
     return warehouse.row_counts(ALL_LAYERS)
 
 
@@ -141,7 +137,7 @@ def strict_warehouse_build(
     source: DataFrame, warehouse: Warehouse, run_id: str | None = None
 ) -> DataFrame:
     """Build everything but publish only if no constraint is broken; return the findings."""
-    draft = _draft(warehouse, {"source": source}, ALL_LAYERS, run_id)
+    draft = _draft(warehouse, {SOURCE: source}, ALL_LAYERS, run_id)
     findings = materialize(violation_summary({name: draft.read(name) for name in TABLES}))
     clean = is_clean(findings)
     if clean:
@@ -153,5 +149,5 @@ def feed_to_reports(
     source: DataFrame, warehouse: Warehouse, run_id: str | None = None
 ) -> DataFrame:
     """Store staging and just the entities that the reports read; return all five reports."""
-    build_tables(warehouse, {"source": source}, (STAGING, *REPORT_INPUTS), run_id)
+    build_tables(warehouse, {SOURCE: source}, (STAGING, *REPORT_INPUTS), run_id)
     return all_reports(*map(warehouse.read, REPORT_INPUTS))

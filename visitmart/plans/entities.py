@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from visitmart.functions.dates import parse_compact_date, parse_date, parse_timestamp
 from visitmart.functions.numbers import cast_decimal, cast_int, cast_text, flag_to_boolean
-from visitmart.operators.keys import assign_keys
+from visitmart.operators.keys import assign_keys, surrogate_keys
 from visitmart.operators.skew import HotKeys
 from visitmart.schema import CONSUMERS, GEO_LOCATION, INTEREST_LISTS
 
@@ -55,8 +55,8 @@ def address_rows(staging: DataFrame) -> DataFrame:
 
 
 def addresses(staging: DataFrame) -> DataFrame:
-    """``address_rows``, numbered from 1."""
-    return assign_keys(address_rows(staging), "address_id")
+    """``address_rows``, numbered from 1 in their sort order."""
+    return surrogate_keys(address_rows(staging), "address_id")
 
 
 def demographics(staging: DataFrame) -> DataFrame:

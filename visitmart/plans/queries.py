@@ -56,7 +56,7 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build in two sittings: the second finds the entities in storage and adds the star."""
     feed, first, run_id = read_feed(spark, data_dir), Warehouse.scratch(spark), "two-sittings"
-    builds.store_tables(first.draft(run_id), {"source": feed}, builds.ENTITY_LAYER)
+    builds.store_tables(first.draft(run_id), {builds.SOURCE: feed}, builds.ENTITY_LAYER)
     return builds.resume_warehouse_build(feed, Warehouse(spark, first.root), run_id)
 
 
@@ -149,14 +149,12 @@ def dim_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_marketing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact and its dimensions; its rows, with the values behind their keys."""
-    dimensions = ("dim_consumer", "dim_geography", "dim_source")
-    warehouse = _modelled(spark, data_dir, *dimensions)
-    tables = read_entities(spark, data_dir)
-    inputs = [
-        warehouse.read(name) if name in dimensions else tables[name]
-        for name in builds.inputs_of(FACT_MARKETING.name)
-    ]
-    fact = star.fact_marketing(*inputs, traced=True)
+    warehouse = _modelled(spark, data_dir, *builds.FACT_DIMENSIONS)
+    fact = star.fact_marketing(
+        **read_entities(spark, data_dir, *builds.FACT_INPUTS),
+        **{name: warehouse.read(name) for name in builds.FACT_DIMENSIONS},
+        traced=True,
+    )
     warehouse.replace(FACT_MARKETING.name, FACT_MARKETING.conform(fact))
     return fact
 
@@ -171,7 +169,7 @@ def star_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact totals by year, quarter, state and category, with subtotals."""
     warehouse = _modelled(spark, data_dir, "dim_consumer", "dim_geography")
     return rollups.star_rollup(
-        **read_entities(spark, data_dir, "web_activity", "consumers", "geo_location", "properties"),
+        **read_entities(spark, data_dir, *builds.FACT_INPUTS),
         dim_consumer=warehouse.read("dim_consumer"),
         dim_geography=warehouse.read("dim_geography"),
     )
@@ -180,7 +178,7 @@ def star_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_star_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same totals for the feed, read from a star that is built and stored first."""
     warehouse = Warehouse.scratch(spark)
-    builds.build_tables(warehouse, {"source": read_feed(spark, data_dir)}, builds.ALL_LAYERS)
+    builds.build_warehouse(read_feed(spark, data_dir), warehouse)
     return rollups.stored_star_rollup(
         *map(warehouse.read, ("fact_marketing", "dim_geography", "dim_source"))
     )
@@ -220,7 +218,7 @@ def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gapless key for every feed row that is the same on every run."""
     visits = read_feed(spark, data_dir).select("agrid20", "deviceid", "datetime", "domain", "page")
-    return keys.surrogate_keys(visits, "visit_key", visits.columns, stored=True)
+    return keys.surrogate_keys(visits, "visit_key")
 
 
 def visit_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def _addresses_of(feed: str) -> str:
 
 
 def _numbered(key: str, rows: str) -> str:
-    return f"MATERIALIZED (SELECT row_number() OVER () AS {key}, * FROM ({rows}))"
+    return f"MATERIALIZED (SELECT row_number() OVER (ORDER BY t) AS {key}, * FROM ({rows}) t)"
 
 
 _IDENTITY = ", ".join(CONSUMERS.columns)
@@ -120,7 +120,7 @@ SELECT *, table_name NOT IN {tuple(STAR)} AS reused FROM ({BUILD_WAREHOUSE})"""
 
 LOAD_CONSUMERS = f"{FROM_FEED} FROM consumers"
 LOAD_DEVICES = f"{FROM_FEED} FROM devices"
-LOAD_ADDRESSES = _addresses_of("visit_feed")
+LOAD_ADDRESSES = f"{FROM_FEED} FROM addresses"
 LOAD_DEMOGRAPHICS = f"{FROM_FEED} FROM demographics"
 LOAD_PROPERTIES = f"{FROM_FEED} FROM properties"
 LOAD_INTERESTS = f"{FROM_FEED} FROM interests"
@@ -128,12 +128,13 @@ LOAD_WEB_ACTIVITY = page_views_of("visit_feed")
 LOAD_GEO_LOCATION = f"{FROM_FEED} SELECT visit_places.* FROM web_activity NATURAL JOIN visit_places"
 
 DIM_DATE = f"{FROM_STORED} FROM dim_date"
-DIM_CONSUMER = f"{FROM_STORED} FROM profiles"
-DIM_GEOGRAPHY = f"{FROM_STORED} FROM places"
-DIM_SOURCE = f"{FROM_STORED} FROM sites"
+DIM_CONSUMER = f"{FROM_STORED} FROM dim_consumer"
+DIM_GEOGRAPHY = f"{FROM_STORED} FROM dim_geography"
+DIM_SOURCE = f"{FROM_STORED} FROM dim_source"
 FACT_MARKETING = f"""{FROM_STORED}
-SELECT purchase_price::DOUBLE AS purchase_price, activity_timestamp AS visit_timestamp, activity_id,
-       agrid20, email, income_code, city, state, zip, domain, category
+SELECT consumer_id, geo_id, source_id, purchase_price::DOUBLE AS purchase_price,
+       activity_timestamp AS visit_timestamp, activity_id, agrid20, email, income_code, city, state,
+       zip, domain, category
 FROM fact_marketing"""
 
 VISIT_GRAIN_FACT = """
@@ -245,7 +246,8 @@ MERGE_ADDRESSES = f"""
 SELECT * RENAME (address_id AS previous_id) FROM wh_addresses
 UNION ALL
 SELECT NULL, *
-FROM ({LOAD_ADDRESSES} EXCEPT SELECT {", ".join(ADDRESSES.given_columns)} FROM wh_addresses)"""
+FROM ({_addresses_of("visit_feed")}
+      EXCEPT SELECT {", ".join(ADDRESSES.given_columns)} FROM wh_addresses)"""
 
 EXTEND_DIM_SOURCE = f"""{FROM_STORED}
 SELECT *, false AS is_new FROM sites
@@ -279,7 +281,7 @@ JOIN ({page_views_of("visit_deliveries")}) delivered
 GROUP BY activity_id, ranked.agrid20, user_visit_rank"""
 
 CREATE_TABLE = f"""{FROM_STORED} {_row_counts(ENTITIES)} UNION ALL SELECT unnest({list(STAR)}), 0"""
-INSERT_SELECT = f"{LOAD_ADDRESSES} UNION ALL {_addresses_of('visit_deliveries')}"
+INSERT_SELECT = f"{_addresses_of('visit_feed')} UNION ALL {_addresses_of('visit_deliveries')}"
 PROJECT_RENAME = LOAD_WEB_ACTIVITY
 FILTER_NOT_NULL = "SELECT deviceid, devicetype FROM visit_feed WHERE deviceid IS NOT NULL"
 DISTINCT_ROWS = "SELECT DISTINCT * FROM wh_consumers"

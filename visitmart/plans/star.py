@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from visitmart.functions.dates import date_key, date_parts, day_of_week
 from visitmart.functions.text import boolean_to_yn
-from visitmart.operators.keys import assign_keys, with_file_position
+from visitmart.operators.keys import surrogate_keys, with_file_position
 from visitmart.operators.ordered import over_groups, row_number, running_sum
 from visitmart.operators.skew import HotKeys, salted_join
 from visitmart.plans.current import current_prices, first_places
@@ -56,8 +56,8 @@ def profiles(consumers: DataFrame, demographics: DataFrame, interests: DataFrame
 
 
 def dim_consumer(consumers: DataFrame, demographics: DataFrame, interests: DataFrame) -> DataFrame:
-    """``profiles``, numbered from 1."""
-    return assign_keys(profiles(consumers, demographics, interests), "consumer_id")
+    """``profiles``, numbered from 1 in their sort order."""
+    return surrogate_keys(profiles(consumers, demographics, interests), "consumer_id")
 
 
 def places(geo_location: DataFrame, web_activity: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -83,8 +83,8 @@ def places(geo_location: DataFrame, web_activity: DataFrame, addresses: DataFram
 def dim_geography(
     geo_location: DataFrame, web_activity: DataFrame, addresses: DataFrame
 ) -> DataFrame:
-    """``places``, numbered from 1."""
-    return assign_keys(places(geo_location, web_activity, addresses), "geo_id")
+    """``places``, numbered from 1 in their sort order."""
+    return surrogate_keys(places(geo_location, web_activity, addresses), "geo_id")
 
 
 def sites(web_activity: DataFrame) -> DataFrame:
@@ -93,8 +93,8 @@ def sites(web_activity: DataFrame) -> DataFrame:
 
 
 def dim_source(web_activity: DataFrame) -> DataFrame:
-    """``sites``, numbered from 1."""
-    return assign_keys(sites(web_activity), "source_id")
+    """``sites``, numbered from 1 in their sort order."""
+    return surrogate_keys(sites(web_activity), "source_id")
 
 
 def consumer_matches(
@@ -192,7 +192,7 @@ def _reserved(blocks: DataFrame) -> DataFrame:
     """Add the numbers of fact rows before each block: in the table and among the consumer's."""
     so_far = running_sum(F.col("size"))
     ranked = over_groups(
-        with_file_position(blocks, weight=F.col("size")),
+        with_file_position(blocks, size="size"),
         ["agrid20"],
         ["activity_timestamp", "activity_id", "_before", "_row"],
         ranks=so_far,

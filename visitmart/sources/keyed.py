@@ -35,33 +35,39 @@ class KeyedTable:
         self.warehouse.create(self.name, schema)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``narrow`` may filter by key columns before updates are resolved."""
+        """The current rows.
+
+        ``narrow`` filters the stored rows before updates are resolved. Where it keeps any row of a
+        key, it must keep the newest.
+        """
         stored = self.warehouse.tables()[self.name]
         rows = self.warehouse.scan(stored)
-        columns = [column for column in rows.columns if column not in (REMOVED, _UPDATE)]
-        if narrow:
-            rows = narrow(rows)
-        if len(stored.folders) > 1:
-            values = [column for column in columns if column not in self.key]
-            newest = (F.max_by(column, _UPDATE).alias(column) for column in (*values, REMOVED))
-            rows = rows.groupBy(*self.key).agg(*newest)
-        return rows.where(~F.col(REMOVED)).select(*columns)
-
-    def replace(self, rows: DataFrame) -> None:
+        rows = narrow(rows) if narrow else rows
+        return _present(self._newest(rows) if len(stored.folders) > 1 else rows)
+
+    def replace(self, rows: DataFrame, load: Load | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self.warehouse.replace(self.name, _as_update(rows, 0))
+        self.warehouse.replace(self.name, _as_update(rows, 0), load)
 
-    def upsert(self, rows: DataFrame, load: Load | None = None) -> None:
+    def upsert(self, rows: DataFrame, load: Load) -> None:
         """Add or replace rows, one per key. Those with ``REMOVED`` true take their key out."""
-        if self.warehouse.has_applied(load):
-            return
-        if self._updates() > self._compact_after:
-            self.replace(self.read())
-        self.warehouse.append(self.name, _as_update(rows, self._updates()), load)
-
-    def _updates(self) -> int:
         stored = self.warehouse.tables().get(self.name)
-        return len(stored.folders) if stored else 0
+        number = len(stored.folders) if stored else 0
+        update = _as_update(rows, number)
+        if number < self._compact_after:
+            self.warehouse.append(self.name, update, load)
+        else:
+            everything = self.warehouse.scan(stored).unionByName(update)
+            self.replace(_present(self._newest(everything)), load)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = [column for column in rows.columns if column not in self.key]
+        newest = (F.max_by(column, _UPDATE).alias(column) for column in values)
+        return rows.groupBy(*self.key).agg(*newest).select(*rows.columns)
+
+
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(REMOVED)).drop(REMOVED, _UPDATE)
 
 
 def _as_update(rows: DataFrame, number: int) -> DataFrame:

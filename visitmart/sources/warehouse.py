@@ -30,18 +30,23 @@ _COMMIT_LOCK = threading.RLock()
 
 
 class Load(NamedTuple):
-    """Names a change, so that repeating it has no effect. A stream counts its batches up."""
+    """Names a change to a table, so that repeating it has no effect. Batches count upwards."""
 
     name: str
     batch: int = 0
 
 
 class Stored(NamedTuple):
-    """Written rows of a table: their folders below the root, oldest first, and their schema."""
+    """Written rows of a table: their folders below the root, oldest first, and their schema.
+
+    ``loads`` has the last batch of each load that went into them. ``highest_key`` is the greatest
+    generated key, where that is known without reading the rows.
+    """
 
     table: str
     folders: list[str]
     schema: dict
+    loads: dict[str, int]
     highest_key: int | None = None
 
 
@@ -52,8 +57,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._commits = Folder(spark, f"{self.root}/{commits}")
+        self._publication = Load(commits)
         self._tables: dict[str, Stored] = {}
-        self._loads: dict[str, int] = {}
         self._version = 0
         names = (name.removesuffix(".json") for name in self._commits.names())
         self._catch_up(max((int(name) for name in names if name.isdigit()), default=0))
@@ -68,9 +73,10 @@ class Warehouse:
         self._catch_up(self._version)
         return dict(self._tables)
 
-    def has_applied(self, load: Load | None) -> bool:
-        self._catch_up(self._version)
-        return load is not None and self._loads.get(load.name, -1) >= load.batch
+    def has_applied(self, table: str, load: Load | None) -> bool:
+        """Whether ``load`` has gone into the table since that was last made anew."""
+        stored = self.tables().get(table)
+        return bool(stored and load and stored.loads.get(load.name, -1) >= load.batch)
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now. Later changes do not affect the returned DataFrame."""
@@ -92,7 +98,7 @@ class Warehouse:
         """Write rows for a table without making them visible."""
         folder = f"{table}/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.root}/{folder}")
-        return Stored(table, [folder], rows.schema.jsonValue())
+        return Stored(table, [folder], rows.schema.jsonValue(), loads={})
 
     def commit(
         self,
@@ -100,34 +106,38 @@ class Warehouse:
         append: Sequence[Stored] = (),
         load: Load | None = None,
     ) -> None:
-        """Make written rows visible in one step, unless ``load`` has been applied before."""
+        """Make written rows visible in one step, unless ``load`` has been applied before.
+
+        Replacing a table without a load makes it anew: it forgets the loads that went into it.
+        """
         with _COMMIT_LOCK:
-            if self.has_applied(load):
+            tables = self.tables()
+            changed = [*replace, *(_appended(tables.get(one.table), one) for one in append)]
+            if any(self.has_applied(stored.table, load) for stored in changed):
                 return
-            tables = self._tables | {stored.table: stored for stored in replace}
-            for stored in append:
-                tables[stored.table] = _appended(tables.get(stored.table), stored)
-            state = {
-                "tables": [stored._asdict() for stored in tables.values()],
-                "loads": self._loads | ({load.name: load.batch} if load else {}),
-            }
-            self._commits.add_text(_commit_name(self._version + 1), json.dumps(state))
-            self._adopt(self._version + 1, state)
+            for stored in changed:
+                if load:
+                    earlier = tables.get(stored.table, stored).loads
+                    stored = stored._replace(loads=earlier | {load.name: load.batch})
+                tables[stored.table] = stored
+            text = json.dumps([stored._asdict() for stored in tables.values()])
+            self._commits.add_text(_commit_name(self._version + 1), text)
+            self._tables, self._version = tables, self._version + 1
 
     def create(self, table: str, schema: StructType, replace: bool = False) -> None:
         """Create an empty table. An existing one stays unless ``replace``."""
         if replace or table not in self.tables():
-            self.commit(replace=[Stored(table, [], schema.jsonValue(), highest_key=0)])
+            self.commit(replace=[Stored(table, [], schema.jsonValue(), loads={}, highest_key=0)])
 
     def replace(self, table: str, rows: DataFrame, load: Load | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return it as stored."""
-        if not self.has_applied(load):
+        if not self.has_applied(table, load):
             self.commit(replace=[self.write(table, rows)], load=load)
         return self.read(table)
 
     def append(self, table: str, rows: DataFrame, load: Load | None = None) -> None:
         """Add ``rows`` to the table, creating it if need be. Stored files are not touched."""
-        if not self.has_applied(load):
+        if not self.has_applied(table, load):
             self.commit(append=[self.write(table, rows)], load=load)
 
     def draft(self, run_id: str) -> Warehouse:
@@ -135,8 +145,14 @@ class Warehouse:
         return Warehouse(self.spark, self.root, f"_drafts/run-{quote(run_id, safe='')}")
 
     def publish(self, draft: Warehouse) -> None:
-        """Replace tables with those of the draft, all at once and without copying."""
-        self.commit(replace=list(draft.tables().values()))
+        """Replace tables with those of the draft, all at once and without copying.
+
+        Publishing a draft again does nothing, so a retry cannot undo the loads that came after it.
+        """
+        tables, once = draft.tables(), draft._publication
+        if not any(self.has_applied(name, once) for name in tables):
+            loads = {once.name: once.batch}
+            self.commit(replace=[stored._replace(loads=loads) for stored in tables.values()])
 
     def row_counts(self, tables: Sequence[str]) -> DataFrame:
         """``table_name`` and the ``row_count`` read back from each of the tables."""
@@ -166,12 +182,9 @@ class Warehouse:
             while self._commits.has(_commit_name(version + 1)):
                 version += 1
             if version > self._version:
-                self._adopt(version, json.loads(self._commits.read_text(_commit_name(version))))
-
-    def _adopt(self, version: int, state: dict) -> None:
-        self._tables = {entry["table"]: Stored(**entry) for entry in state["tables"]}
-        self._loads = state["loads"]
-        self._version = version
+                entries = json.loads(self._commits.read_text(_commit_name(version)))
+                self._tables = {entry["table"]: Stored(**entry) for entry in entries}
+                self._version = version
 
 
 def _commit_name(version: int) -> str:
@@ -184,4 +197,4 @@ def _appended(earlier: Stored | None, added: Stored) -> Stored:
     expected, given = (StructType.fromJson(one.schema).simpleString() for one in (earlier, added))
     if given != expected:
         raise ValueError(f"Cannot append {given} to {added.table}, which is {expected}")
-    return added._replace(folders=earlier.folders + added.folders)
+    return added._replace(folders=earlier.folders + added.folders, loads=earlier.loads)

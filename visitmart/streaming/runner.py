@@ -36,12 +36,12 @@ def delivery_stream(
 def start(
     stream: DataFrame,
     warehouse: Warehouse,
-    name: str,
+    table: str,
     apply: Callable[[DataFrame, Load], object],
     mode: str = "append",
     every: str | None = None,
 ) -> StreamingQuery:
-    """Call ``apply`` with each batch of ``stream`` and the ``Load`` to commit it under.
+    """Call ``apply`` with each batch of ``stream`` and the ``Load`` to commit to ``table``.
 
     After a failure Spark offers the last batch again, and the warehouse then ignores that load.
     Progress is kept inside the warehouse, so starting again resumes. With ``every``, such as
@@ -49,8 +49,8 @@ def start(
     """
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        load = Load(f"stream/{name}", number)
-        if warehouse.has_applied(load):
+        load = Load("_stream", number)
+        if warehouse.has_applied(table, load):
             # The stream's own state is saved only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
@@ -60,7 +60,7 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+        .option("checkpointLocation", f"{warehouse.root}/_streams/{table}")
         .foreachBatch(apply_batch)
         .trigger(**trigger)
         .start()
