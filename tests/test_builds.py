@@ -171,7 +171,7 @@ def test_a_resumed_build_keeps_finished_tables_and_redoes_a_half_written_one(
     assert {name: count for name, count, _ in rows} == ROW_COUNTS
     redone = {name for name, _, reused in rows if not reused}
     assert redone == {"geo_location", "dim_geography", "fact_marketing"}
-    assert all(again.tables()[name] == stored for name, stored in finished.items())
+    assert {name: again.tables()[name]._replace(loads={}) for name in finished} == finished
 
 
 def test_a_strict_build_publishes_clean_tables_only(feed, warehouse):

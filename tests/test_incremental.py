@@ -56,14 +56,14 @@ def test_refreshed_ranks_equal_ranking_everything_anew(spark, awkward_dir, wareh
     stored = read_entity(spark, awkward_dir, "web_activity")
     views = entities.page_views(read_deliveries(spark, awkward_dir)).where("agrid20 < 'c20'")
     delivered = surrogate_keys(views, "activity_id", start=10_000)
-    table = incremental.visit_ranks_table(warehouse)
-    table.replace(incremental.visit_rank(stored))
+    incremental.store_visit_ranks(stored, warehouse)
 
     assert not incremental.refresh_visit_ranks(delivered, warehouse, "deliveries").isEmpty()
     assert incremental.refresh_visit_ranks(delivered, warehouse, "deliveries").isEmpty()
-    assert in_order(table.read()) == in_order(incremental.visit_rank(stored.union(delivered)))
+    refreshed = warehouse.read(incremental.VISIT_RANKS)
+    assert in_order(refreshed) == in_order(incremental.visit_rank(stored.union(delivered)))
 
-    ranks = warehouse.tables()[table.name]
+    ranks = warehouse.tables()[incremental.VISIT_RANKS]
     written = warehouse.scan(ranks._replace(folders=ranks.folders[1:]))
     assert written.where("agrid20 >= 'c20'").isEmpty()
 

@@ -123,6 +123,12 @@ def test_salting_refuses_joins_that_keep_lookup_rows(spark):
         salted_join(spark.range(1), spark.range(1), "id", "full")
 
 
+def test_salting_refuses_keys_of_different_types(splitting_spark):
+    rows = splitting_spark.range(500).selectExpr("1L AS key", "id")
+    with pytest.raises(TypeError, match="one type"):
+        salted_join(rows, rows.selectExpr("int(id) AS key"), "key")
+
+
 def test_no_task_gets_a_hot_key_whole(spread_out):
     rows = spread_out.range(120_000).selectExpr("IF(id % 3 = 0, -1, id % 5000) AS key", "id")
     lookup = rows.groupBy("key").count()

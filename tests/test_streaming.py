@@ -16,18 +16,15 @@ from visitmart.sources.warehouse import Warehouse
 from visitmart.streaming import consumers, loads, reports, sql
 from visitmart.streaming.runner import delivery_stream, finish
 
-# Each job, the entities that it looks visits up in, and how to read its result.
+# Each job, the table that it fills, and the entities that it looks visits up in.
 STREAMS = {
-    loads.stream_web_activity: ([], lambda at: at.read("arrived_activity").drop("activity_id")),
-    loads.stream_new_devices: (["devices"], lambda at: at.read("new_devices")),
-    reports.stream_monthly_visits: ([], lambda at: at.read(reports.ARRIVED_PER_MONTH)),
-    reports.stream_device_brands: (["devices"], lambda at: at.read(reports.ARRIVED_PER_BRAND)),
-    reports.stream_hourly_traffic: ([], lambda at: reports.hourly_traffic_table(at).read()),
-    consumers.stream_sessions: ([], lambda at: consumers.sessions_table(at).read()),
-    consumers.stream_consumer_state: (
-        [],
-        lambda at: consumers.consumer_state_table(at).read().drop("email_time"),
-    ),
+    loads.stream_web_activity: [loads.ARRIVED_ACTIVITY.name],
+    loads.stream_new_devices: [loads.NEW_DEVICES.name, "devices"],
+    reports.stream_monthly_visits: [reports.ARRIVED_PER_MONTH],
+    reports.stream_device_brands: [reports.ARRIVED_PER_BRAND, "devices"],
+    reports.stream_hourly_traffic: [reports.HOURLY_TRAFFIC],
+    consumers.stream_sessions: [consumers.SESSIONS],
+    consumers.stream_consumer_state: [consumers.CONSUMER_STATE],
 }
 
 
@@ -54,7 +51,7 @@ def filled(spark, awkward_dir, tmp_path_factory):
 
     def run(job, folder):
         warehouse = CrashingWarehouse(spark, str(folder / "warehouse"))
-        lookups = [read_entity(spark, awkward_dir, name) for name in STREAMS[job][0]]
+        lookups = [read_entity(spark, awkward_dir, name) for name in STREAMS[job][1:]]
 
         def catch_up():
             deliveries = delivery_stream(spark, str(folder / "inbox"), files_per_batch=1)
@@ -76,7 +73,7 @@ def filled(spark, awkward_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("job", STREAMS)
 def test_batching_and_crashes_do_not_change_the_result(filled, awkward_dir, job):
-    actual = STREAMS[job][1](filled[job].result())
+    actual = filled[job].result().read(STREAMS[job][0]).drop("activity_id", "email_time")
     assert_same_rows(actual.toArrow(), run_sql(getattr(sql, job.__name__.upper()), awkward_dir))
 
 

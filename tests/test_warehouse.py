@@ -14,9 +14,9 @@ from tests.made_up import frame
 from visitmart.schema import DIM_SOURCE
 from visitmart.session import side_by_side
 from visitmart.sources.files import Folder
-from visitmart.sources.keyed import REMOVED, KeyedTable
 from visitmart.sources.scratch import materialize, scratch_scope, shared_folder
 from visitmart.sources.tables import create_table, insert_missing, insert_select
+from visitmart.sources.updates import REMOVED
 from visitmart.sources.warehouse import Load, Warehouse
 
 
@@ -60,7 +60,7 @@ def test_rows_of_another_shape_are_not_appended(spark, warehouse):
     warehouse.append("numbers", spark.range(3))
     with pytest.raises(ValueError, match="Cannot append"):
         warehouse.append("numbers", spark.range(3).selectExpr("string(id) AS id"))
-    with pytest.raises(KeyError, match="No table"):
+    with pytest.raises(LookupError, match="No table"):
         warehouse.read("letters")
 
 
@@ -87,8 +87,9 @@ def test_inserts_go_by_name_and_continue_the_keys(spark, warehouse):
     assert warehouse.read("dim_source").isEmpty()
 
 
-def test_keyed_updates_survive_compaction(spark, warehouse):
-    table = KeyedTable(warehouse, "state", ["key"], compact_after=2)
+def test_keyed_updates_survive_compaction(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("visitmart.sources.warehouse.COMPACT_AFTER", 2)
+    warehouse.create("state", "key string, value bigint", key=["key"])
     updates = [
         [("a", 1, False), (None, 1, False), ("b", 1, False)],
         [("a", None, False), ("b", None, True)],
@@ -98,11 +99,12 @@ def test_keyed_updates_survive_compaction(spark, warehouse):
     expected = {}
     for batch, rows in enumerate(updates):
         changes = frame(spark, f"key string, value bigint, {REMOVED} boolean", rows)
-        table.upsert(changes, Load("updates", batch))
-        table.upsert(changes.withColumn("value", F.col("value") + 50), Load("updates", batch))
+        for attempt in (changes, changes.withColumn("value", F.col("value") + 50)):
+            warehouse.upsert("state", attempt, Load("updates", batch))
         expected |= {key: (value, removed) for key, value, removed in rows}
         kept = [(key, value) for key, (value, removed) in expected.items() if not removed]
-        assert in_order(table.read()) == in_order(kept)
+        warehouse.register_views()
+        assert in_order(spark.table("state")) == in_order(kept)
     assert len(warehouse.tables()["state"].folders) == 2
 
 

@@ -42,14 +42,15 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> bool:
     job = builds.strict_warehouse_build if options.strict else builds.build_warehouse
     source = read_source(spark, options.source, options.format)
     outcome = job(source, Warehouse(spark, options.warehouse), options.run_id)
-    _deliver(outcome, options)
+    _deliver(outcome.orderBy("table_name"), options)
     return not options.strict or is_clean(outcome)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Produce the five standing reports."""
     warehouse = Warehouse(spark, options.warehouse)
-    _deliver(reports.all_reports(*map(warehouse.read, reports.REPORT_INPUTS)), options)
+    rows = reports.all_reports(*map(warehouse.read, reports.REPORT_INPUTS))
+    _deliver(rows.orderBy("report", "position", "label"), options)
     return True
 
 
@@ -57,7 +58,7 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Count broken keys and over-long text; exit with 1 if there are any."""
     warehouse = Warehouse(spark, options.warehouse)
     findings = materialize(violation_summary({name: warehouse.read(name) for name in TABLES}))
-    _deliver(findings, options)
+    _deliver(findings.orderBy("table_name"), options)
     return is_clean(findings)
 
 

@@ -1,6 +1,6 @@
 """Gapless integer keys, without moving a table through one task.
 
-Keys are derived from where a row lies in stored Parquet files. Unlike a row's place in a
+A row's key is derived from where it lies in stored Parquet files. Unlike its place in a
 partition, that is the same in every job and after every retry.
 """
 
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitmart.functions.ordering import nulls_last
@@ -18,6 +18,9 @@ from visitmart.sources.scratch import materialize
 # Two numbers per file are broadcast up to this many files, and joined by a shuffle beyond.
 _MAX_BROADCAST_FILES = 2_000_000
 
+# Owners of key runs are summed up in this many hash buckets, whose totals are broadcast.
+_OWNER_BUCKETS = 4096
+
 
 def assign_keys(rows: DataFrame, name: str, start: int = 1, stored: bool = False) -> DataFrame:
     """Number the rows from ``start`` in no particular order. No row is shuffled.
@@ -25,8 +28,8 @@ def assign_keys(rows: DataFrame, name: str, start: int = 1, stored: bool = False
     ``stored=True`` saves the copy that fixes their places. It is right when ``rows`` is a Parquet
     table or a projection of one, with no row filtered out.
     """
-    placed = with_file_position(rows if stored else materialize(rows))
-    return placed.select(F.expr(f"_before + _row + {start}").alias(name), *rows.columns)
+    placed = _with_position(rows if stored else materialize(rows), file_order=F.lit(0))
+    return placed.select((F.col("_position") + start).alias(name), *rows.columns)
 
 
 def surrogate_keys(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
@@ -39,25 +42,43 @@ def surrogate_keys(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
         *nulls_last(*rows.columns, "_origin")
     )
     stored = materialize(in_order.withColumn("_at", F.monotonically_increasing_id()))
-    placed = with_file_position(stored, file_order="_at")
-    return placed.select(F.expr(f"_before + _row + {start}").alias(name), *rows.columns)
+    placed = _with_position(stored, file_order=F.min("_at"))
+    return placed.select((F.col("_position") + start).alias(name), *rows.columns)
 
 
-def with_file_position(stored: DataFrame, size: str = "1", file_order: str = "0") -> DataFrame:
-    """Add ``_row``, the row's index in its file, and ``_before``, the size of the earlier files.
+def reserve_keys(rows: DataFrame, owner: str, size: str, name: str) -> tuple[DataFrame, int]:
+    """Give each ``owner`` a run of as many keys as ``size`` sums to over its rows.
 
-    A file's size is the sum of the SQL expression ``size``. Files are ordered by their least
-    ``file_order``, then by name.
+    Returns the owners, each with the number of keys before its run as ``name``, and the number of
+    all keys. ``rows`` is read twice.
     """
-    placed = stored.withColumn("_row", F.col("_metadata.row_index"))
+    runs = rows.withColumn("_bucket", F.pmod(F.xxhash64(owner), F.lit(_OWNER_BUCKETS)))
+    buckets = runs.groupBy("_bucket").agg(F.sum(size).alias("size")).toArrow().sort_by("_bucket")
+    offsets = F.broadcast(_offsets(rows.sparkSession, buckets, "_bucket"))
+    in_bucket = Window.partitionBy("_bucket").orderBy(owner)
+    before = F.col("_before") + F.sum("size").over(in_bucket) - F.col("size")
+    sizes = runs.groupBy("_bucket", owner).agg(F.sum(size).alias("size"))
+    reserved = sizes.join(offsets, "_bucket").select(owner, before.alias(name))
+    return reserved, sum(buckets["size"].to_pylist())
+
+
+def _offsets(spark: SparkSession, parts: pa.Table, key: str) -> DataFrame:
+    """Each part's ``key`` and ``_before``, the ``size`` of all parts before it."""
+    before = pc.subtract(pc.cumulative_sum(parts["size"]), parts["size"])
+    return spark.createDataFrame(pa.table({key: parts[key], "_before": before}))
+
+
+def _with_position(stored: DataFrame, file_order: Column) -> DataFrame:
+    """Add ``_position``, from 0, with files in order of the aggregate ``file_order`` and name."""
+    placed = stored.withColumn("_position", F.col("_metadata.row_index"))
     if is_small(stored) and len(stored.inputFiles()) <= 1:
-        return placed.withColumn("_before", F.lit(0).cast("long"))
+        return placed
 
     placed = placed.withColumn("_file", F.xxhash64("_metadata.file_path"))
     summaries = placed.groupBy("_file", "_metadata.file_name").agg(
-        F.expr(f"sum({size}) AS size"),
-        F.expr(f"min({file_order}) AS first"),
-        F.expr("count(*) = max(_row) + 1 AS whole"),
+        F.count("*").alias("size"),
+        file_order.alias("order"),
+        F.expr("count(*) = max(_position) + 1 AS whole"),
     )
     # One short row per file: less than the file listing that Spark already holds.
     files = summaries.toArrow()
@@ -66,11 +87,8 @@ def with_file_position(stored: DataFrame, size: str = "1", file_order: str = "0"
     if pc.count_distinct(files["_file"]).as_py() < files.num_rows:
         raise ValueError("The paths of two stored files have the same hash")
 
-    files = files.sort_by([(column, "ascending") for column in ("first", "file_name", "_file")])
-    before = pc.subtract(pc.cumulative_sum(files["size"]), files["size"])
-    offsets = stored.sparkSession.createDataFrame(
-        pa.table({"_file": files["_file"], "_before": before})
-    )
+    files = files.sort_by([(column, "ascending") for column in ("order", "file_name", "_file")])
+    offsets = _offsets(stored.sparkSession, files, "_file")
     if files.num_rows <= _MAX_BROADCAST_FILES:
         offsets = F.broadcast(offsets)
-    return placed.join(offsets, "_file").drop("_file")
+    return placed.join(offsets, "_file").withColumn("_position", F.expr("_before + _position"))

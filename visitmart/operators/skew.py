@@ -26,6 +26,7 @@ _SLICES_PER_PARTITION = 8
 _SAMPLED_PER_SLICE = 32
 _SAMPLE_SEED = 7
 
+# For joins that multiply: what a row of the result takes at least, and how many a task makes.
 _MIN_ROW_BYTES = 4
 _OUTPUT_ROWS_PER_TASK = 5_000_000
 
@@ -146,6 +147,8 @@ class HotKeys:
             raise ValueError(f"A {how} join would return the copied lookup rows")
         on = self._keys
         if self._salts is not None:
+            if rows.select(*on).dtypes != lookup.select(*on).dtypes:
+                raise TypeError(f"The keys {on} hash alike only if both sides give them one type")
             # Unlike rand(), this salt is the same when a lost task is computed again.
             salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), self._salts)
             rows = rows.withColumn("_salt", salt.cast("int"))

@@ -291,7 +291,7 @@ def refresh_visit_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored visits whose rank changes when the deliveries are ranked among them."""
     warehouse = Warehouse.scratch(spark)
     activity = read_entity(spark, data_dir, "web_activity")
-    incremental.visit_ranks_table(warehouse).replace(incremental.visit_rank(activity))
+    incremental.store_visit_ranks(activity, warehouse)
     delivered = keys.assign_keys(
         entities.page_views(read_deliveries(spark, data_dir)),
         "activity_id",

@@ -8,12 +8,12 @@ states multiplies a visit, and a null in any of those columns drops it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitmart.functions.dates import date_key, date_parts, day_of_week
 from visitmart.functions.text import boolean_to_yn
-from visitmart.operators.keys import surrogate_keys, with_file_position
+from visitmart.operators.keys import reserve_keys, surrogate_keys
 from visitmart.operators.ordered import over_groups, row_number, running_sum
 from visitmart.operators.skew import HotKeys, salted_join
 from visitmart.plans.current import current_prices, first_places
@@ -133,9 +133,9 @@ def fact_marketing(
 
     The fact can be thousands of times the size of the visits, so it is numbered before it is
     multiplied. Each located visit is a block of as many rows as it will become: its consumer's
-    matches times its place's entries. Running sums of the block sizes reserve the ids and ranks,
-    and a row's place in its block follows from the numbers of its match and its entry. The
-    finished rows are never sorted or shuffled.
+    matches times its place's entries. A running sum of the block sizes reserves the ranks, and a
+    row's place in its block follows from the numbers of its match and its entry. Ids are the ranks
+    moved into a run reserved for the consumer. The finished rows are never sorted or shuffled.
     """
     owners = materialize(
         consumer_matches(consumers, dim_consumer, properties).select(
@@ -152,7 +152,7 @@ def fact_marketing(
     matches = owners.groupBy("agrid20").agg(F.sum("copies").alias("matches"))
     visits = salted_join(visits, matches, "agrid20", skewed_like=web_activity)
     located = salted_join(
-        geo_location.select("activity_id", *PLACE),
+        geo_location.selectExpr("geo_id AS location_id", "activity_id", *PLACE),
         entries.groupBy(*PLACE).agg(F.count("*").alias("entries")),
         PLACE,
         skewed_like=geo_location,
@@ -164,44 +164,35 @@ def fact_marketing(
         {"geo_city": "city", "geo_postal_code": "zip", "page_level_cat1": "category"}
     )
     return rows.selectExpr(
-        "ids_before + nth AS fact_id",
+        "fact_id",
         "consumer_id",
         "geo_id",
         "source_id",
         "double(purchase_price) AS purchase_price",
         "activity_timestamp AS visit_timestamp",
-        "ranks_before + nth AS user_visit_rank",
+        "user_visit_rank",
         *(TRACE_COLUMNS if traced else ()),
     )
 
 
 def _multiplied(blocks: DataFrame, owners: DataFrame, entries: DataFrame) -> DataFrame:
-    """Every row of every block, as the ``nth`` of its block."""
-    total = blocks.agg(F.sum("size")).first()[0] or 0
+    """Every row of every block, with its ``user_visit_rank`` and ``fact_id``."""
+    id_runs, total = reserve_keys(blocks, "agrid20", "size", "ids_before")
+    visit_order = ["activity_timestamp", "activity_id", "location_id"]
+    ranked = over_groups(blocks, ["agrid20"], visit_order, last_rank=running_sum(F.col("size")))
     owners = over_groups(
         owners, ["agrid20"], ["consumer_id", "purchase_price"], up_to=running_sum(F.col("copies"))
     )
     entries = over_groups(entries, PLACE, ["geo_id"], entry=row_number())
-    rows = HotKeys.by_output(blocks, "agrid20", "size", total).join(_reserved(blocks), owners)
+
+    by_consumer = HotKeys.by_output(blocks, "agrid20", "size", total)
+    rows = by_consumer.join(ranked, salted_join(owners, id_runs, "agrid20"))
     rows = rows.withColumn("match", F.expr("explode(sequence(up_to - copies, up_to - 1))"))
-    rows = HotKeys.by_output(blocks, PLACE, "size", total).join(rows, entries)
-    return rows.withColumn("nth", F.expr("match * entries + entry"))
-
-
-def _reserved(blocks: DataFrame) -> DataFrame:
-    """Add the numbers of fact rows before each block: in the table and among the consumer's."""
-    so_far = running_sum(F.col("size"))
-    ranked = over_groups(
-        with_file_position(blocks, size="size"),
-        ["agrid20"],
-        ["activity_timestamp", "activity_id", "_before", "_row"],
-        ranks=so_far,
-    )
-    ids = F.col("_before") + so_far.within(Window.partitionBy("_before").orderBy("_row"))
-    return ranked.select(
-        *blocks.drop("size").columns,
-        (ids - F.col("size")).alias("ids_before"),
-        F.expr("ranks - size AS ranks_before"),
+    return (
+        HotKeys.by_output(blocks, PLACE, "size", total)
+        .join(rows, entries)
+        .withColumn("user_visit_rank", F.expr("last_rank - size + match * entries + entry"))
+        .withColumn("fact_id", F.expr("ids_before + user_visit_rank"))
     )
 
 

@@ -12,9 +12,10 @@ One process writes to a warehouse at a time; any number may read. Nothing is eve
 from __future__ import annotations
 
 import json
+import re
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 from urllib.parse import quote
@@ -25,6 +26,10 @@ from pyspark.sql.types import StructType
 
 from visitmart.sources.files import Folder
 from visitmart.sources.scratch import new_folder
+from visitmart.sources.updates import as_update, current_rows
+
+# The updates of a keyed table are folded into one copy when there are this many.
+COMPACT_AFTER = 32
 
 _COMMIT_LOCK = threading.RLock()
 
@@ -40,7 +45,8 @@ class Stored(NamedTuple):
     """Written rows of a table: their folders below the root, oldest first, and their schema.
 
     ``loads`` has the last batch of each load that went into them. ``highest_key`` is the greatest
-    generated key, where that is known without reading the rows.
+    generated key, where that is known without reading the rows. ``update_key`` is set for a table
+    that takes upserts.
     """
 
     table: str
@@ -48,6 +54,7 @@ class Stored(NamedTuple):
     schema: dict
     loads: dict[str, int]
     highest_key: int | None = None
+    update_key: Sequence[str] = ()
 
 
 class Warehouse:
@@ -78,12 +85,21 @@ class Warehouse:
         stored = self.tables().get(table)
         return bool(stored and load and stored.loads.get(load.name, -1) >= load.batch)
 
-    def read(self, table: str) -> DataFrame:
-        """The table as it is now. Later changes do not affect the returned DataFrame."""
-        tables = self.tables()
-        if table not in tables:
-            raise KeyError(f"No table {table} in {self.root}")
-        return self.scan(tables[table])
+    def read(self, table: str, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table as it is now. Later changes do not affect the returned DataFrame.
+
+        ``narrow`` filters the stored rows before the updates of a keyed table are resolved. Where
+        it keeps any row of a key, it must keep the newest.
+        """
+        stored = self.tables().get(table)
+        if stored is None:
+            raise LookupError(f"No table {table} in {self.root}")
+        rows = self.scan(stored)
+        if narrow:
+            rows = narrow(rows).select(*rows.columns)
+        if stored.update_key:
+            return current_rows(rows, stored.update_key, overlapping=len(stored.folders) > 1)
+        return rows
 
     def scan(self, stored: Stored) -> DataFrame:
         """Read written rows, committed or not."""
@@ -124,15 +140,27 @@ class Warehouse:
             self._commits.add_text(_commit_name(self._version + 1), text)
             self._tables, self._version = tables, self._version + 1
 
-    def create(self, table: str, schema: StructType, replace: bool = False) -> None:
-        """Create an empty table. An existing one stays unless ``replace``."""
-        if replace or table not in self.tables():
-            self.commit(replace=[Stored(table, [], schema.jsonValue(), loads={}, highest_key=0)])
+    def create(
+        self, table: str, schema: StructType | str, replace: bool = False, key: Sequence[str] = ()
+    ) -> None:
+        """Create an empty table, to be updated by ``key`` if given.
 
-    def replace(self, table: str, rows: DataFrame, load: Load | None = None) -> DataFrame:
-        """Make ``rows`` the whole table and return it as stored."""
+        An existing table stays as it is unless ``replace``.
+        """
+        if replace or table not in self.tables():
+            schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            empty = Stored(table, [], schema.jsonValue(), loads={}, highest_key=0, update_key=key)
+            if key:
+                empty = empty._replace(schema=as_update(self.scan(empty), 0).schema.jsonValue())
+            self.commit(replace=[empty])
+
+    def replace(
+        self, table: str, rows: DataFrame, load: Load | None = None, key: Sequence[str] = ()
+    ) -> DataFrame:
+        """Make ``rows`` the whole table, to be updated by ``key`` if given; return it as stored."""
         if not self.has_applied(table, load):
-            self.commit(replace=[self.write(table, rows)], load=load)
+            written = self.write(table, as_update(rows, 0) if key else rows)
+            self.commit(replace=[written._replace(update_key=key)], load=load)
         return self.read(table)
 
     def append(self, table: str, rows: DataFrame, load: Load | None = None) -> None:
@@ -140,6 +168,21 @@ class Warehouse:
         if not self.has_applied(table, load):
             self.commit(append=[self.write(table, rows)], load=load)
 
+    def upsert(self, table: str, changes: DataFrame, load: Load) -> None:
+        """Add, replace or remove rows of a table that was made with a key, one change per key.
+
+        Only the changes are written, until there are enough updates to fold them together.
+        """
+        stored = self.tables()[table]
+        if not stored.update_key:
+            raise ValueError(f"{table} has no key to update it by")
+        update = as_update(changes, len(stored.folders))
+        if len(stored.folders) < COMPACT_AFTER:
+            self.append(table, update, load)
+        else:
+            folded = current_rows(self.scan(stored).unionByName(update), stored.update_key)
+            self.replace(table, folded, load, stored.update_key)
+
     def draft(self, run_id: str) -> Warehouse:
         """The unpublished tables of one run; the same ``run_id`` finds them again."""
         return Warehouse(self.spark, self.root, f"_drafts/run-{quote(run_id, safe='')}")
@@ -163,8 +206,8 @@ class Warehouse:
 
     def register_views(self, prefix: str = "") -> None:
         """Let ``spark.sql`` query the tables, as they are now, by name."""
-        for name, stored in self.tables().items():
-            self.scan(stored).createOrReplaceTempView(prefix + name)
+        for name in self.tables():
+            self.read(name).createOrReplaceTempView(prefix + name)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that no published table uses, including those of unfinished runs."""
@@ -174,7 +217,7 @@ class Warehouse:
             f"{self.root}/{table}/{name}"
             for table in tables
             for name in Folder(self.spark, f"{self.root}/{table}").names()
-            if f"{table}/{name}" not in used
+            if re.fullmatch("[0-9a-f]{32}", name) and f"{table}/{name}" not in used
         )
 
     def _catch_up(self, version: int) -> None:
@@ -197,4 +240,4 @@ def _appended(earlier: Stored | None, added: Stored) -> Stored:
     expected, given = (StructType.fromJson(one.schema).simpleString() for one in (earlier, added))
     if given != expected:
         raise ValueError(f"Cannot append {given} to {added.table}, which is {expected}")
-    return added._replace(folders=earlier.folders + added.folders, loads=earlier.loads)
+    return earlier._replace(folders=earlier.folders + added.folders, highest_key=added.highest_key)

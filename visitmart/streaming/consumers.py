@@ -10,14 +10,13 @@ from visitmart.analytics.journeys import SESSION_GAP_MINUTES
 from visitmart.functions.dates import epoch_seconds
 from visitmart.plans.entities import visit_time
 from visitmart.schema import FEED_COLUMNS
-from visitmart.sources.keyed import REMOVED, KeyedTable
 from visitmart.sources.scratch import materialize
+from visitmart.sources.updates import REMOVED
 from visitmart.sources.warehouse import Load, Warehouse
 from visitmart.streaming.runner import concerning, first_arrivals, start
 
-
-def sessions_table(warehouse: Warehouse) -> KeyedTable:
-    return KeyedTable(warehouse, "sessions", ["agrid20", "session_start"])
+SESSIONS = "sessions"
+CONSUMER_STATE = "consumer_state"
 
 
 def stream_sessions(
@@ -31,10 +30,8 @@ def stream_sessions(
     ``session_window`` needs a watermark, which drops late visits, or rewrites every session in
     every batch. Here a batch writes only the sessions that it changes.
     """
-    table = sessions_table(warehouse)
-    table.create(
-        "agrid20 string, session_start timestamp_ntz, session_end timestamp_ntz, visits bigint"
-    )
+    columns = "agrid20 string, session_start timestamp_ntz, session_end timestamp_ntz, visits long"
+    warehouse.create(SESSIONS, columns, key=["agrid20", "session_start"])
 
     def merge(batch: DataFrame, load: Load) -> None:
         # Visits in one slot as long as the gap are always one session. That leaves a consumer two
@@ -47,11 +44,11 @@ def stream_sessions(
             F.count("*").alias("visits"),
         )
         arrived = materialize(spans.drop("slot"))
-        stored = table.read(lambda rows: _within_reach(rows, arrived, gap_minutes))
-        table.upsert(_session_changes(stored, arrived, gap_minutes), load)
+        stored = warehouse.read(SESSIONS, lambda rows: _within_reach(rows, arrived, gap_minutes))
+        warehouse.upsert(SESSIONS, _session_changes(stored, arrived, gap_minutes), load)
 
     visits = deliveries.select("agrid20", visit_time()).dropna()
-    return [start(visits, warehouse, table.name, merge, every=every)]
+    return [start(visits, warehouse, SESSIONS, merge, every=every)]
 
 
 def _within_reach(stored: DataFrame, arrived: DataFrame, gap_minutes: int) -> DataFrame:
@@ -88,10 +85,6 @@ def _session_changes(stored: DataFrame, arrived: DataFrame, gap_minutes: int) ->
     )
 
 
-def consumer_state_table(warehouse: Warehouse) -> KeyedTable:
-    return KeyedTable(warehouse, "consumer_state", ["agrid20"])
-
-
 def stream_consumer_state(
     deliveries: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> list[StreamingQuery]:
@@ -100,11 +93,9 @@ def stream_consumer_state(
     A row that is sent again counts once, whenever it comes: the stream remembers a digest of every
     row. ``email_time`` is stored so that a late visit cannot displace a newer email.
     """
-    table = consumer_state_table(warehouse)
-    table.create(
-        "agrid20 string, visits bigint, first_visit timestamp_ntz, last_visit timestamp_ntz,"
-        " email string, email_time timestamp_ntz"
-    )
+    columns = """agrid20 string, visits long, first_visit timestamp_ntz, last_visit timestamp_ntz,
+                 email string, email_time timestamp_ntz"""
+    warehouse.create(CONSUMER_STATE, columns, key=["agrid20"])
 
     def merge(batch: DataFrame, load: Load) -> None:
         visits = batch.selectExpr(
@@ -116,12 +107,12 @@ def stream_consumer_state(
             "activity_timestamp AS email_time",
         )
         arrived = materialize(_combined(visits))
-        stored = table.read(lambda rows: concerning(rows, arrived, "agrid20"))
-        table.upsert(_combined(stored.unionByName(arrived)), load)
+        stored = warehouse.read(CONSUMER_STATE, lambda rows: concerning(rows, arrived, "agrid20"))
+        warehouse.upsert(CONSUMER_STATE, _combined(stored.unionByName(arrived)), load)
 
     digest = F.unhex(F.sha2(F.to_json(F.array(*FEED_COLUMNS)), 256)).alias("digest")
     rows = deliveries.where("agrid20 IS NOT NULL").select(digest, "agrid20", visit_time(), "email")
-    return [start(first_arrivals(rows), warehouse, table.name, merge, "update", every)]
+    return [start(first_arrivals(rows), warehouse, CONSUMER_STATE, merge, "update", every)]
 
 
 def _combined(states: DataFrame) -> DataFrame:

@@ -51,15 +51,15 @@ def stream_device_brands(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-time and late visits per hour and category."""
     warehouse = _caught_up(spark, data_dir, reports.stream_hourly_traffic)
-    return reports.hourly_traffic_table(warehouse).read()
+    return warehouse.read(reports.HOURLY_TRAFFIC)
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions of the delivered visits."""
-    return consumers.sessions_table(_caught_up(spark, data_dir, consumers.stream_sessions)).read()
+    return _caught_up(spark, data_dir, consumers.stream_sessions).read(consumers.SESSIONS)
 
 
 def stream_consumer_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per delivered consumer."""
     warehouse = _caught_up(spark, data_dir, consumers.stream_consumer_state)
-    return consumers.consumer_state_table(warehouse).read().drop("email_time")
+    return warehouse.read(consumers.CONSUMER_STATE).drop("email_time")

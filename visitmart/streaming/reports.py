@@ -11,18 +11,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from visitmart.functions.dates import hour_start
 from visitmart.plans.entities import visit_time
 from visitmart.plans.reports import device_brand_sessions, visits_per_month
-from visitmart.sources.keyed import KeyedTable
 from visitmart.sources.scratch import materialize
 from visitmart.sources.warehouse import Load, Warehouse
 from visitmart.streaming.runner import concerning, start
 
 ARRIVED_PER_MONTH = "arrived_per_month"
 ARRIVED_PER_BRAND = "arrived_per_brand"
+HOURLY_TRAFFIC = "hourly_traffic"
 SET_ASIDE = "late_or_untimed_deliveries"
 
 
@@ -41,7 +40,7 @@ def stream_device_brands(
 ) -> list[StreamingQuery]:
     """Keep the visits per day of arrival and stored device brand in ``ARRIVED_PER_BRAND``."""
     columns = "received_date date, device_brand string, session_count bigint"
-    warehouse.create(ARRIVED_PER_BRAND, StructType.fromDDL(columns))
+    warehouse.create(ARRIVED_PER_BRAND, columns)
 
     def add(batch: DataFrame, load: Load) -> None:
         arrived = materialize(batch)
@@ -58,10 +57,6 @@ def stream_device_brands(
     return [start(visits, warehouse, ARRIVED_PER_BRAND, add, every=every)]
 
 
-def hourly_traffic_table(warehouse: Warehouse) -> KeyedTable:
-    return KeyedTable(warehouse, "hourly_traffic", ["hour_start", "category"])
-
-
 def stream_hourly_traffic(
     deliveries: DataFrame, warehouse: Warehouse, every: str | None = None, late_hours: int = 24
 ) -> list[StreamingQuery]:
@@ -86,10 +81,10 @@ def stream_hourly_traffic(
     set_aside = rows.where("late OR activity_timestamp IS NULL").selectExpr(
         *deliveries.columns, "IF(late, 'late', 'no readable time') AS reason"
     )
-    table = hourly_traffic_table(warehouse)
-    table.create("hour_start timestamp_ntz, category string, visits bigint, late_visits bigint")
+    warehouse.create(HOURLY_TRAFFIC, counts.schema, key=["hour_start", "category"])
     warehouse.create(SET_ASIDE, set_aside.schema)
+    upsert = partial(warehouse.upsert, HOURLY_TRAFFIC)
     return [
-        start(counts, warehouse, table.name, table.upsert, "update", every),
+        start(counts, warehouse, HOURLY_TRAFFIC, upsert, "update", every),
         start(set_aside, warehouse, SET_ASIDE, partial(warehouse.append, SET_ASIDE), every=every),
     ]
