@@ -42,13 +42,8 @@ def match_consumers(consumers: DataFrame, addresses: DataFrame) -> DataFrame:
     those keys finds every match, in work that grows only with the length of the texts.
     """
     # Few texts have a near twin. A cheap test finds those that may, and only they get all keys.
-    halves = materialize(_evidence(consumers, addresses)).withColumn("half", F.explode(_halves()))
-    holder = F.xxhash64("agrid20")
-    shared = halves.groupBy("half").agg((F.min(holder) < F.max(holder)).alias("shared"))
-    candidates = salted_join(halves, shared.where("shared"), "half", "left_semi")
-    keys = materialize(candidates.drop("half").distinct()).select(
-        "agrid20", "anchor", F.explode(_spelling_keys()).alias("key")
-    )
+    candidates = _sharing(materialize(_evidence(consumers, addresses)), _halves()).drop("key")
+    keys = materialize(_sharing(materialize(candidates.distinct()), _spelling_keys()))
     edges = star_edges(keys, "agrid20", ["anchor", "key"])
     ids = consumers.select("agrid20").dropna().distinct()
     return clusters(ids, edges, "agrid20").toDF("agrid20", "person_id", "ids")
@@ -84,6 +79,14 @@ def _evidence(consumers: DataFrame, addresses: DataFrame) -> DataFrame:
     return evidence.dropna()
 
 
+def _sharing(evidence: DataFrame, keys: Column) -> DataFrame:
+    """The rows of ``evidence``, once for each of their ``keys`` that another id has too."""
+    keyed = evidence.withColumn("key", F.explode(keys))
+    holder = F.xxhash64("agrid20")
+    shared = keyed.groupBy("key").agg((F.min(holder) < F.max(holder)).alias("shared"))
+    return salted_join(keyed, materialize(shared.where("shared")), "key", "left_semi")
+
+
 def _halves() -> Column:
     """Hashes of the anchor with either half of the spelling: one edit leaves one half as it is."""
     hashes = (
@@ -95,11 +98,11 @@ def _halves() -> Column:
 
 
 def _spelling_keys() -> Column:
-    """Hashes of the spelling with a gap opened, or one character cut out, at every place.
+    """Hashes of the anchor with the spelling, opened or missing a character at every place.
 
     Two texts have a key in common exactly if one insertion, deletion or change makes them equal.
     """
-    around = (f"xxhash64(left(spelling, i), substring(spelling, i + {skip}))" for skip in (1, 2))
+    around = (f"xxhash64(anchor, left(spelling, i), substr(spelling, i + {by}))" for by in (1, 2))
     return F.expr(
         f"flatten(transform(sequence(0, length(spelling)), i -> array({', '.join(around)})))"
     )

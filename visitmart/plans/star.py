@@ -17,6 +17,7 @@ from visitmart.operators.keys import reserve_keys, surrogate_keys
 from visitmart.operators.ordered import over_groups, row_number, running_sum
 from visitmart.operators.skew import HotKeys, salted_join
 from visitmart.plans.current import current_prices, first_places
+from visitmart.session import side_by_side
 from visitmart.sources.scratch import materialize
 
 PLACE = ("geo_city", "geo_postal_code")
@@ -137,27 +138,16 @@ def fact_marketing(
     row's place in its block follows from the numbers of its match and its entry. Ids are the ranks
     moved into a run reserved for the consumer. The finished rows are never sorted or shuffled.
     """
-    owners = materialize(
-        consumer_matches(consumers, dim_consumer, properties).select(
-            "agrid20", "consumer_id", "purchase_price", "copies", "email", "income_code"
-        )
-    )
     entries = by_place(dim_geography).select(*PLACE, "geo_id", "state")
-    visits = salted_join(
-        web_activity.select("activity_id", "agrid20", "activity_timestamp", *SITE),
-        dim_source.withColumnRenamed("category", "page_level_cat1"),
-        SITE,
-        skewed_like=web_activity,
-    ).drop(*(() if traced else SITE))
-    matches = owners.groupBy("agrid20").agg(F.sum("copies").alias("matches"))
-    visits = salted_join(visits, matches, "agrid20", skewed_like=web_activity)
-    located = salted_join(
-        geo_location.selectExpr("geo_id AS location_id", "activity_id", *PLACE),
-        entries.groupBy(*PLACE).agg(F.count("*").alias("entries")),
-        PLACE,
-        skewed_like=geo_location,
+    profile_keys = dim_consumer.select("consumer_id", "email", "income_code")
+    owners, located, hot_consumers = side_by_side(
+        web_activity.sparkSession,
+        lambda: materialize(consumer_matches(consumers, profile_keys, properties)),
+        lambda: _located_visits(web_activity, geo_location, entries, dim_source),
+        lambda: HotKeys.of(web_activity, "agrid20"),
     )
-    blocks = salted_join(located, visits, "activity_id", skewed_like=geo_location)
+    matches = owners.groupBy("agrid20").agg(F.sum("copies").alias("matches"))
+    blocks = hot_consumers.join(located if traced else located.drop(*SITE), matches)
     blocks = materialize(blocks.withColumn("size", F.expr("matches * entries")).drop("matches"))
 
     rows = _multiplied(blocks, owners, entries).withColumnsRenamed(
@@ -175,22 +165,43 @@ def fact_marketing(
     )
 
 
+def _located_visits(
+    web_activity: DataFrame, geo_location: DataFrame, entries: DataFrame, dim_source: DataFrame
+) -> DataFrame:
+    """Each visit at each of its locations, with its source and the number of its ``entries``."""
+    visits = salted_join(
+        web_activity.select("activity_id", "agrid20", "activity_timestamp", *SITE),
+        dim_source.withColumnRenamed("category", "page_level_cat1"),
+        SITE,
+    )
+    locations = salted_join(
+        geo_location.selectExpr("geo_id AS location_id", "activity_id", *PLACE),
+        entries.groupBy(*PLACE).agg(F.count("*").alias("entries")),
+        PLACE,
+    )
+    return salted_join(locations, visits, "activity_id", skewed_like=geo_location)
+
+
 def _multiplied(blocks: DataFrame, owners: DataFrame, entries: DataFrame) -> DataFrame:
     """Every row of every block, with its ``user_visit_rank`` and ``fact_id``."""
-    id_runs, total = reserve_keys(blocks, "agrid20", "size", "ids_before")
-    visit_order = ["activity_timestamp", "activity_id", "location_id"]
-    ranked = over_groups(blocks, ["agrid20"], visit_order, last_rank=running_sum(F.col("size")))
-    owners = over_groups(
-        owners, ["agrid20"], ["consumer_id", "purchase_price"], up_to=running_sum(F.col("copies"))
+    in_time = ["activity_timestamp", "activity_id", "location_id"]
+    by_match = ["consumer_id", "purchase_price"]
+    (id_runs, total), ranked, numbered_owners, numbered_entries = side_by_side(
+        blocks.sparkSession,
+        lambda: reserve_keys(blocks, "agrid20", "size", "ids_before"),
+        lambda: over_groups(blocks, ["agrid20"], in_time, last_rank=running_sum(F.col("size"))),
+        lambda: over_groups(owners, ["agrid20"], by_match, up_to=running_sum(F.col("copies"))),
+        lambda: over_groups(entries, PLACE, ["geo_id"], entry=row_number()),
+    )
+    numbered_owners = salted_join(numbered_owners, id_runs, "agrid20", skewed_like=owners)
+    matched = (
+        HotKeys.by_output(blocks, "agrid20", "size", total)
+        .join(ranked, numbered_owners)
+        .withColumn("match", F.expr("explode(sequence(up_to - copies, up_to - 1))"))
     )
-    entries = over_groups(entries, PLACE, ["geo_id"], entry=row_number())
-
-    by_consumer = HotKeys.by_output(blocks, "agrid20", "size", total)
-    rows = by_consumer.join(ranked, salted_join(owners, id_runs, "agrid20"))
-    rows = rows.withColumn("match", F.expr("explode(sequence(up_to - copies, up_to - 1))"))
     return (
         HotKeys.by_output(blocks, PLACE, "size", total)
-        .join(rows, entries)
+        .join(matched, numbered_entries)
         .withColumn("user_visit_rank", F.expr("last_rank - size + match * entries + entry"))
         .withColumn("fact_id", F.expr("ids_before + user_visit_rank"))
     )
