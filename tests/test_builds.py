@@ -189,3 +189,15 @@ def test_a_strict_build_publishes_clean_tables_only(feed, warehouse):
 def test_staging_again_replaces_the_copy(feed, warehouse):
     builds.stage_snapshot(feed, warehouse)
     assert in_order(builds.stage_snapshot(feed, warehouse)) == in_order(feed)
+
+
+def test_two_appended_feeds_give_the_tables_of_one_build(spark, feed, warehouse, tmp_path):
+    in_march = F.col("datetime").startswith("03/")
+    feed.where(in_march).write.orc(str(tmp_path / "march"))
+    feed.where(~in_march).createOrReplaceTempView("other_months")
+    for source, source_format in ((str(tmp_path / "march"), "orc"), ("other_months", "table")):
+        options = ["--format", source_format, "--load-id", source]
+        assert cli.main(["append", source, warehouse.root, *options], spark) == 0
+    assert cli.main(["star", warehouse.root], spark) == 0
+    counts = dict(tuples(warehouse.row_counts(list(warehouse.tables()))))
+    assert counts | {"staging": 8} == ROW_COUNTS

@@ -13,6 +13,7 @@ from visitmart.sources.warehouse import Warehouse
 
 # Each job, the table it updates, the entity that table starts from and how, its input and load id.
 JOBS = [
+    (incremental.append_feed, "geo_location", "geo_location", None, read_feed, ["feed"]),
     (incremental.append_web_activity, "web_activity", "web_activity", None, read_feed, ["feed"]),
     (incremental.merge_addresses, "addresses", "addresses", None, read_feed, []),
     (incremental.extend_dim_source, "dim_source", "web_activity", star.dim_source, read_feed, []),

@@ -13,6 +13,8 @@ from visitmart.sources.scratch import materialize
 
 # Sketches of 2 ** 14 entries have a standard error of 0.8%, so 5% is six deviations away.
 _SKETCH_BITS = 14
+
+# A group's partial sketches are merged in this many parts before those are merged into one.
 _MERGE_GROUPS = 512
 
 # A quantile is off by at most one row in this many.

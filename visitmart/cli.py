@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from visitmart.catalog import QUERIES
-from visitmart.plans import builds, reports
+from visitmart.plans import builds, incremental, reports
 from visitmart.quality.constraints import is_clean, violation_summary
-from visitmart.schema import TABLES
+from visitmart.schema import ENTITIES, TABLES
 from visitmart.session import get_session
 from visitmart.sources.inputs import read_source
 from visitmart.sources.scratch import materialize, scratch_scope
@@ -46,6 +46,22 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> bool:
     return not options.strict or is_clean(outcome)
 
 
+def _append(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Add a new feed to the stored entities."""
+    feed = read_source(spark, options.source, options.format)
+    counts = incremental.append_feed(feed, Warehouse(spark, options.warehouse), options.load_id)
+    _deliver(counts.orderBy("table_name"), options)
+    return True
+
+
+def _star(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Rebuild the dimensions and the fact from the stored entities."""
+    warehouse = Warehouse(spark, options.warehouse)
+    counts = builds.build_star_schema({name: warehouse.read(name) for name in ENTITIES}, warehouse)
+    _deliver(counts.orderBy("table_name"), options)
+    return True
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Produce the five standing reports."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -98,6 +114,10 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--out", help="write the whole result to this new folder")
     output.add_argument("--out-format", default="parquet", help="parquet, csv, json or orc")
     output.add_argument("--show", type=int, default=100, help="rows to print without --out")
+    loading = argparse.ArgumentParser(add_help=False)
+    loading.add_argument("source", help="files, or a catalog table with --format table")
+    loading.add_argument("warehouse")
+    loading.add_argument("--format", default="parquet", help="parquet, csv, json, orc or table")
 
     parser = argparse.ArgumentParser(prog="visitmart", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -108,12 +128,12 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    build = command(_build, output)
-    build.add_argument("source", help="files, or a catalog table with --format table")
-    build.add_argument("warehouse")
-    build.add_argument("--format", default="parquet", help="parquet, csv, json, orc or table")
+    build = command(_build, loading, output)
     build.add_argument("--run-id", help="name the run, so that it can be resumed")
     build.add_argument("--strict", action="store_true", help="publish only if all checks pass")
+    append = command(_append, loading, output)
+    append.add_argument("--load-id", required=True, help="names the feed; a repeat does nothing")
+    command(_star, output).add_argument("warehouse")
     command(_report, output).add_argument("warehouse")
     command(_check, output).add_argument("warehouse")
     sql = command(_sql, output)

@@ -127,7 +127,7 @@ def visit_places(staging: DataFrame) -> DataFrame:
     )
 
 
-def geo_location(staging: DataFrame, web_activity: DataFrame) -> DataFrame:
+def location_rows(staging: DataFrame, web_activity: DataFrame) -> DataFrame:
     """Each feed row's place, once for every activity of the same consumer, device and minute.
 
     The feed has no row id to match on. So k visits in one minute give k times k rows, and a visit
@@ -135,5 +135,9 @@ def geo_location(staging: DataFrame, web_activity: DataFrame) -> DataFrame:
     """
     activities = web_activity.select("activity_id", *VISIT_MATCH).dropna()
     hot_minutes = HotKeys.of(web_activity, VISIT_MATCH, self_join=True)
-    located = hot_minutes.join(activities, visit_places(staging))
-    return assign_keys(located.select(*GEO_LOCATION.given_columns), "geo_id")
+    return hot_minutes.join(activities, visit_places(staging)).select(*GEO_LOCATION.given_columns)
+
+
+def geo_location(staging: DataFrame, web_activity: DataFrame) -> DataFrame:
+    """``location_rows``, numbered from 1."""
+    return assign_keys(location_rows(staging, web_activity), "geo_id")

@@ -7,6 +7,8 @@ warehouse of your own.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from visitmart.operators import keys
 from visitmart.operators.skew import salted_join
 from visitmart.plans import builds, entities, history, incremental, reports, rollups, star
 from visitmart.schema import FACT_MARKETING, STAGING
+from visitmart.session import side_by_side
 from visitmart.sources.inputs import (
     DELIVERIES,
     FEED,
@@ -176,7 +179,7 @@ def star_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_star_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same totals for the feed, read from a star that is built and stored first."""
+    """Fact totals and subtotals for the feed, read from a star that is built and stored first."""
     warehouse = Warehouse.scratch(spark)
     builds.build_warehouse(read_feed(spark, data_dir), warehouse)
     return rollups.stored_star_rollup(
@@ -237,12 +240,19 @@ def golden_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.golden_consumers(read_feed(spark, data_dir))
 
 
-def _starting_from(spark: SparkSession, data_dir: str, entity: str) -> Warehouse:
+def _starting_from(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    warehouse.replace(entity, read_entity(spark, data_dir, entity))
+    stored = read_entities(spark, data_dir, *names)
+    side_by_side(spark, *(partial(warehouse.replace, *table) for table in stored.items()))
     return warehouse
 
 
+def append_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row counts of the stored entities after the feed is added to all of them at once."""
+    warehouse = _starting_from(spark, data_dir)
+    return incremental.append_feed(read_feed(spark, data_dir), warehouse, load_id=FEED)
+
+
 def _with_previous_id(table: DataFrame, key: str, last_before: int) -> DataFrame:
     previous_id = F.when(F.col(key) <= last_before, F.col(key)).alias("previous_id")
     return table.select(key, previous_id, *table.columns[1:])

@@ -9,7 +9,15 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from visitmart.functions.sql import BRAND, compact_date_of, date_of, time_of
-from visitmart.schema import ADDRESSES, CONSUMERS, ENTITIES, IDENTITY_COLUMNS, INTEREST_LISTS, STAR
+from visitmart.schema import (
+    ADDRESSES,
+    CONSUMERS,
+    ENTITIES,
+    IDENTITY_COLUMNS,
+    INTEREST_LISTS,
+    STAR,
+    Table,
+)
 
 
 def page_views_of(feed: str, extra: str = "") -> str:
@@ -238,6 +246,20 @@ FROM (SELECT DISTINCT agrid20 FROM visit_feed WHERE agrid20 IS NOT NULL)
 {_latest_known("agrid15")} {_latest_known("first_name")} {_latest_known("last_name")}
 {_latest_known("email", "md5_email", "sha256_email")}"""
 
+
+def _rows_after_feed(table: Table) -> str:
+    columns = ", ".join(table.given_columns)
+    added = f"SELECT {columns} FROM {table.name}"
+    if "activity_id" not in table.columns:
+        added += f" EXCEPT SELECT {columns} FROM wh_{table.name}"
+    return f"""
+    SELECT '{table.name}' AS table_name,
+           count(*) + (SELECT count(*) FROM wh_{table.name}) AS row_count
+    FROM ({added})"""
+
+
+APPEND_FEED = FROM_FEED + " UNION ALL ".join(map(_rows_after_feed, ENTITIES.values()))
+
 APPEND_WEB_ACTIVITY = f"""
 SELECT * RENAME (activity_id AS previous_id) FROM wh_web_activity
 UNION ALL SELECT NULL, * FROM ({LOAD_WEB_ACTIVITY})"""

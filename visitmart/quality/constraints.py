@@ -50,12 +50,28 @@ def check_lengths(rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     )
 
 
+def _key_suspects(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Each table, or none of its rows where a cheap pass proves that its key holds.
+
+    Generated keys are rarely broken, and their tables are the largest. With 64 neighbouring keys
+    as the bits of one number, a key holds if every such word has as many bits as rows.
+    """
+
+    def suspects(name: str, rows: DataFrame) -> DataFrame:
+        key = TABLES[name].key
+        if not TABLES[name].generated_key:
+            return rows
+        bits = f"bit_count(bit_or(shiftleft(1L, int({key} & 63))))"
+        words = rows.groupBy(F.shiftright(key, 6)).agg(F.expr(f"{bits} <=> count(*) AS holds"))
+        return rows.where("false") if words.where("NOT holds").isEmpty() else rows
+
+    spark = next(iter(tables.values())).sparkSession
+    found = side_by_side(spark, *(partial(suspects, *item) for item in tables.items()))
+    return dict(zip(tables, found, strict=True))
+
+
 def _key_conflicts(name: str, rows: DataFrame) -> DataFrame:
     key = TABLES[name].key
-    # Generated keys are rarely broken, and their tables are the widest. Looking at the key alone
-    # first saves shuffling the other columns.
-    if TABLES[name].generated_key and check_unique(rows, [key]).isEmpty():
-        rows = rows.where("false")
     return (
         rows.groupBy(*rows.columns)
         .count()
@@ -70,8 +86,7 @@ def _key_conflicts(name: str, rows: DataFrame) -> DataFrame:
 
 def primary_key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Null and repeated primary keys. ``distinct_rows`` is 1 where the rows are plain repeats."""
-    spark = next(iter(tables.values())).sparkSession
-    return _union(side_by_side(spark, *(partial(_key_conflicts, *item) for item in tables.items())))
+    return _union(_key_conflicts(name, rows) for name, rows in _key_suspects(tables).items())
 
 
 def foreign_key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -105,14 +120,14 @@ def violation_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
         values = (f"bigint({given.get(measure, 0)}) AS {measure}" for measure in measures)
         return rows.selectExpr(f"'{name}' AS table_name", *values)
 
-    findings = []
+    findings, suspects = [], _key_suspects(tables)
     for name, rows in tables.items():
         table = TABLES[name]
         too_long = " + ".join(_too_long(*limit) for limit in table.limits.items()) or "0"
         findings.append(finding(rows, name, row_count="count(*)", long_values=too_long))
-        for key in (table.key, *table.unique):
-            repeated = check_unique(rows, [key], allow_null=key != table.key)
-            findings.append(finding(repeated, name, key_violations="row_count"))
+        broken = [check_unique(suspects[name], [table.key])]
+        broken += [check_unique(rows, [column], allow_null=True) for column in table.unique]
+        findings += [finding(keys, name, key_violations="row_count") for keys in broken]
         for column, parent in table.parents.items():
             orphans = check_foreign_key(rows, tables[parent], [column])
             findings.append(finding(orphans, name, orphan_values="orphan_rows"))
