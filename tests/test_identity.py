@@ -29,6 +29,8 @@ def test_spellings_match_but_relatives_and_namesakes_do_not(spark):
         ("a3", "Zoey", "de Vale", " ZOE@x.example", None, None),
         ("a4", "Zoe", "de Vale", "other@x.example", "1 Elms St", "501"),
         ("a5", "Zoe", "de Vale", "others@x.example", None, "501"),
+        ("a6", "Zoe", "de Vale", None, "1 Elm St", "501"),
+        ("a6", "Zoe", "de Vale", None, "9 New Rd", "99999"),
         ("b1", "Max", "de Vale", "zoe@x.example", "1 Elm Street", "00501"),
         ("c1", "Zoë", "de Vale", "far@x.example", "1 Elm Street", "76701"),
         ("d1", None, None, "", None, None),

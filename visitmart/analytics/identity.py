@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitmart.functions.ordering import sort_key
 from visitmart.functions.text import OPT_OUT_DEVICE, normal_email, plain_letters, plain_street
 from visitmart.operators.components import clusters, star_edges
 from visitmart.operators.skew import salted_join
+from visitmart.plans.current import current_addresses
 from visitmart.sources.scratch import materialize
 
 
@@ -58,14 +60,22 @@ def _evidence(consumers: DataFrame, addresses: DataFrame) -> DataFrame:
         normal_email(F.col("email")).alias("email"),
         F.expr("nullif(trim(agrid15), '') AS household"),
     ).dropna(subset=["agrid20", "name"])
-    homes = addresses.select(
-        "agrid20",
+    place = (
         F.expr("nullif(ltrim('0', trim(zip)), '') AS zip"),
         plain_street(F.col("street_address")).alias("street"),
     )
-    records = salted_join(
-        people.distinct(), homes.distinct(), "agrid20", "left", skewed_like=consumers
+    # Every name is tried at the id's current home, and every home with one of its names. Trying
+    # all with all would square the rows of an id that pools many people.
+    current_home = current_addresses(addresses, "zip", "street_address").select("agrid20", *place)
+    main_identity = (
+        people.groupBy("agrid20")
+        .agg(F.min(sort_key("name", "email")).alias("main"))
+        .select("agrid20", "main.name", "main.email")
     )
+    homes = addresses.select("agrid20", *place)
+    by_name = salted_join(people, current_home, "agrid20", "left", skewed_like=consumers)
+    by_home = salted_join(homes, main_identity, "agrid20")
+    records = by_name.unionByName(by_home, allowMissingColumns=True)
     evidence = records.selectExpr(
         "agrid20",
         """stack(5,
@@ -76,7 +86,7 @@ def _evidence(consumers: DataFrame, addresses: DataFrame) -> DataFrame:
             'name and street|' || zip || '|' || name, street
         ) AS (anchor, spelling)""",
     )
-    return evidence.dropna()
+    return evidence.dropna().distinct()
 
 
 def _sharing(evidence: DataFrame, keys: Column) -> DataFrame:

@@ -134,7 +134,7 @@ def location_rows(staging: DataFrame, web_activity: DataFrame) -> DataFrame:
     without a consumer, device or time gives none.
     """
     activities = web_activity.select("activity_id", *VISIT_MATCH).dropna()
-    hot_minutes = HotKeys.of(web_activity, VISIT_MATCH, self_join=True)
+    hot_minutes = HotKeys.of(activities, VISIT_MATCH, self_join=True)
     return hot_minutes.join(activities, visit_places(staging)).select(*GEO_LOCATION.given_columns)
 
 
