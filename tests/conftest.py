@@ -16,7 +16,8 @@ from visitmart.sources.warehouse import Warehouse
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = get_session(
-        "local[*]",
+        # A task may fail once, as on a cluster.
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             # The tests are many short jobs, too short for the optimising compiler to pay off.

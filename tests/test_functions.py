@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import random
+import re
+from contextlib import suppress
 from datetime import date, datetime
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Context, Decimal
 from functools import partial
 
 import pytest
@@ -64,6 +67,47 @@ def test_hours_and_days_that_a_zone_skips_stay_as_written(spark, zone):
     check(session, dates.epoch_seconds, "timestamp_ntz", {skipped: Decimal(1710037800)})
 
 
+def garbled(originals: list[str], alphabet: str, count: int = 4000) -> set[str]:
+    """The originals with up to three characters inserted, dropped or changed."""
+    rng, texts = random.Random(8), set()
+    for value in rng.choices(originals, k=count):
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randrange(len(value) + 1)
+            value = value[:at] + rng.choice(["", *alphabet]) + value[at + rng.randint(0, 1) :]
+        texts.add(value)
+    return texts
+
+
+def read_by_python(value: str, layouts: list[str]) -> datetime | None:
+    bare = value.strip(" ")
+    for layout in layouts:
+        if bare.count(" ") == layout.count(" "):
+            with suppress(ValueError):
+                return datetime.strptime(bare, layout)
+    return None
+
+
+def test_garbled_times_and_dates_are_read_as_python_reads_them(spark):
+    times = garbled(["2/29/2024 9:05", "12/31/0001 23:59", "10/10/1582 0:0"], "0123469/: -+")
+    expected = {value: read_by_python(value, ["%m/%d/%Y %H:%M"]) for value in times}
+    check(spark, dates.parse_timestamp, "string", expected)
+    days = garbled(["1900-02-28", "4/30/9999", "31-May-2000", "1-SEP-1582"], "012349/- +rtyJ")
+    read = {day: read_by_python(day, ["%Y-%m-%d", "%m/%d/%Y", "%d-%b-%Y"]) for day in days}
+    check(spark, dates.parse_date, "string", {day: at and at.date() for day, at in read.items()})
+
+
+def test_garbled_numbers_are_read_as_python_reads_them(spark):
+    def degrees(value: str) -> Decimal | None:
+        if not re.fullmatch(r" *[+-]?\d+(\.\d+)? *", value):
+            return None
+        rounded = Decimal(value).quantize(Decimal("1e-8"), ROUND_HALF_UP, Context(prec=99))
+        return rounded if abs(rounded) < 100 else None
+
+    texts = garbled(["-99.999999994", "0.000000004" + "9" * 40, "7"], "0459.-+ e")
+    latitude = partial(numbers.try_number, sql_type="decimal(10,8)")
+    check(spark, latitude, "string", {value: degrees(value) for value in texts})
+
+
 def test_calendar_parts(spark):
     last_minute = datetime(2024, 12, 30, 23, 59)
     check(spark, dates.date_key, "timestamp_ntz", {last_minute: 20241230, None: None})

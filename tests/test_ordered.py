@@ -8,6 +8,7 @@ from itertools import accumulate, groupby
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.compare import in_order, tuples
@@ -159,6 +160,20 @@ def test_assigned_keys_have_no_gaps_across_files(session):
     assert len({value for _, value in keyed}) == 888
 
 
+@pytest.mark.parametrize("number", [assign_keys, surrogate_keys])
+def test_keys_survive_tasks_that_fail_and_come_back_in_another_order(spark, number):
+    def unreliable(batches):
+        for batch in batches:
+            yield batch.take(random.sample(range(batch.num_rows), batch.num_rows))
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    keyed = number(spark.range(0, 900, 1, 3).mapInArrow(unreliable, "id long"), "key")
+    keys, values = zip(*in_order(keyed), strict=True)
+    assert keys == tuple(range(1, 901)) and sorted(values) == list(range(900))
+    assert in_order(keyed.select("*")) == list(zip(keys, values, strict=True))
+
+
 def test_keys_by_file_position_refuse_a_filtered_table(spark):
     stored = materialize(spark.range(0, 100, 1, 2))
     with pytest.raises(ValueError, match="every row"):
