@@ -41,7 +41,7 @@ def match_consumers(consumers: DataFrame, addresses: DataFrame) -> DataFrame:
 
     A shared email or home alone is no match: relatives have those too. Records are never compared
     in pairs. Texts within one edit of each other have a spelling key in common, so grouping by
-    those keys finds every match, in work that grows only with the length of the texts.
+    those keys finds every match, with two keys per character however many ids share a home.
     """
     # Few texts have a near twin. A cheap test finds those that may, and only they get all keys.
     candidates = _sharing(materialize(_evidence(consumers, addresses)), _halves()).drop("key")
