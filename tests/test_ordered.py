@@ -36,8 +36,12 @@ def session(request, spark, splitting_spark):
 
 @pytest.fixture
 def spread_out(splitting_spark):
-    """The splitting session with many partitions that are left as they are."""
-    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "24"}
+    """The splitting session with many partitions, whose sizes are scaled down like the inputs."""
+    settings = {
+        "spark.sql.shuffle.partitions": "24",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
     before = {name: splitting_spark.conf.get(name) for name in settings}
     for name, value in settings.items():
         splitting_spark.conf.set(name, value)
@@ -149,7 +153,7 @@ def test_a_multiplying_join_is_spread_by_its_output(spread_out):
     rows = spread_out.range(20_000).selectExpr("IF(id < 100, -1, id) AS key", "id")
     rows = rows.withColumn("size", F.expr("IF(key = -1, 1000, 1)"))
     lookup = spread_out.range(-1000, 20_000).selectExpr("greatest(id, -1) AS key")
-    joined = HotKeys.by_output(rows, "key", "size", total=119_900).join(rows, lookup)
+    joined = HotKeys.by_output(rows, "key", "size").join(rows, lookup)
     assert joined.count() == 119_900
     assert largest_task_share(joined) < 0.15
 
@@ -174,8 +178,9 @@ def test_keys_survive_tasks_that_fail_and_come_back_in_another_order(spark, numb
     assert in_order(keyed.select("*")) == list(zip(keys, values, strict=True))
 
 
-def test_keys_by_file_position_refuse_a_filtered_table(spark):
-    stored = materialize(spark.range(0, 100, 1, 2))
+@pytest.mark.parametrize("files", [1, 2])
+def test_keys_by_file_position_refuse_a_filtered_table(spark, files):
+    stored = materialize(spark.range(0, 100, 1, files))
     with pytest.raises(ValueError, match="every row"):
         assign_keys(stored.where("id % 2 = 0"), "key", stored=True)
 

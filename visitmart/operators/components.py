@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitmart.operators.skew import HotKeys, salted_join
-from visitmart.sources.scratch import materialize
+from visitmart.sources.scratch import materialize, supersede
 
 
 def star_edges(members: DataFrame, node: str, group: Sequence[str]) -> DataFrame:
@@ -36,14 +36,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named by one of its nodes.
     """
     passes: list[DataFrame] = []
-    edges = _simplified(edges)
+    edges = materialize(_simplified(edges))
     while not edges.isEmpty():
         hubs = HotKeys.of(edges, "a")
         leaders = materialize(_leaders(edges, hubs, seed=len(passes)))
         passes.append(leaders)
         # Relabel one end, swap the ends, and relabel again.
         half = hubs.join(edges.where("a < b"), leaders).selectExpr("b AS a", "leader AS b")
-        edges = _simplified(hubs.join(half, leaders).selectExpr("leader AS a", "b"))
+        contracted = hubs.join(half, leaders).selectExpr("leader AS a", "b")
+        edges = supersede(edges, _simplified(contracted))
     if not passes:
         return edges.toDF("node", "component")
 
@@ -57,8 +58,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _simplified(edges: DataFrame) -> DataFrame:
     """Each edge once in either direction, without loops."""
-    both_ways = edges.where("a <> b").selectExpr("stack(2, a, b, b, a) AS (a, b)")
-    return materialize(both_ways.distinct())
+    return edges.where("a <> b").selectExpr("stack(2, a, b, b, a) AS (a, b)").distinct()
 
 
 def _leaders(edges: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:

@@ -12,14 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitmart.functions.ordering import nulls_last
-from visitmart.operators.skew import is_small
+from visitmart.operators.skew import shuffle_partitions
 from visitmart.sources.scratch import materialize
 
 # Two numbers per file are broadcast up to this many files, and joined by a shuffle beyond.
 _MAX_BROADCAST_FILES = 2_000_000
 
-# Owners of key runs are summed up in this many hash buckets, whose totals are broadcast.
-_OWNER_BUCKETS = 4096
+# Owners of key runs are summed up in hash buckets, whose totals are broadcast: this many, or one
+# per shuffle partition if there are more.
+_MIN_OWNER_BUCKETS = 4096
 
 
 def assign_keys(rows: DataFrame, name: str, start: int = 1, stored: bool = False) -> DataFrame:
@@ -28,7 +29,7 @@ def assign_keys(rows: DataFrame, name: str, start: int = 1, stored: bool = False
     ``stored=True`` saves the copy that fixes their places. It is right when ``rows`` is a Parquet
     table or a projection of one, with no row filtered out.
     """
-    placed = _with_position(rows if stored else materialize(rows), file_order=F.lit(0))
+    placed = (_with_position if stored else _stored_with_position)(rows, file_order=F.lit(0))
     return placed.select((F.col("_position") + start).alias(name), *rows.columns)
 
 
@@ -41,8 +42,8 @@ def surrogate_keys(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
     in_order = rows.withColumn("_origin", F.spark_partition_id()).orderBy(
         *nulls_last(*rows.columns, "_origin")
     )
-    stored = materialize(in_order.withColumn("_at", F.monotonically_increasing_id()))
-    placed = _with_position(stored, file_order=F.min("_at"))
+    marked = in_order.withColumn("_at", F.monotonically_increasing_id())
+    placed = _stored_with_position(marked, file_order=F.min("_at"))
     return placed.select((F.col("_position") + start).alias(name), *rows.columns)
 
 
@@ -52,14 +53,25 @@ def reserve_keys(rows: DataFrame, owner: str, size: str, name: str) -> tuple[Dat
     Returns the owners, each with the number of keys before its run as ``name``, and the number of
     all keys. ``rows`` is read twice.
     """
-    runs = rows.withColumn("_bucket", F.pmod(F.xxhash64(owner), F.lit(_OWNER_BUCKETS)))
-    buckets = runs.groupBy("_bucket").agg(F.sum(size).alias("size")).toArrow().sort_by("_bucket")
-    offsets = F.broadcast(_offsets(rows.sparkSession, buckets, "_bucket"))
+    runs = with_owner_bucket(rows, owner)
+    offsets, total = bucket_offsets(runs, size)
     in_bucket = Window.partitionBy("_bucket").orderBy(owner)
     before = F.col("_before") + F.sum("size").over(in_bucket) - F.col("size")
     sizes = runs.groupBy("_bucket", owner).agg(F.sum(size).alias("size"))
-    reserved = sizes.join(offsets, "_bucket").select(owner, before.alias(name))
-    return reserved, sum(buckets["size"].to_pylist())
+    return sizes.join(offsets, "_bucket").select(owner, before.alias(name)), total
+
+
+def with_owner_bucket(rows: DataFrame, *owner: str) -> DataFrame:
+    """Add ``_bucket``, which is the same for all rows of an owner."""
+    buckets = max(_MIN_OWNER_BUCKETS, shuffle_partitions(rows))
+    return rows.withColumn("_bucket", F.pmod(F.xxhash64(*owner), F.lit(buckets)))
+
+
+def bucket_offsets(rows: DataFrame, size: Column | str) -> tuple[DataFrame, int]:
+    """Each ``_bucket`` with ``_before``, the ``size`` of all buckets before it; and the total."""
+    buckets = rows.groupBy("_bucket").agg(F.sum(size).alias("size")).toArrow().sort_by("_bucket")
+    offsets = F.broadcast(_offsets(rows.sparkSession, buckets, "_bucket"))
+    return offsets, sum(buckets["size"].to_pylist())
 
 
 def _offsets(spark: SparkSession, parts: pa.Table, key: str) -> DataFrame:
@@ -68,12 +80,17 @@ def _offsets(spark: SparkSession, parts: pa.Table, key: str) -> DataFrame:
     return spark.createDataFrame(pa.table({key: parts[key], "_before": before}))
 
 
+def _stored_with_position(rows: DataFrame, file_order: Column) -> DataFrame:
+    stored = materialize(rows)
+    if len(stored.inputFiles()) > 1:
+        return _with_position(stored, file_order)
+    # A single file that was written just now is whole, and has no file before it.
+    return stored.withColumn("_position", F.col("_metadata.row_index"))
+
+
 def _with_position(stored: DataFrame, file_order: Column) -> DataFrame:
     """Add ``_position``, from 0, with files in order of the aggregate ``file_order`` and name."""
     placed = stored.withColumn("_position", F.col("_metadata.row_index"))
-    if is_small(stored) and len(stored.inputFiles()) <= 1:
-        return placed
-
     placed = placed.withColumn("_file", F.xxhash64("_metadata.file_path"))
     summaries = placed.groupBy("_file", "_metadata.file_name").agg(
         F.count("*").alias("size"),

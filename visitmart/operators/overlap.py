@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitmart.operators.skew import salted_join
+from visitmart.operators.skew import salted_join, shuffle_partitions
 from visitmart.sources.scratch import materialize
 
 _MASK_BITS = 63
 
+# A task gets about one full tile, until there would be this many per shuffle partition.
+_MAX_TASKS_PER_PARTITION = 16
+
 
 def overlapping_sets(
     memberships: DataFrame, min_shared: int, sets_per_tile: int = 1_000
@@ -32,9 +35,13 @@ def overlapping_sets(
     sets = memberships.groupBy("set").agg(
         F.count("*").alias("size"), F.bit_or(F.coalesce(*bits, F.lit(0))).alias("mask")
     )
-    tiles = degrees.where((F.col("degree") > 1) & ~F.col("member").isin(busiest)).select(
-        "member", F.ceil(F.col("degree") / sets_per_tile).alias("tiles")
-    )
+    proposing = degrees.where((F.col("degree") > 1) & ~F.col("member").isin(busiest))
+    tiles = proposing.select("member", F.ceil(F.col("degree") / sets_per_tile).alias("tiles"))
+    # Spark would size the tasks by the memberships, which are few against their pairs.
+    full_tiles = proposing.agg(F.sum((F.col("degree") / sets_per_tile) ** 2)).first()[0] or 0
+    partitions = shuffle_partitions(memberships)
+    tasks = min(partitions + int(full_tiles), _MAX_TASKS_PER_PARTITION * partitions)
+    tile = ["member", "tile_a", "tile_b"]
     rows = salted_join(memberships, sets.where(F.col("size") >= min_shared), "set")
     rows = salted_join(rows, tiles, "member", skewed_like=memberships).selectExpr(
         "*", "pmod(xxhash64(set), tiles) AS own_tile", "explode(sequence(0, tiles - 1)) AS any_tile"
@@ -46,12 +53,12 @@ def overlapping_sets(
             f"own_tile AS tile_{this}",
             f"any_tile AS tile_{other}",
             *(f"{column} AS {column}_{this}" for column in ("set", "size", "mask")),
-        )
+        ).repartition(tasks, *tile)
 
     pair = ("set_a", "set_b", "size_a", "size_b")
     return (
         side("a", "b")
-        .join(side("b", "a"), ["member", "tile_a", "tile_b"])
+        .join(side("b", "a"), tile)
         .where("set_a < set_b")
         .groupBy(*pair, F.expr("bit_count(mask_a & mask_b) AS busiest"))
         .count()

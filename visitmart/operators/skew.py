@@ -8,14 +8,18 @@ on it. A sample decides which keys are spread; the joined rows are the same what
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
+from concurrent.futures import Future
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+T = TypeVar("T")
+
 # In an input of at most this size, no key is large enough to be worth splitting.
 SMALL_INPUT_SETTING = "spark.visitmart.smallInputBytes"
 SMALL_INPUT_BYTES = 2 * 2**20
@@ -29,6 +33,35 @@ _SAMPLE_SEED = 7
 # For joins that multiply: what a row of the result takes at least, and how many a task makes.
 _MIN_ROW_BYTES = 4
 _OUTPUT_ROWS_PER_TASK = 5_000_000
+_MIN_TASKS_FOR_HOT_KEYS = 16
+_LOOKUP_ROWS_PER_CELL = 1_000
+
+_profiles: ContextVar[dict[Hashable, Future] | None] = ContextVar("profiles", default=None)
+
+
+@contextmanager
+def shared_profiles() -> Iterator[None]:
+    """Within the block, each table is counted once and searched once per key for hot values."""
+    token = _profiles.set({})
+    try:
+        yield
+    finally:
+        _profiles.reset(token)
+
+
+def _profile(columns: DataFrame, measure: Callable[[], T]) -> T:
+    """What ``measure`` finds out about ``columns``, unless another step has asked already."""
+    known = _profiles.get()
+    if known is None:
+        return measure()
+    own: Future[T] = Future()
+    first = known.setdefault(columns._jdf.queryExecution().optimizedPlan().semanticHash(), own)
+    if first is own:
+        try:
+            own.set_result(measure())
+        except BaseException as error:
+            own.set_exception(error)
+    return first.result()
 
 
 class Slicing(NamedTuple):
@@ -51,7 +84,7 @@ def is_small(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) < _small_input_bytes(rows)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
     settings = rows.sparkSession.conf
     adaptive = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(adaptive or settings.get("spark.sql.shuffle.partitions"))
@@ -63,10 +96,10 @@ def slicing_of(rows: DataFrame) -> Slicing | None:
     The number of slices follows ``spark.sql.shuffle.partitions``, not the data, and bounds all
     that is collected or broadcast about hot keys.
     """
-    total = 0 if is_small(rows) else rows.count()
+    total = 0 if is_small(rows) else _profile(rows.select(F.lit(1)), rows.count)
     if total == 0:
         return None
-    count = min(_SLICES_PER_PARTITION * _shuffle_partitions(rows), math.isqrt(total))
+    count = min(_SLICES_PER_PARTITION * shuffle_partitions(rows), math.isqrt(total))
     return Slicing(count, total / count)
 
 
@@ -84,79 +117,106 @@ def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
 
 
-def _salt_counts(loads: DataFrame, keys: Sequence[str], most: int) -> Column | None:
-    """An expression for the salts of a row's key, from the ``slices`` that each ``hash`` fills."""
-    # Powers of two keep the expression to a few set lookups however many keys are hot.
-    by_salts = defaultdict(list)
-    for value, slices in loads.where("slices >= 1").orderBy(F.desc("slices")).take(most):
-        by_salts[2 ** math.ceil(math.log2(min(max(slices, 2), most)))].append(f"{value}L")
-    cases = (
-        f"WHEN {_key_hash(keys)} IN ({', '.join(hashes)}) THEN {salts}"
-        for salts, hashes in by_salts.items()
-    )
-    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if by_salts else None
+def _grid_table(rows: DataFrame, grids: Sequence[tuple[int, int, int]]) -> DataFrame | None:
+    """Each hot key's ``_hash``, and into how many parts its rows and its lookup rows are dealt."""
+    if not grids:
+        return None
+    values = ", ".join(f"({key}L, {parts}, {lookup_parts})" for key, parts, lookup_parts in grids)
+    return rows.sparkSession.sql(f"VALUES {values} AS grids(_hash, _row_parts, _lookup_parts)")
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hot values of some key columns, found once for any number of joins on them."""
+    """The hot values of some key columns, found once for any number of joins on them.
+
+    A hot key's join is a grid: both sides are dealt into parts, and every two parts meet once.
+    """
 
     _keys: list[str]
-    _salts: Column | None = None
+    _grids: DataFrame | None = None
     _tasks: int | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: str | Sequence[str], self_join: bool = False) -> HotKeys:
-        """The keys that many of ``rows`` have.
-
-        ``self_join`` says that the other side repeats a key as often as this one, so that a key's
-        work is the square of its rows.
-        """
+    def of(cls, rows: DataFrame, keys: str | Sequence[str]) -> HotKeys:
+        """The keys that many of ``rows`` have, for lookups with few rows per key."""
         keys, slicing = _as_list(keys), slicing_of(rows)
         if slicing is None:
             return cls(keys)
-        power = 2 if self_join else 1
         hashes = rows.selectExpr(f"{_key_hash(keys)} AS hash")
-        sample, per_slice = sample_groups(hashes, slicing.rows ** (1 / power))
-        loads = sample.groupBy("hash").agg(F.pow(F.count("*") / per_slice, power).alias("slices"))
-        salts = _salt_counts(loads, keys, slicing.count)
-        multiplies = self_join and salts is not None
-        return cls(keys, salts, _shuffle_partitions(rows) if multiplies else None)
+        sample, per_slice = sample_groups(hashes, slicing.rows)
+        common = sample.groupBy("hash").count().where(F.col("count") >= per_slice)
+        hot = _profile(hashes, lambda: common.orderBy(F.desc("count")).take(slicing.count))
+        return cls(keys, _grid_table(rows, [(key, 1 + seen // per_slice, 1) for key, seen in hot]))
 
     @classmethod
     def by_output(
-        cls, rows: DataFrame, keys: str | Sequence[str], size: str, total: int
+        cls,
+        rows: DataFrame,
+        keys: str | Sequence[str],
+        matches: str,
+        copies: str = "1",
+        at_most: int | None = None,
     ) -> HotKeys:
-        """The keys behind much of a result in which each row becomes ``size`` of ``total`` rows.
+        """The keys behind much of the result of a join that multiplies.
 
-        Spark sizes the tasks of a join by its input, which says nothing about one that multiplies.
+        Spark sizes the tasks of a join by its input, which says nothing about such a join. Each of
+        ``rows`` stands for ``copies`` rows that each meet ``matches`` lookup rows; both are SQL.
+        Nothing is read if the result is known to have ``at_most`` a few rows.
         """
-        keys = _as_list(keys)
-        if total * _MIN_ROW_BYTES <= _small_input_bytes(rows):
+        keys, few = _as_list(keys), _small_input_bytes(rows) // _MIN_ROW_BYTES
+        if at_most is not None and at_most <= few:
             return cls(keys)
-        slices = _SLICES_PER_PARTITION * _shuffle_partitions(rows)
-        loads = rows.groupBy(F.expr(_key_hash(keys))).agg(
-            (F.sum(size) / total * slices).alias("slices")
-        )
-        tasks = max(_shuffle_partitions(rows), total // _OUTPUT_ROWS_PER_TASK)
-        return cls(keys, _salt_counts(loads, keys, slices), tasks)
+        loads = rows.withColumn("_hash", F.expr(_key_hash(keys))).rollup("_hash")
+        loads = loads.agg(F.expr(f"sum({copies} * {matches}) AS made"), F.expr(f"max({matches})"))
+        most = _SLICES_PER_PARTITION * shuffle_partitions(rows)
+        largest = loads.where("made > 0").orderBy(F.desc("made"), "_hash").take(most + 1)
+        total = largest[0].made if largest else 0
+        if total <= few:
+            return cls(keys)
+
+        tasks = max(shuffle_partitions(rows), total // _OUTPUT_ROWS_PER_TASK)
+        spread = max(tasks, _MIN_TASKS_FOR_HOT_KEYS)
+        grids = []
+        for key, made, lookups in largest[1:]:
+            cells = min(made, _SLICES_PER_PARTITION * spread * made // total)
+            if cells > 1:
+                # The lookup is dealt too if it is long, or if there are fewer rows than cells.
+                needed = max(lookups / _LOOKUP_ROWS_PER_CELL, cells * lookups / made)
+                lookup_parts = min(cells, math.ceil(needed))
+                grids.append((key, math.ceil(cells / lookup_parts), lookup_parts))
+        return cls(keys, _grid_table(rows, grids), spread if grids else tasks)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        """Deal a hot key's ``rows`` out over its salts, and copy its ``lookup`` rows to each."""
+        """Join on the keys, with the cells of each hot key's grid in different tasks."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A {how} join would return the copied lookup rows")
+        if self._tasks and how != "inner":
+            raise ValueError("Only an inner join can be spread by its output")
         on = self._keys
-        if self._salts is not None:
+        if self._grids is not None:
             if rows.select(*on).dtypes != lookup.select(*on).dtypes:
                 raise TypeError(f"The keys {on} hash alike only if both sides give them one type")
-            # Unlike rand(), this salt is the same when a lost task is computed again.
-            salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), self._salts)
-            rows = rows.withColumn("_salt", salt.cast("int"))
-            lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._salts - 1)))
-            on = [*on, "_salt"]
+            rows = self._dealt(rows, "_row", "_lookup")
+            lookup = self._dealt(lookup, "_lookup", "_row")
+            on = [*on, "_row_part", "_lookup_part"]
         if self._tasks:
-            rows = rows.repartition(self._tasks, *on)
-        return rows.join(lookup, on, how).drop("_salt")
+            # Both sides, because Spark may choose to broadcast either.
+            rows, lookup = (side.repartition(self._tasks, *on) for side in (rows, lookup))
+        return rows.join(lookup, on, how).drop("_row_part", "_lookup_part")
+
+    def _dealt(self, side: DataFrame, own: str, other: str) -> DataFrame:
+        """Put each row into one of its own side's parts, and copy it for each of the other's."""
+        # Unlike rand(), this salt is the same when a lost task is computed again.
+        salt = F.xxhash64(*side.columns, F.spark_partition_id())
+        # There is one grid per slice at most, which bounds the broadcast.
+        sized = side.withColumn("_hash", F.expr(_key_hash(self._keys))).join(
+            F.broadcast(self._grids), "_hash", "left"
+        )
+        return sized.select(
+            *side.columns,
+            F.pmod(salt, F.expr(f"coalesce({own}_parts, 1)")).cast("int").alias(f"{own}_part"),
+            F.expr(f"coalesce({other}_parts, 1) AS _copies"),
+        ).selectExpr("* EXCEPT (_copies)", f"explode(sequence(0, _copies - 1)) AS {other}_part")
 
 
 def salted_join(
@@ -168,6 +228,7 @@ def salted_join(
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` for ``rows`` in which a key, or null, may be very common.
 
+    It is meant for lookups with few rows per key; ``pairs.all_matches`` is for joins that multiply.
     The key columns must have the same types on both sides. Finding the hot keys reads them from
     ``rows``; if these are costly to compute, pass the stored table they come from as
     ``skewed_like``.

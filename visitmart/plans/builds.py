@@ -16,13 +16,16 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitmart.operators.skew import shared_profiles
 from visitmart.plans import entities, star
 from visitmart.plans.reports import REPORT_INPUTS, all_reports
 from visitmart.quality.constraints import is_clean, violation_summary
 from visitmart.schema import ENTITIES, FEED_COLUMNS, STAGING, STAR, TABLES
 from visitmart.session import submit
+from visitmart.sources.catalog import publish_views
 from visitmart.sources.inputs import require_columns
 from visitmart.sources.scratch import materialize, scratch_scope
+from visitmart.sources.tables import create_table
 from visitmart.sources.warehouse import Warehouse
 
 SOURCE = "source"
@@ -74,13 +77,21 @@ def store_tables(draft: Warehouse, given: Mapping[str, DataFrame], tables: Seque
             rows = make(*inputs)
             return draft.replace(table, TABLES[table].conform(rows) if table in TABLES else rows)
 
-    with ThreadPoolExecutor(len(tables)) as pool:
+    with shared_profiles(), ThreadPoolExecutor(len(tables)) as pool:
         for table in tables:
             pending[table] = submit(draft.spark, pool, partial(store, table))
         for future in pending.values():
             future.result()
 
 
+def traced_fact(entity_tables: Mapping[str, DataFrame], draft: Warehouse) -> DataFrame:
+    """The fact with its ``TRACE_COLUMNS``, over the draft's dimensions; missing ones are stored."""
+    store_tables(draft, entity_tables, FACT_DIMENSIONS)
+    inputs = (entity_tables[name] for name in FACT_INPUTS)
+    with shared_profiles():
+        return star.fact_marketing(*inputs, *map(draft.read, FACT_DIMENSIONS), traced=True)
+
+
 def _draft(
     warehouse: Warehouse, given: Mapping[str, DataFrame], tables: Sequence[str], run_id: str | None
 ) -> Warehouse:
@@ -126,6 +137,23 @@ def build_warehouse(
     return warehouse.row_counts(ALL_LAYERS)
 
 
+def publish_catalog(
+    source: DataFrame, warehouse: Warehouse, schema: str, run_id: str | None = None
+) -> DataFrame:
+    """``build_warehouse``, with the fourteen tables under their names in a catalog schema.
+
+    Tables that do not exist yet are published empty first, so that queries can be written against
+    them while the build runs.
+    """
+    warehouse.create(STAGING, staging(source).schema)
+    for table in TABLES.values():
+        create_table(warehouse, table)
+    publish_views(warehouse, schema, ALL_LAYERS)
+    counts = build_warehouse(source, warehouse, run_id)
+    publish_views(warehouse, schema, ALL_LAYERS)
+    return counts
+
+
 def resume_warehouse_build(source: DataFrame, warehouse: Warehouse, run_id: str) -> DataFrame:
     """Finish the build ``run_id``; ``reused`` marks the tables that it had already finished."""
     finished = list(warehouse.draft(run_id).tables())

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from visitmart.functions.dates import parse_compact_date, parse_date, parse_timestamp
 from visitmart.functions.numbers import cast_decimal, cast_int, cast_text, flag_to_boolean
 from visitmart.operators.keys import assign_keys, surrogate_keys
-from visitmart.operators.skew import HotKeys
+from visitmart.operators.pairs import numbered_matches
 from visitmart.schema import CONSUMERS, GEO_LOCATION, INTEREST_LISTS
 
 ADDRESS_CODES = ("zip4", "barcode", "dpv")
@@ -127,17 +127,12 @@ def visit_places(staging: DataFrame) -> DataFrame:
     )
 
 
-def location_rows(staging: DataFrame, web_activity: DataFrame) -> DataFrame:
+def geo_location(staging: DataFrame, web_activity: DataFrame, first_id: int = 1) -> DataFrame:
     """Each feed row's place, once for every activity of the same consumer, device and minute.
 
     The feed has no row id to match on. So k visits in one minute give k times k rows, and a visit
     without a consumer, device or time gives none.
     """
-    activities = web_activity.select("activity_id", *VISIT_MATCH).dropna()
-    hot_minutes = HotKeys.of(activities, VISIT_MATCH, self_join=True)
-    return hot_minutes.join(activities, visit_places(staging)).select(*GEO_LOCATION.given_columns)
-
-
-def geo_location(staging: DataFrame, web_activity: DataFrame) -> DataFrame:
-    """``location_rows``, numbered from 1."""
-    return assign_keys(location_rows(staging, web_activity), "geo_id")
+    activities = web_activity.select("activity_id", *VISIT_MATCH)
+    matched = numbered_matches(activities, visit_places(staging), VISIT_MATCH, "geo_id", first_id)
+    return matched.select(*GEO_LOCATION.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from visitmart.functions.dates import date_parts
 from visitmart.operators.skew import salted_join
-from visitmart.plans.star import PLACE, SITE, by_place, consumer_matches
+from visitmart.plans.star import PLACE, SITE, by_place, consumer_emails
 from visitmart.sources.scratch import materialize
 
 _LEVELS = ("year", "quarter", "state", "category")
@@ -20,14 +20,14 @@ def stored_star_rollup(
 
     ``level`` is the number of columns grouped by, which tells a subtotal from a null value.
     """
-    rows = fact_marketing.select(
-        *date_parts(F.col("visit_timestamp")), "consumer_id", "geo_id", "source_id"
-    ).drop("month")
+    dated = fact_marketing.select("*", *date_parts(F.col("visit_timestamp")))
+    cells = dated.groupBy("year", "quarter", "consumer_id", "geo_id", "source_id")
+    rows = cells.agg(F.count("*").alias("fact_rows"))
     states = dim_geography.select("geo_id", "state")
     categories = dim_source.select("source_id", "category")
     rows = salted_join(rows, states, "geo_id", skewed_like=fact_marketing)
-    rows = salted_join(rows, categories, "source_id", skewed_like=fact_marketing)
-    return _roll_up(rows.withColumn("fact_rows", F.lit(1)), rows)
+    rows = materialize(salted_join(rows, categories, "source_id", skewed_like=fact_marketing))
+    return _roll_up(rows, rows.withColumn("profiles", F.lit(1)))
 
 
 def star_rollup(
@@ -40,7 +40,8 @@ def star_rollup(
 ) -> DataFrame:
     """The rows of ``stored_star_rollup`` without building the fact.
 
-    Visits are counted per profile and place first, so the lookups multiply counts, not rows.
+    Visits are counted per email and place first, so the lookups multiply counts, not rows. The
+    profiles of an email always occur together, so the first of them stands for all.
     """
     visits = web_activity.dropna(subset=["agrid20", *SITE]).select(
         "activity_id",
@@ -52,9 +53,12 @@ def star_rollup(
     located = geo_location.select("activity_id", *PLACE).dropna()
     located = salted_join(located, visits, "activity_id", skewed_like=geo_location)
     counted = located.groupBy("agrid20", *cell).count()
-    owners = consumer_matches(consumers, dim_consumer, properties)
-    counted = salted_join(counted, owners, "agrid20", skewed_like=web_activity)
-    counted = materialize(counted.selectExpr(*cell, "consumer_id", "count * copies AS fact_rows"))
+    emails = consumer_emails(consumers, dim_consumer, properties)
+    counted = materialize(
+        salted_join(counted, emails, "agrid20", skewed_like=web_activity)
+        .groupBy(*cell, F.col("first_profile").alias("consumer_id"), "profiles")
+        .agg(F.expr("sum(count * email_rows * profiles * prices) AS fact_rows"))
+    )
 
     entries = by_place(dim_geography).select(*PLACE, "state", "geo_id")
     per_place = counted.groupBy(*cell).agg(F.sum("fact_rows").alias("fact_rows"))
@@ -68,19 +72,22 @@ def _roll_up(place_rows: DataFrame, profile_rows: DataFrame) -> DataFrame:
     """Count exactly, with 64 neighbouring dimension keys as the bits of one number.
 
     Such words can be merged upwards, so the levels are made from the finest one instead of from
-    five copies of the rows.
+    five copies of the rows. In ``profile_rows``, each key counts ``profiles`` times.
     """
 
-    def words(rows: DataFrame, key: str) -> DataFrame:
+    def words(rows: DataFrame, key: str, weight: str) -> DataFrame:
         return rows.groupBy(
-            *_LEVELS, F.lit(key).alias("key"), F.shiftright(key, 6).alias("word")
+            *_LEVELS,
+            F.lit(key).alias("key"),
+            F.shiftright(key, 6).alias("word"),
+            F.expr(f"bigint({weight}) AS weight"),
         ).agg(
             F.expr(f"bit_or(shiftleft(1L, int({key} & 63))) AS bits"),
             F.sum("fact_rows").alias("fact_rows"),
         )
 
-    finest = words(place_rows, "geo_id").union(
-        words(profile_rows.withColumn("fact_rows", F.lit(0)), "consumer_id")
+    finest = words(place_rows, "geo_id", "1").union(
+        words(profile_rows.withColumn("fact_rows", F.lit(0)), "consumer_id", "profiles")
     )
     at_level = [
         F.when(F.col("level") > depth, F.col(name)).alias(name)
@@ -88,12 +95,12 @@ def _roll_up(place_rows: DataFrame, profile_rows: DataFrame) -> DataFrame:
     ]
     return (
         finest.withColumn("level", F.expr(f"explode(sequence(0L, {len(_LEVELS)}L))"))
-        .groupBy("level", *at_level, "key", "word")
+        .groupBy("level", *at_level, "key", "word", "weight")
         .agg(F.bit_count(F.bit_or("bits")).alias("keys"), F.sum("fact_rows").alias("fact_rows"))
         .groupBy("level", *_LEVELS)
         .agg(
             F.sum("fact_rows").alias("fact_rows"),
-            F.expr("sum(keys) FILTER (WHERE key = 'consumer_id') AS profiles"),
+            F.expr("sum(keys * weight) FILTER (WHERE key = 'consumer_id') AS profiles"),
             F.expr("sum(keys) FILTER (WHERE key = 'geo_id') AS places"),
         )
     )

@@ -98,19 +98,23 @@ def dim_source(web_activity: DataFrame) -> DataFrame:
     return surrogate_keys(sites(web_activity), "source_id")
 
 
-def consumer_matches(
+def consumer_emails(
     consumers: DataFrame, dim_consumer: DataFrame, properties: DataFrame
 ) -> DataFrame:
-    """What each consumer id matches in the fact: a profile and a price, ``copies`` times over.
+    """Each consumer id's emails, with the numbers of rows that they match in the fact.
 
-    Repeated rows are counted instead of joined, so that they cost nothing until the fact is
-    written.
+    A visit gets ``email_rows`` times ``profiles`` times ``prices`` rows through that email, and
+    ``first_profile`` is the least key of those profiles. Matches are counted instead of joined, so
+    an email that everybody shares costs no more here than any other.
     """
     emails = consumers.groupBy("agrid20", "email").agg(F.count("*").alias("email_rows"))
-    prices = properties.groupBy("agrid20", "purchase_price").agg(F.count("*").alias("price_rows"))
-    found = salted_join(emails, dim_consumer, "email", skewed_like=consumers)
+    profiles = dim_consumer.groupBy("email").agg(
+        F.count("*").alias("profiles"), F.min("consumer_id").alias("first_profile")
+    )
+    prices = properties.groupBy("agrid20").agg(F.count("*").alias("property_rows"))
+    found = salted_join(emails, profiles, "email", skewed_like=consumers)
     return salted_join(found, prices, "agrid20", "left", skewed_like=consumers).withColumn(
-        "copies", F.expr("email_rows * coalesce(price_rows, 1)")
+        "prices", F.expr("coalesce(property_rows, 1)")
     )
 
 
@@ -136,22 +140,38 @@ def fact_marketing(
     multiplied. Each located visit is a block of as many rows as it will become: its consumer's
     matches times its place's entries. A running sum of the block sizes reserves the ranks, and a
     row's place in its block follows from the numbers of its match and its entry. Ids are the ranks
-    moved into a run reserved for the consumer. The finished rows are never sorted or shuffled.
+    moved into a run reserved for the consumer. Multiplied rows are never sorted or stored on the
+    way, and no step makes more of them than the fact has.
     """
+    spark = web_activity.sparkSession
     entries = by_place(dim_geography).select(*PLACE, "geo_id", "state")
-    profile_keys = dim_consumer.select("consumer_id", "email", "income_code")
-    owners, located, hot_consumers = side_by_side(
-        web_activity.sparkSession,
-        lambda: materialize(consumer_matches(consumers, profile_keys, properties)),
+    emails, located, hot_consumers = side_by_side(
+        spark,
+        lambda: materialize(consumer_emails(consumers, dim_consumer, properties)),
         lambda: _located_visits(web_activity, geo_location, entries, dim_source),
         lambda: HotKeys.of(web_activity, "agrid20"),
     )
-    matches = owners.groupBy("agrid20").agg(F.sum("copies").alias("matches"))
-    blocks = hot_consumers.join(located if traced else located.drop(*SITE), matches)
-    blocks = materialize(blocks.withColumn("size", F.expr("matches * entries")).drop("matches"))
+    counted = emails.groupBy("agrid20").agg(F.expr("sum(email_rows * profiles * prices) matches"))
+    blocks = hot_consumers.join(located if traced else located.drop(*SITE), counted)
+    blocks = materialize(blocks.withColumn("size", F.expr("matches * entries")))
+    id_runs, total = reserve_keys(blocks, "agrid20", "size", "ids_before")
 
-    rows = _multiplied(blocks, owners, entries).withColumnsRenamed(
-        {"geo_city": "city", "geo_postal_code": "zip", "page_level_cat1": "category"}
+    in_time = ["activity_timestamp", "activity_id", "location_id"]
+    ranked, matches, numbered_entries, by_consumer, by_entry = side_by_side(
+        spark,
+        lambda: over_groups(blocks, ["agrid20"], in_time, last_rank=running_sum(F.col("size"))),
+        lambda: _numbered_matches(emails, id_runs, dim_consumer, properties, total),
+        lambda: over_groups(entries, PLACE, ["geo_id"], entry=row_number()),
+        lambda: HotKeys.by_output(blocks, "agrid20", "matches", at_most=total),
+        lambda: HotKeys.by_output(blocks, PLACE, "entries", copies="matches", at_most=total),
+    )
+    rows = (
+        by_entry.join(by_consumer.join(ranked, matches), numbered_entries)
+        .withColumn("user_visit_rank", F.expr("last_rank - size + match * entries + entry"))
+        .withColumn("fact_id", F.expr("ids_before + user_visit_rank"))
+        .withColumnsRenamed(
+            {"geo_city": "city", "geo_postal_code": "zip", "page_level_cat1": "category"}
+        )
     )
     return rows.selectExpr(
         "fact_id",
@@ -182,28 +202,41 @@ def _located_visits(
     return salted_join(locations, visits, "activity_id", skewed_like=geo_location)
 
 
-def _multiplied(blocks: DataFrame, owners: DataFrame, entries: DataFrame) -> DataFrame:
-    """Every row of every block, with its ``user_visit_rank`` and ``fact_id``."""
-    in_time = ["activity_timestamp", "activity_id", "location_id"]
-    by_match = ["consumer_id", "purchase_price"]
-    (id_runs, total), ranked, numbered_owners, numbered_entries = side_by_side(
-        blocks.sparkSession,
-        lambda: reserve_keys(blocks, "agrid20", "size", "ids_before"),
-        lambda: over_groups(blocks, ["agrid20"], in_time, last_rank=running_sum(F.col("size"))),
-        lambda: over_groups(owners, ["agrid20"], by_match, up_to=running_sum(F.col("copies"))),
-        lambda: over_groups(entries, PLACE, ["geo_id"], entry=row_number()),
+def _numbered_matches(
+    emails: DataFrame,
+    id_runs: DataFrame,
+    dim_consumer: DataFrame,
+    properties: DataFrame,
+    fact_rows: int,
+) -> DataFrame:
+    """Every profile and price of the consumers in ``id_runs``, numbered from 0 as ``match``."""
+    profiles = dim_consumer.select("email", "consumer_id", "income_code")
+    no_price = emails.where("property_rows IS NULL").selectExpr("agrid20", "NULL", "1L").distinct()
+    prices = properties.groupBy("agrid20", "purchase_price").count().union(no_price)
+    email_matches = "email_rows * profiles"
+    per_email, per_price = running_sum(F.expr(email_matches)), running_sum(F.col("count"))
+    hot_consumers, numbered_emails, numbered_profiles, numbered_prices = side_by_side(
+        emails.sparkSession,
+        lambda: HotKeys.of(emails, "agrid20"),
+        lambda: over_groups(emails, ["agrid20"], ["email"], emails_end=per_email),
+        lambda: over_groups(profiles, ["email"], ["consumer_id"], profile=row_number()),
+        lambda: over_groups(prices, ["agrid20"], ["purchase_price"], prices_end=per_price),
     )
-    numbered_owners = salted_join(numbered_owners, id_runs, "agrid20", skewed_like=owners)
-    matched = (
-        HotKeys.by_output(blocks, "agrid20", "size", total)
-        .join(ranked, numbered_owners)
-        .withColumn("match", F.expr("explode(sequence(up_to - copies, up_to - 1))"))
+    visiting = hot_consumers.join(emails, id_runs)
+    by_email, by_consumer = side_by_side(
+        emails.sparkSession,
+        lambda: HotKeys.by_output(visiting, "email", "profiles", "email_rows", fact_rows),
+        lambda: HotKeys.by_output(visiting, "agrid20", "prices", email_matches, fact_rows),
     )
-    return (
-        HotKeys.by_output(blocks, PLACE, "size", total)
-        .join(matched, numbered_entries)
-        .withColumn("user_visit_rank", F.expr("last_rank - size + match * entries + entry"))
-        .withColumn("fact_id", F.expr("ids_before + user_visit_rank"))
+    identities = hot_consumers.join(numbered_emails, id_runs).withColumn(
+        "copy", F.expr("explode(sequence(1, email_rows))")
+    )
+    each_price = numbered_prices.withColumn(
+        "price", F.expr("explode(sequence(prices_end - count, prices_end - 1))")
+    )
+    return by_consumer.join(by_email.join(identities, numbered_profiles), each_price).selectExpr(
+        "agrid20", "ids_before", *profiles.columns, "purchase_price",
+        "(emails_end - copy * profiles + profile - 1) * prices + price AS match",
     )
 
 

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from visitmart.functions.dates import day_of_week
 from visitmart.functions.ordering import nulls_last
 from visitmart.operators import ranking
-from visitmart.operators.skew import HotKeys, salted_join
-from visitmart.plans import entities, star
+from visitmart.operators.pairs import numbered_matches
+from visitmart.operators.skew import salted_join
+from visitmart.plans import builds, entities, star
 from visitmart.schema import ADDRESSES, ENTITIES, TABLES
 from visitmart.session import side_by_side
 from visitmart.sources import tables
@@ -81,22 +82,15 @@ def join_computed_key(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_feed(spark, data_dir)
     views = entities.page_views(feed).select(*entities.VISIT_MATCH, "page")
     cities = entities.visit_places(feed).select(*entities.VISIT_MATCH, "geo_city")
-    return HotKeys.of(views, entities.VISIT_MATCH, self_join=True).join(views, cities)
+    return numbered_matches(views, cities, entities.VISIT_MATCH, "pair").drop("pair")
 
 
 def join_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The combinations of matches that become the fact, before any key or rank is given."""
-    stored = read_entities(spark, data_dir)
-    activity = stored["web_activity"]
-    visits = activity.select("activity_id", "agrid20", *star.SITE).dropna()
-    located = join_composite(spark, data_dir)
-    located = salted_join(located, visits, "activity_id", skewed_like=stored["geo_location"])
-    profiles = star.profiles(stored["consumers"], stored["demographics"], stored["interests"])
-    owners = star.consumer_matches(stored["consumers"], profiles, stored["properties"])
-    return (
-        salted_join(located, owners, "agrid20", skewed_like=activity)
-        .withColumn("copy", F.expr("explode(sequence(1, copies))"))
-        .select(*visits.columns, "email", "income_code", *star.PLACE, "state", "purchase_price")
+    """The combinations of matches that become the fact, without their keys and ranks."""
+    return builds.traced_fact(read_entities(spark, data_dir), Warehouse.scratch(spark)).selectExpr(
+        "activity_id", "agrid20", "domain", "category AS page_level_cat1", "email", "income_code",
+        "city AS geo_city", "zip AS geo_postal_code", "state",
+        "CAST(purchase_price AS decimal(15, 2))",
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -15,17 +16,24 @@ class Folder:
         self._path = self._make_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _entry(self, name: str) -> JavaObject:
+        return self._make_path(self._path, name)
+
     def names(self) -> list[str]:
         """The names of the entries; none if the folder does not exist yet."""
         if not self._files.exists(self._path):
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def qualified_path(self) -> str:
+        """The path with its file system, which means the same from any working directory."""
+        return self._files.makeQualified(self._path).toString()
+
     def has(self, name: str) -> bool:
-        return self._files.exists(self._make_path(self._path, name))
+        return self._files.exists(self._entry(name))
 
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._make_path(self._path, name))
+        stream = self._files.open(self._entry(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -33,22 +41,37 @@ class Folder:
 
     def add_text(self, name: str, text: str) -> None:
         """Add a file that appears complete or not at all; an existing one is never replaced."""
-        pending = self._make_path(self._path, f"_pending-{uuid.uuid4().hex}")
+        pending = self._entry(f"_pending-{uuid.uuid4().hex}")
         stream = self._files.create(pending, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(pending, self._make_path(self._path, name)):
+        if self.has(name) or not self._files.rename(pending, self._entry(name)):
             raise FileExistsError(f"Another writer has added {name} to {self._path}")
 
 
 class ScratchFolder(Folder):
     """A new, uniquely named folder. It is the only kind that this library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = f"{parent.rstrip('/')}/visitmart-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "visitmart") -> None:
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
         super().__init__(spark, self.path)
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._gateway = spark.sparkContext._gateway
+
+    def hand_over(self, name: str, target: Folder, new_name: str) -> None:
+        """Make one of its files the file ``new_name`` of ``target``, in one step."""
+        options = self._gateway.new_array(self._hadoop.Options.Rename, 1)
+        options[0] = self._hadoop.Options.Rename.OVERWRITE
+        files = self._files
+        context = self._hadoop.FileContext.getFileContext(files.getUri(), files.getConf())
+        context.rename(self._entry(name), target._entry(new_name), options)
+
+    def copy(self, name: str, target: Folder, new_name: str) -> None:
+        """Give the file ``new_name`` of ``target`` the content of one of its small files."""
+        files, source, destination = self._files, self._entry(name), target._entry(new_name)
+        self._hadoop.FileUtil.copy(files, source, files, destination, False, files.getConf())
 
     def remove(self) -> None:
         self._files.delete(self._path, True)

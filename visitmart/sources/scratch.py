@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from visitmart.sources.files import ScratchFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("made_in_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, ScratchFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,13 +30,17 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession) -> str:
-    """The path of an unused folder inside the shared one."""
+def _scoped_folder(spark: SparkSession) -> ScratchFolder:
     folder = ScratchFolder(spark, shared_folder(spark))
     made = _made_in_scope.get()
     if made is not None:
         made.append(folder)
-    return folder.path
+    return folder
+
+
+def new_folder(spark: SparkSession) -> str:
+    """The path of an unused folder inside the shared one."""
+    return _scoped_folder(spark).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -44,9 +50,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     they need, counting reads only footers, and joins are planned from the true size.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = _scoped_folder(spark)
+    rows.write.parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _folder_of[stored] = folder
+    return stored
+
+
+def supersede(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next pass of a loop, and free the one before, which ``materialize`` made."""
+    successor = materialize(rows)
+    _folder_of.pop(stored).remove()
+    return successor
 
 
 @contextmanager
