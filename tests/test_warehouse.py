@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import in_order
 from tests.made_up import frame
-from visitmart.schema import DIM_SOURCE
+from visitmart.schema import DEMOGRAPHICS, DIM_SOURCE
 from visitmart.session import side_by_side
 from visitmart.sources.files import Folder
 from visitmart.sources.scratch import materialize, scratch_scope, shared_folder
@@ -87,6 +87,24 @@ def test_inserts_go_by_name_and_continue_the_keys(spark, warehouse):
     assert warehouse.read("dim_source").isEmpty()
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_inserts_round_numbers_as_the_loads_do(spark, tmp_path, ansi):
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", ansi)
+    warehouse = Warehouse(session, str(tmp_path))
+    blank = session.range(1).selectExpr(*(f"NULL AS {name}" for name in DEMOGRAPHICS.columns))
+
+    def insert(years: str) -> None:
+        rows = blank.withColumn("length_of_residence", F.expr(years))
+        insert_select(warehouse, DEMOGRAPHICS, rows)
+
+    insert("explode(array(2.5, -2.5, 2.4))")
+    with pytest.raises(PySparkException, match="Not a number that fits bigint"):
+        insert("1e19")
+    years = warehouse.read(DEMOGRAPHICS.name).select("length_of_residence")
+    assert in_order(years) == [(-3,), (2,), (3,)]
+
+
 def test_keyed_updates_survive_compaction(spark, warehouse, monkeypatch):
     monkeypatch.setattr("visitmart.sources.warehouse.COMPACT_AFTER", 2)
     warehouse.create("state", "key string, value bigint", key=["key"])

@@ -21,19 +21,20 @@ def _rounded(value: Column, sql_type: str) -> Column:
     return value.try_cast(sql_type)
 
 
-def _strictly(value: Column, sql_type: str) -> Column:
+def cast_number(value: Column, sql_type: str) -> Column:
+    """The nearest ``bigint``, ``double`` or value of a decimal type."""
     message = F.concat(F.lit(f"Not a number that fits {sql_type}: "), value.cast("string"))
     return F.when(value.isNotNull(), F.coalesce(_rounded(value, sql_type), F.raise_error(message)))
 
 
 def cast_int(value: Column) -> Column:
     """The nearest whole number."""
-    return _strictly(value, "bigint")
+    return cast_number(value, "bigint")
 
 
 def cast_decimal(value: Column, precision: int, scale: int) -> Column:
     """The nearest decimal with ``scale`` digits after the point."""
-    return _strictly(value, f"decimal({precision},{scale})")
+    return cast_number(value, f"decimal({precision},{scale})")
 
 
 def cast_text(code: Column) -> Column:
@@ -45,7 +46,7 @@ def cast_text(code: Column) -> Column:
 
 def flag_to_boolean(flag: Column) -> Column:
     """True for 1; false for every other number and for null."""
-    return _strictly(flag, "double").eqNullSafe(1)
+    return cast_number(flag, "double").eqNullSafe(1)
 
 
 def try_number(text: Column, sql_type: str) -> Column:

@@ -10,7 +10,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from visitmart.functions.numbers import cast_number, cast_text
 
 IDENTITY_COLUMNS = ("agrid15", "first_name", "last_name", "email", "md5_email", "sha256_email")
 INTEREST_LISTS = ("il_vin", "il_veterans", "il_voters", "il_landline", "il_cell_phone")
@@ -40,6 +43,15 @@ class Field(NamedTuple):
     type: str = "string"
     limit: int | None = None
 
+    def converted(self) -> Column:
+        """The column of this name in this type. Numbers are rounded, and fail if they don't fit."""
+        value = F.col(self.name)
+        if self.type.startswith(("bigint", "decimal", "double")):
+            return cast_number(value, self.type).alias(self.name)
+        if self.type == "string":
+            return cast_text(value).alias(self.name)
+        return value.cast(self.type).alias(self.name)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -74,9 +86,11 @@ class Table:
 
     def conform(self, rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
         """Pick the declared columns, or some of them, by name and give them their types."""
-        types = {column.name: column.type for column in self.fields}
-        return rows.selectExpr(
-            *(f"CAST({name} AS {types[name]}) AS {name}" for name in columns or self.columns)
+        declared = {column.name: column for column in self.fields}
+        given = dict(rows.dtypes)
+        wanted = (declared[name] for name in columns or self.columns)
+        return rows.select(
+            *(it.name if given.get(it.name) == it.type else it.converted() for it in wanted)
         )
 
 
