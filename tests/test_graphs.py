@@ -96,13 +96,14 @@ def test_quote_removal_effect(data):
         assert without == pytest.approx(chance_of_quote(steps, category))
 
 
-@pytest.mark.parametrize("direct_solve_states", [0, 10])
-def test_both_ways_of_removing_a_state_agree(spark, direct_solve_states):
-    links = [("in", "a", 1), ("a", "b", 1), ("a", "won", 1), ("b", "a", 1), ("b", "won", 500)]
-    links += [("b", "lost", 499)]
-    states = frame(spark, "state string", [("a",), ("b",)])
-    effects = removal_effects(frame(spark, LINKS, links), states, "in", "won", direct_solve_states)
-    assert dict(tuples(effects)) == pytest.approx({"a": 0.0, "b": 0.5}, abs=1e-12)
+def test_removal_equals_a_direct_solve_on_a_chain_of_very_long_walks(spark):
+    steps = Counter({(0, "a"): 3, (0, "c"): 1, ("a", "a"): 30_000, ("a", "b"): 2})
+    steps |= {("a", "quote"): 1, ("c", "quote"): 1, ("b", 1): 2}
+    steps |= {("b", "c"): 2000, ("c", "b"): 2000, ("c", "a"): 1}
+    links = [(str(source), str(target), weight) for (source, target), weight in steps.items()]
+    effects = removal_effects(frame(spark, LINKS, links), "0", "quote")
+    expected = {state: chance_of_quote(steps, state) for state in "abc"}
+    assert dict(tuples(effects)) == pytest.approx(expected, abs=1e-10)
 
 
 @pytest.mark.parametrize("min_shared", [1, 3])

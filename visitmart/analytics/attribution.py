@@ -108,8 +108,7 @@ def quote_removal_effect(web_activity: DataFrame) -> DataFrame:
         f"sum(IF(target = '{_SUCCESS}', weight, 0))", f"sum(IF(source = '{_START}', weight, 0))"
     ).first()
     base = F.lit(succeeded / journeys if journeys else 0.0)
-    states = links.where(F.col("source") != _START).selectExpr("source AS state").distinct()
-    return removal_effects(links, states, _START, _SUCCESS).select(
+    return removal_effects(links, _START, _SUCCESS).select(
         F.expr(f"substring(state, {len(_CATEGORY) + 1})").alias("category"),
         base.alias("base_probability"),
         F.least("probability", base).alias("probability_without"),

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitmart.operators.pairs import all_matches
 from visitmart.operators.skew import HotKeys, salted_join
-from visitmart.sources.scratch import materialize
+from visitmart.sources.scratch import materialize, supersede
 
 # Steps that run as one plan before the lineage is cut and convergence is tested.
 _STEPS_PER_PASS = 5
 
-# A chain with up to this many states is a matrix of at most 8 MB, and is solved directly.
-DIRECT_SOLVE_STATES = 1_000
+# Walks are followed until no two states are joined by longer ones with more than this chance.
+_NEGLIGIBLE = 1e-15
 
 
 def _with_shares(links: DataFrame) -> DataFrame:
@@ -40,6 +39,7 @@ def page_rank(
     hubs = HotKeys.of(moves, "source")
 
     scores, jump = moves.where("share = 0").selectExpr("source", "1D AS score"), 1 - damping
+    stored = None
     while True:
         for _ in range(_STEPS_PER_PASS):
             # The scores are already partitioned by node, so a step needs just one shuffle.
@@ -51,7 +51,7 @@ def page_rank(
                     F.expr("max(IF(share = 0, score, NULL)) AS before"),
                 )
             )
-        scores = materialize(scores)
+        scores = stored = materialize(scores) if stored is None else supersede(stored, scores)
         implied = jump - (F.col("score") - F.col("before"))
         low, high, mean, total = scores.agg(
             F.min(implied), F.max(implied), F.avg(implied), F.sum("before")
@@ -63,52 +63,45 @@ def page_rank(
         jump = mean
 
 
-def removal_effects(
-    links: DataFrame,
-    states: DataFrame,
-    start: str,
-    goal: str,
-    direct_solve_states: int = DIRECT_SOLVE_STATES,
-) -> DataFrame:
+def removal_effects(links: DataFrame, start: str, goal: str) -> DataFrame:
     """For each ``state``, the ``probability`` of getting from ``start`` to ``goal`` without it.
 
-    States are text, and ``states`` lists all but ``start`` that have links. Every walk must be able
-    to end, in ``goal`` or in another state without links.
+    The states are all sources of links but ``start``. Every walk must be able to end, in ``goal``
+    or in another state without links.
     """
-    moves = _with_shares(links)
-    names = [row.state for row in states.take(direct_solve_states + 1)]
-    if len(names) > direct_solve_states:
-        return _removal_by_walking(materialize(moves), states, start, goal)
-
-    index = {name: place for place, name in enumerate([start, *names])}
-    inner, to_goal = np.zeros((len(index), len(index))), np.zeros(len(index))
-    for source, target, share in moves.collect():
-        if target in index:
-            inner[index[source], index[target]] = share
-        elif target == goal:
-            to_goal[index[source]] = share
+    # Staying in a state only delays a walk, so self-loops are divided out.
+    moves = materialize(_with_shares(links.where("source <> target")))
+    visits = _expected_visits(moves)
+    to_goal = moves.where(F.col("target") == goal).selectExpr("source AS target", "share")
+    terms = salted_join(visits, to_goal, "target", "left").select(
+        "source", "target", "visits", F.expr("visits * coalesce(share, 0) AS success")
+    )
+    from_start = terms.where(F.col("source") == start)
+    overall = from_start.agg(F.sum("success")).first()[0] or 0.0
+    states = terms.where(F.col("source") != start).groupBy(F.col("source").alias("state"))
+    states = states.agg(
+        F.expr("sum(success) AS success"), F.expr("max(IF(source = target, visits, 0)) AS returns")
+    )
     # Removing a state loses the walks that ever reach it and would have gone on to the goal.
-    visits = np.linalg.inv(np.eye(len(index)) - inner)
-    success = visits @ to_goal
-    without = np.maximum(success[0] - visits[0] / np.diag(visits) * success, 0.0)
-    solved = pa.table({"state": pa.array(names, pa.string()), "probability": without[1:]})
-    return links.sparkSession.createDataFrame(solved)
-
-
-def _removal_by_walking(moves: DataFrame, states: DataFrame, start: str, goal: str) -> DataFrame:
-    """Push each removal's probability mass along the links until none of it is under way."""
-    stay = moves.sparkSession.range(1).select(F.lit(goal), F.lit(goal), F.lit(1.0))
-    moves = moves.union(stay)
-    mass = states.select("state", F.lit(start).alias("source"), F.lit(1.0).alias("mass"))
-    arrived = F.col("source") == goal
-    while not mass.where(~arrived & (F.col("mass") > 1e-13)).isEmpty():
-        for _ in range(_STEPS_PER_PASS):
-            mass = (
-                mass.join(moves, "source")
-                .where("target <> state")
-                .groupBy("state", F.col("target").alias("source"))
-                .agg(F.expr("sum(mass * share) AS mass"))
-            )
-        mass = materialize(mass)
-    reached = states.join(mass.where(arrived), "state", "left")
-    return reached.selectExpr("state", "coalesce(mass, 0D) AS probability")
+    lost = F.expr("coalesce(visits, 0) / returns * success")
+    return states.join(from_start.selectExpr("target AS state", "visits"), "state", "left").select(
+        "state", F.greatest(overall - lost, F.lit(0.0)).alias("probability")
+    )
+
+
+def _expected_visits(moves: DataFrame) -> DataFrame:
+    """How often a walk from ``source`` ``visits`` each ``target``, its start included.
+
+    Beside the visits of the first n steps, each pass holds the chance of being ``there`` after n
+    steps, and doubles n by one matrix product. So even very long walks take few passes.
+    """
+    own = moves.selectExpr("source", "source AS target", "1D AS visits", "0D AS there").distinct()
+    walks = materialize(own.union(moves.selectExpr("source", "target", "0D", "share")))
+    while not walks.where(F.col("there") > _NEGLIGIBLE).isEmpty():
+        onward = walks.where("there > 0").selectExpr("source AS via", "target", "there AS chance")
+        longer = all_matches(walks.withColumnRenamed("target", "via"), onward, ["via"]).selectExpr(
+            "source", "target", "visits * chance", "there * chance"
+        )
+        summed = walks.withColumn("there", F.lit(0.0)).union(longer).groupBy("source", "target")
+        walks = supersede(walks, summed.sum("visits", "there").toDF(*walks.columns))
+    return walks
