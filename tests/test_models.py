@@ -11,12 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import run_sql, tuples
-from tests.made_up import frame
+from tests.made_up import frame, table
 from visitmart.models import queries
 from visitmart.models.features import held_out
 from visitmart.models.forecast import forecast_daily_visits
 from visitmart.models.income import impute_income_code
 from visitmart.models.propensity import vehicle_owner_propensity
+from visitmart.models.segments import consumer_segments
 from visitmart.sources.inputs import read_entities
 
 
@@ -78,6 +79,26 @@ def test_held_out_codes_change_no_prediction(spark, awkward_dir):
     assert set(predicted(F.when(held_out(), "Z"))) == {None}
 
 
+def test_the_rarest_of_many_codes_can_be_predicted(spark):
+    rows = [
+        {"agrid20": f"{code}-{copy}x", "estimated_income_code": f"c{code:02}"}
+        | {"marital_status": "M" if code < 69 else "S"}
+        for code in range(70)
+        for copy in range(9 if code < 69 else 5)
+    ]
+    names = ("wh_demographics", "wh_properties", "wh_addresses")
+    predicted = by_consumer(impute_income_code(*(table(spark, name, rows) for name in names)))
+    assert set(predicted.predicted_code[predicted.known_code == "c69"]) == {"c69"}
+
+
+def test_groups_that_differ_only_in_rare_categories_are_separated(spark):
+    visits = [(f"wide{n}", f"common{topic}") for n in range(30) for topic in range(65)]
+    visits += [(f"fan{topic}-{n}", f"rare{topic}") for topic in range(5) for n in range(20)]
+    activity = frame(spark, "agrid20 string, page_level_cat1 string", visits)
+    rows = fetched(consumer_segments(activity))
+    assert rows.segment.nunique() == 6 and rows.distance.max() < 1e-12
+
+
 def test_segments_are_tight_and_their_distances_exact(data):
     visits = run_sql("SELECT agrid20, page_level_cat1 FROM wh_web_activity", data[1]).to_pandas()
     shares = pd.crosstab(visits.agrid20, visits.page_level_cat1, normalize="index")
@@ -133,6 +154,33 @@ def test_the_forecast_beats_the_mean(spark, large_sample_dir):
     assert (rows.forecast - rows.actual_visits).abs().sum() < 0.95 * mean_error
 
 
+def test_half_a_million_visits_with_trend_rhythm_outage_and_surge_are_forecast_well(spark):
+    days, rhythm = np.arange(364), np.array([1.1, 1.1, 1.05, 1.0, 1.0, 0.85, 0.9])
+    rate = (1 + 0.3 * days / 364) * rhythm[days % 7]
+    rate[150:156], rate[325:329] = 0, 4 * rate[325:329]
+    counts = np.random.default_rng(0).poisson(np.outer(400 / np.arange(1, 13), rate))
+    start = datetime(2023, 4, 1, 12)
+    cells = [(str(c), start + timedelta(day), n) for (c, day), n in np.ndenumerate(counts) if n]
+    columns = "page_level_cat1 string, activity_timestamp timestamp_ntz, n bigint"
+    daily = frame(spark, columns, cells)
+    rows = fetched(forecast_daily_visits(daily.selectExpr("*", "explode(sequence(1, n))")))
+    mean_error = np.abs(counts[:, -28:] - counts[:, :-28].mean(axis=1, keepdims=True)).sum()
+    assert counts.sum() >= 500_000
+    assert (rows.forecast - rows.actual_visits).abs().sum() <= 0.6 * mean_error
+
+
+def test_the_earliest_weeks_count_towards_the_trend(spark):
+    def forecast(early_visits: int) -> float:
+        visits = spark.range(420).selectExpr(
+            "'news' AS page_level_cat1",
+            "TIMESTAMP_NTZ '2023-01-02' + make_dt_interval(id) AS activity_timestamp",
+            f"explode(sequence(1, IF(id < 70, {early_visits}, 10)))",
+        )
+        return fetched(forecast_daily_visits(visits)).forecast.sum()
+
+    assert forecast(8) > forecast(12)
+
+
 @pytest.mark.parametrize("history_days", [3, 70])
 def test_a_steady_rhythm_is_forecast_whatever_happens_next(spark, history_days):
     def visits_on(day: int) -> int:

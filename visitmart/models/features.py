@@ -6,15 +6,17 @@ Where rows disagree the greatest value counts, so that neither their order nor r
 from __future__ import annotations
 
 from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from visitmart.operators.keys import surrogate_keys
+from visitmart.operators.skew import salted_join
 
 # Text features are hashed into this many dimensions, however many values they have.
 _HASHED_DIMENSIONS = 512
 
-# The most visited page categories get a dimension each, and all others share one.
-_OWN_DIMENSIONS = 63
-
 # Prices are measured against this one, and count as at most e ** 2 times above or below it.
 _TYPICAL_PRICE = 250_000
 
@@ -54,19 +56,26 @@ def category_counts(web_activity: DataFrame) -> DataFrame:
     return visits.groupBy("agrid20", "category").count()
 
 
+def sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """A Spark ML vector from ascending ``indices`` and their ``values``, without a Python UDF."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored_form = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return F.from_json(F.to_json(F.array(stored_form)), ArrayType(VectorUDT()))[0]
+
+
 def category_shares(counts: DataFrame) -> tuple[DataFrame, int]:
-    """Per consumer their ``visits`` and an array of ``shares`` by category; and its length."""
-    totals = counts.groupBy("category").agg(F.sum("count").alias("total"))
-    top = totals.orderBy(F.desc("total"), "category").take(_OWN_DIMENSIONS)
-    names = F.lit([row.category for row in top]).cast("array<string>")
-    shares = f"transform(sequence(0L, {len(top)}L), at -> coalesce(by_place[at], 0) / visits)"
+    """Per consumer their ``visits`` and a sparse vector of ``shares``; and its length.
+
+    Every category has a dimension of its own.
+    """
+    places = surrogate_keys(counts.select("category").distinct(), "place", start=0)
+    width = places.count()
+    entry = F.struct(F.col("place").cast("int").alias("place"), "count")
     per_consumer = (
-        counts.groupBy("agrid20", F.array_position(names, F.col("category")).alias("place"))
-        .agg(F.sum("count").alias("count"))
+        salted_join(counts, places, "category")
         .groupBy("agrid20")
-        .agg(
-            F.sum("count").alias("visits"),
-            F.map_from_entries(F.collect_list(F.struct("place", "count"))).alias("by_place"),
-        )
+        .agg(F.sum("count").alias("visits"), F.sort_array(F.collect_list(entry)).alias("entries"))
     )
-    return per_consumer.selectExpr("agrid20", "visits", f"{shares} AS shares"), len(top) + 1
+    shares = F.expr("transform(entries.count, count -> count / visits)")
+    vector = sparse_vector(width, F.col("entries.place"), shares)
+    return per_consumer.select("agrid20", "visits", vector.alias("shares")), width

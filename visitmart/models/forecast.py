@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitmart.sources.scratch import materialize
 
-# The level is the median of this many latest weeks, and the trend its change from the median of
-# the weeks before them. Medians pass over an outage or a surge.
-_LEVEL_WEEKS = 8
-_TREND_WEEKS = 24
+# A week counts half as much towards the trend as the one this many weeks after it.
+_HALF_LIFE_WEEKS = 26
+
+# The trend is fitted this often, each time with less weight on the weeks far from the last fit.
+# That passes over an outage or a surge.
+_REFITS = 5
+
+# Added to the variance of the weeks' ages, so that a short history gives next to no slope.
+_SLOPE_DAMPING = 4.0
 
 # A category's weekly rhythm starts as that of all visits, which weighs as much as this many of
 # its own.
@@ -20,8 +25,8 @@ _RHYTHM_PRIOR_VISITS = 2_000
 def forecast_daily_visits(web_activity: DataFrame, horizon_days: int = 28) -> DataFrame:
     """The last ``horizon_days`` of each category: ``actual_visits`` and their ``forecast``.
 
-    The forecast sees only the days before. It is a weekly level with a trend, spread over the days
-    of the week.
+    The forecast sees only the days before. It is a robust linear trend through all earlier weeks,
+    the recent ones weighing most, spread over the days of the week.
     """
     daily = materialize(
         web_activity.selectExpr(
@@ -43,11 +48,36 @@ def forecast_daily_visits(web_activity: DataFrame, horizon_days: int = 28) -> Da
     )
 
 
-def _median_week(first: int, end: int) -> str:
-    """SQL for the median visits of the weeks ``first`` to ``end - 1``, counted back from now."""
-    weeks = [f"sum(IF((-1 - ahead) DIV 7 = {week}, visits, 0))" for week in range(first, end)]
-    ranked = f"sort_array(array({', '.join(weeks)}))"
-    return f"({ranked}[{(len(weeks) - 1) // 2}] + {ranked}[{len(weeks) // 2}]) / 2"
+def _trends(history: DataFrame, weeks: int) -> DataFrame:
+    """Per category the ``level`` of weekly visits at the end, and its ``weekly_change``."""
+    calendar = history.select("category").distinct().selectExpr(
+        "category", f"explode(sequence({-weeks}L, -1L)) AS week", "0L AS visits"
+    )
+    counted = history.selectExpr("category", "floor(ahead / 7) AS week", "visits")
+    rows = (
+        calendar.union(counted.where(F.col("week") >= -weeks))
+        .groupBy("category", F.expr("week + 0.5D AS x"))
+        .agg(F.expr("double(sum(visits)) AS y"))
+    )
+    recency = F.expr(f"pow(2, x / {_HALF_LIFE_WEEKS})")
+
+    def mean(value: str) -> Column:
+        # A category has a row per calendar week, however many visits it has.
+        category = Window.partitionBy("category")
+        return F.sum(F.expr(f"weight * {value}")).over(category) / F.sum("weight").over(category)
+
+    covariance = mean("x * y") - mean("x") * mean("y")
+    slope = covariance / (mean("x * x") - mean("x") ** 2 + _SLOPE_DAMPING)
+    weight = recency
+    for _ in range(_REFITS):
+        rows = (
+            rows.withColumn("weight", weight)
+            .withColumns({"weekly_change": slope, "mean_x": mean("x"), "mean_y": mean("y")})
+            .withColumn("level", F.expr("mean_y - weekly_change * mean_x"))
+            .withColumn("miss", F.expr("abs(y - level - weekly_change * x)"))
+        )
+        weight = recency / (1 + (F.col("miss") / (1 + 3 * mean("miss"))) ** 2)
+    return rows.where("x = -0.5").select("category", "level", "weekly_change")
 
 
 def _forecast(history: DataFrame, history_days: int, horizon_days: int) -> DataFrame:
@@ -67,15 +97,9 @@ def _forecast(history: DataFrame, history_days: int, horizon_days: int) -> DataF
         f"{own} + {_RHYTHM_PRIOR_VISITS * visits / sum(overall)!r}D"
         for own, visits in zip(by_weekday, overall, strict=True)
     )
-    recent, used = min(weeks, _LEVEL_WEEKS), min(weeks, _LEVEL_WEEKS + _TREND_WEEKS)
-    level = _median_week(0, recent)
-    before = _median_week(recent, used) if used >= 2 * _LEVEL_WEEKS else level
-    models = history.groupBy("category").agg(
-        F.expr(f"{level} AS level"),
-        F.expr(f"({level} - {before}) / {used / 2}D AS weekly_change"),
-        F.expr(f"array({rhythm}) AS rhythm"),
-    )
-    week = f"greatest(level + weekly_change * ({recent / 2}D + ahead / 7), 0)"
+    rhythms = history.groupBy("category").agg(F.expr(f"array({rhythm}) AS rhythm"))
+    models = rhythms.join(_trends(history, weeks), "category")
+    week = "greatest(level + weekly_change * (ahead + 0.5D) / 7, 0)"
     share = "rhythm[ahead % 7] / aggregate(rhythm, 0D, (total, part) -> total + part)"
     return models.withColumn("ahead", days).selectExpr(
         "category", "ahead", f"{week} * {share} AS forecast"

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitmart.models.features import hashed_features, held_out, household_features
+from visitmart.operators.keys import surrogate_keys
+from visitmart.operators.skew import salted_join
 from visitmart.plans.current import current_addresses, income_codes
 from visitmart.sources.scratch import materialize
 
-# The model chooses among the commonest codes; a rarer one would never be the likeliest.
-_MOST_CODES = 64
-
 
 def impute_income_code(
     demographics: DataFrame, properties: DataFrame, addresses: DataFrame
@@ -30,20 +29,16 @@ def impute_income_code(
     rows = materialize(hashed_features(rows, [*details.columns[1:], "state"], "features"))
 
     known = rows.where("NOT held_out AND known_code IS NOT NULL")
-    common = known.groupBy("known_code").count().orderBy(F.desc("count"), "known_code")
-    names = [row.known_code for row in common.take(_MOST_CODES)]
-    codes = F.lit(names).cast("array<string>")
-    if len(names) > 1:
-        label = F.array_position(codes, F.col("known_code")) - 1
-        training = known.select(label.alias("label"), "features").where("label >= 0")
+    codes = surrogate_keys(known.select("known_code").distinct(), "label", start=0)
+    if codes.count() > 1:
+        training = salted_join(known, codes, "known_code").select("label", "features")
         learner = LogisticRegression(family="multinomial", regParam=0.002, maxIter=25, tol=1e-4)
         rows = learner.fit(training).transform(rows)
     else:
         rows = rows.withColumn("prediction", F.lit(0))
 
-    predicted = F.get(codes, F.col("prediction").cast("int"))
-    return rows.select(
-        *labels.columns,
-        predicted.alias("predicted_code"),
-        F.coalesce("known_code", predicted).alias("income_code"),
+    predicted = materialize(rows.selectExpr(*labels.columns, "bigint(prediction) AS label"))
+    named = salted_join(predicted, codes.toDF("label", "predicted_code"), "label", "left")
+    return named.selectExpr(
+        *labels.columns, "predicted_code", "coalesce(known_code, predicted_code) AS income_code"
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler, VectorSizeHint
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +14,7 @@ from visitmart.models.features import (
     hashed_features,
     held_out,
     household_features,
+    sparse_vector,
 )
 from visitmart.plans.current import income_codes
 from visitmart.sources.scratch import materialize
@@ -35,9 +36,9 @@ def vehicle_owner_propensity(
     browsing, width = category_shares(materialize(category_counts(web_activity)))
 
     rows = labels.join(details, "agrid20", "left").join(browsing, "agrid20", "left")
-    no_visits = F.array_repeat(F.lit(0.0), width)
+    no_visits = sparse_vector(width, F.array(), F.array())
     rows = rows.withColumns(
-        {"visits": F.log1p("visits"), "shares": array_to_vector(F.coalesce("shares", no_visits))}
+        {"visits": F.log1p("visits"), "shares": F.coalesce("shares", no_visits)}
     )
     rows = hashed_features(rows, [*details.columns[1:], "visits"], "details")
     rows = VectorSizeHint(inputCol="shares", size=width, handleInvalid="optimistic").transform(rows)

@@ -1,14 +1,20 @@
-"""Suggesting sites from what other consumers found around the same point of their browsing."""
+"""Suggesting sites from what consumers of similar taste visit."""
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitmart.operators.keys import surrogate_keys
 from visitmart.operators.ordered import over_groups, row_number
 from visitmart.operators.ranking import top_k_per_group
-from visitmart.operators.skew import salted_join
+from visitmart.operators.skew import salted_join, shuffle_partitions
 from visitmart.sources.scratch import materialize
 
 
@@ -30,33 +36,38 @@ def without_newest(found: DataFrame, min_sites: int = 3) -> DataFrame:
     return found.join(hidden, ["agrid20", "first_visit"], "left_anti")
 
 
-def recommend_domains(
-    found: DataFrame, k: int = 10, window: int = 4, related_per_site: int = 20
-) -> DataFrame:
+def recommend_domains(found: DataFrame, k: int = 10, seed: int = 1) -> DataFrame:
     """``k`` unvisited sites per consumer, or all there are, by ``position`` and falling ``score``.
 
-    Two sites are related when consumers find one within ``window`` discoveries of the other. The
-    model keeps each site's ``related_per_site`` strongest ties, and a candidate's score is the sum
-    of its ties to the consumer's sites. All others score 0 and follow by popularity. Work grows
-    with the discoveries; consumers and sites are never crossed.
+    Implicit ALS learns every consumer's taste from all discoveries, and k-means groups similar
+    tastes. A site's score is the number of consumers in the group who visit it; ties go by
+    popularity. Each group ranks its sites once, and a consumer of n sites walks n + k down that
+    list, so the work grows with the discoveries and consumers are never crossed with sites.
     """
     found = materialize(found)
     # A site's number is its place by popularity. It settles ties and is shorter than its name.
     reach = found.groupBy("domain").agg((-F.count("*")).alias("rarity"))
     chart = materialize(surrogate_keys(reach.select("rarity", "domain"), "site").drop("rarity"))
+    people = surrogate_keys(found.select("agrid20").distinct(), "person")
     known = over_groups(found, ["agrid20"], ["first_visit"], nth=row_number())
+    known = salted_join(known, people, "agrid20", skewed_like=found)
     known = salted_join(known, chart, "domain", skewed_like=found)
-    known = materialize(known.select("agrid20", "site", "nth"))
+    known = materialize(known.select("agrid20", "person", "site", "nth"))
+    known = materialize(salted_join(known, _tastes(known, people.count(), seed), "person"))
 
-    tied = salted_join(known, _related_sites(known, window, related_per_site), "site")
-    # Among the n + k most popular sites are k that a consumer of n sites has not visited.
-    popular = f"explode(IF(nth = 1, sequence(1L, {k + 1}L), array(nth + {k})))"
+    liked = materialize(known.groupBy("taste", "site").agg((-F.count("*")).alias("rarity")))
+    ranked = over_groups(liked, ["taste"], ["rarity", "site"], place=row_number())
+    # Among the first n + k sites of a list are k that a consumer of n sites has not visited.
+    walked = known.selectExpr(
+        "agrid20", "taste", f"explode(IF(nth = 1, sequence(1L, {k + 1}L), array(nth + {k}))) place"
+    )
     candidates = (
-        tied.selectExpr("agrid20", "related AS site", "score", "false AS visited")
-        .union(known.selectExpr("agrid20", popular, "0D", "false"))
+        salted_join(walked, ranked, ["taste", "place"])
+        .selectExpr("agrid20", "site", "double(-rarity) AS score", "false AS visited")
+        .union(walked.selectExpr("agrid20", "place", "0D", "false"))
         .union(known.selectExpr("agrid20", "site", "0D", "true"))
         .groupBy("agrid20", "site")
-        .agg(F.sum("score").alias("score"), F.bool_or("visited").alias("visited"))
+        .agg(F.max("score").alias("score"), F.bool_or("visited").alias("visited"))
         .where("NOT visited")
     )
     best = top_k_per_group(candidates, ["agrid20"], [F.desc("score"), "site"], k)
@@ -64,18 +75,17 @@ def recommend_domains(
     return named.select("agrid20", "position", "domain", "score")
 
 
-def _related_sites(known: DataFrame, window: int, keep: int) -> DataFrame:
-    """Per ``site`` the most ``related`` ones, each with its share of those ties as ``score``."""
-    ahead = known.selectExpr(
-        "agrid20", "site AS earlier", f"explode(sequence(nth + 1, nth + {window})) AS nth"
-    )
-    ties = (
-        ahead.join(known, ["agrid20", "nth"])
-        .selectExpr("stack(2, earlier, site, site, earlier) AS (site, related)")
-        .groupBy("site", "related")
-        .count()
-    )
-    strongest = top_k_per_group(ties, ["site"], [F.desc("count"), "related"], keep)
-    # Shares with the few digits of a float add up exactly, so ties fall alike on every run.
-    share = "double(float(count / sum(count) OVER (PARTITION BY site)))"
-    return materialize(strongest.selectExpr("site", "related", f"{share} AS score"))
+def _tastes(known: DataFrame, people: int, seed: int) -> DataFrame:
+    """Each ``person`` with their ``taste``, one of about as many as each has members."""
+    if people < 4:
+        return known.selectExpr("person", "0 AS taste").distinct()
+    learner = ALS(
+        userCol="person", itemCol="site", ratingCol="visited", implicitPrefs=True,
+        rank=16, alpha=10.0, maxIter=6, seed=seed,
+    ).setNumBlocks(math.isqrt(shuffle_partitions(known)))
+    factors = learner.fit(known.withColumn("visited", F.lit(1.0))).userFactors
+    vectors = factors.select("id", array_to_vector(F.col("features")).alias("factors"))
+    unit_length = Normalizer(inputCol="factors", outputCol="features")
+    directions = materialize(unit_length.transform(vectors).drop("factors"))
+    groups = KMeans(k=math.isqrt(people), maxIter=12, seed=seed).fit(directions)
+    return groups.transform(directions).selectExpr("bigint(id) AS person", "prediction AS taste")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +19,10 @@ def consumer_segments(web_activity: DataFrame, segments: int = 6, seed: int = 1)
     """
     counts = materialize(category_counts(web_activity))
     shares, width = category_shares(counts)
-    if width == 1:
+    if width == 0:
         return shares.selectExpr("agrid20", "visits", "0L AS segment", "0D AS distance")
-    vectors = materialize(shares).withColumn("features", array_to_vector(F.col("shares")))
-    model = KMeans(k=segments, seed=seed, tol=1e-2).fit(vectors)
+    vectors = materialize(shares)
+    model = KMeans(featuresCol="shares", k=segments, seed=seed, tol=1e-2).fit(vectors)
     members = model.transform(vectors).selectExpr("agrid20", "visits", "bigint(prediction) segment")
     return _with_distances(materialize(members), counts)
 
