@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta
 from decimal import Decimal
-from itertools import combinations
+from itertools import combinations, product
 
 from tests import made_up
 from tests.compare import in_order, tuples
@@ -60,13 +60,46 @@ def test_matching_equals_comparing_every_two_names(spark):
     assert people_of(spark, records) == person
 
 
+def test_every_name_of_an_id_counts_at_every_home_that_it_has_had(splitting_spark):
+    rng = random.Random(6)
+    surnames = ["adams", "adam", "young", "younge", "zimmer", "miller", "stone", "ortiz"]
+    names = {f"{n:02}": rng.sample(surnames, rng.randint(1, 3)) for n in range(50)}
+    homes = {one: rng.sample(range(100, 150), rng.randint(1, 3)) for one in names}
+    person = {one: one for one in names}
+    for left, right in combinations(names, 2):
+        alike = any(one_edit_apart(*pair) for pair in product(names[left], names[right]))
+        if alike and set(homes[left]) & set(homes[right]):
+            keep, merge = sorted((person[left], person[right]))
+            person = {one: keep if name == merge else name for one, name in person.items()}
+    records = [(one, "Mary", name, None, None, None) for one in names for name in names[one]]
+    records += [(one, None, None, None, "1 Elm St", str(at)) for one in homes for at in homes[one]]
+    assert 5 < len(set(person.values())) < 45
+    assert people_of(splitting_spark, records) == person
+
+
+def test_sharing_an_address_opting_out_and_a_long_history_flag_nobody(spark):
+    noon, day = datetime(2023, 3, 5, 12), timedelta(days=1)
+    visits = [("pool", f"p{n}", "192.0.2.1", noon) for n in range(15)]
+    visits += [("resident", f"phone{n // 9}", "192.0.2.1", noon + n * day) for n in range(300)]
+    visits += [(f"guest{n}", "kiosk", "192.0.2.2", noon + n * day) for n in range(40)]
+    visits += [(f"shy{n}", OPT_OUT_DEVICE, None, noon) for n in range(12)]
+    columns = ("activity_id", "agrid20", "device_id", "ip_address", "activity_timestamp")
+    rows = [dict(zip(columns, (place, *visit), strict=True)) for place, visit in enumerate(visits)]
+    activity = made_up.table(spark, "wh_web_activity", rows)
+    unused = (made_up.table(spark, name, []) for name in ("wh_geo_location", "wh_devices"))
+    flags = materialize(automation.flag_automated_traffic(activity, *unused))
+    assert in_order(flags.where("flagged").select("visitor")) == [(OPT_OUT_DEVICE,), ("pool",)]
+    assert automation.without_flagged(activity, flags).count() == len(visits) - 15
+
+
 def test_each_signal_flags_its_visitor_and_no_other(spark):
     noon, minute = datetime(2024, 3, 5, 12), timedelta(minutes=1)
     visits = [("person", "d0", noon + 9 * step * minute, 40) for step in range(30)]
     visits += [("burst", "d1", noon, 40)] * 21
     visits += [("sleepless", "d2", noon.replace(hour=hour), 40) for hour in range(24)]
     visits += [("hopper", "d3", noon + 30 * step * minute, 30 + step % 2 * 15) for step in range(8)]
-    visits += [("pool", f"p{step}", None, None) for step in range(11)] + [(None, None, noon, 40)]
+    visits += [("pool", f"p{step}", time, None) for step in range(11) for time in (noon, None)]
+    visits += [(None, None, noon, 40)]
     rows = [
         {"activity_id": place, "geo_id": place, "agrid20": consumer, "device_id": device}
         | {"activity_timestamp": time, "geo_lat": lat and Decimal(lat), "geo_long": Decimal(-100)}
@@ -88,7 +121,7 @@ def test_each_signal_flags_its_visitor_and_no_other(spark):
     kept = automation.without_flagged(activity, flags).groupBy("agrid20").count()
     assert dict(tuples(kept)) == {"person": 30, None: 1}
     months = automation.monthly_human_visits(activity, flags)
-    assert in_order(months) == [(datetime(2024, 3, 1), 84, 31), (None, 11, 0)]
+    assert in_order(months) == [(datetime(2024, 3, 1), 95, 31), (None, 11, 0)]
 
 
 def test_the_pooled_ids_of_the_sample_are_among_few_flagged(spark, large_sample_dir):

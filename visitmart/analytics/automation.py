@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from visitmart.analytics.places import visit_points
 from visitmart.functions.dates import hour_start
 from visitmart.functions.geo import great_circle_km
+from visitmart.functions.text import OPT_OUT_DEVICE
 from visitmart.operators.skew import salted_join
 from visitmart.plans.reports import visits_per_month
 from visitmart.sources.scratch import materialize
@@ -18,7 +19,8 @@ from visitmart.sources.scratch import materialize
 # The kinds of visitor and the visit column that names each.
 VISITOR_COLUMNS = {"consumer": "agrid20", "device": "device_id", "ip": "ip_address"}
 
-# The most that one person, or a household, plausibly reaches on each signal.
+# The most that one person, or a household, plausibly reaches on each signal. None is counted over
+# more than a day, so a long history is no more suspect than a short one.
 HUMAN_LIMITS = {
     "peak_per_minute": 20,
     "peak_per_hour": 200,
@@ -28,6 +30,7 @@ HUMAN_LIMITS = {
     "devices": 10,
     "unknown_devices": 5,
 }
+PERSON_LIMITS = HUMAN_LIMITS | {"devices": 4}
 
 # Nobody travels this far within an hour.
 FAR_APART_KM = 900
@@ -38,6 +41,7 @@ def flag_automated_traffic(
     geo_location: DataFrame,
     devices: DataFrame,
     limits: Mapping[str, int] = HUMAN_LIMITS,
+    consumer_limits: Mapping[str, int] = PERSON_LIMITS,
 ) -> DataFrame:
     """One row per ``kind`` and ``visitor``, with its signals, a ``score`` and the ``reasons``.
 
@@ -45,20 +49,35 @@ def flag_automated_traffic(
     many consumers, devices or unregistered devices, point to an id that pools people. The score
     rises from 0 towards 1 with the strongest signal and passes 0.5 where that passes its limit;
     such a visitor is ``flagged``, and ``reasons`` names the signals beyond their limits.
+
+    What a flagged consumer does is not held against the devices and IP addresses that it shares
+    with others, and the opt-out id is nobody's device.
     """
     registered = devices.select("device_id", F.lit(True).alias("registered")).distinct()
     visits = web_activity.select("activity_id", "activity_timestamp", *VISITOR_COLUMNS.values())
     visits = salted_join(visits, registered, "device_id", "left")
     visits = materialize(visits.join(visit_points(geo_location), "activity_id", "left"))
-    kinds = ", ".join(f"'{kind}', {column}" for kind, column in VISITOR_COLUMNS.items())
-    seen = visits.selectExpr("*", f"stack({len(VISITOR_COLUMNS)}, {kinds}) AS (kind, visitor)")
+    all_counting = visits.withColumn("counts", F.lit(True))
+    consumers = materialize(_judged(all_counting, ["consumer"], consumer_limits))
+    flagged = consumers.where("flagged").selectExpr("visitor AS agrid20", "false AS counts")
+    others = salted_join(visits, flagged, "agrid20", "left").fillna({"counts": True})
+    return consumers.union(_judged(others, ["device", "ip"], limits))
+
+
+def _judged(visits: DataFrame, kinds: Sequence[str], limits: Mapping[str, int]) -> DataFrame:
+    """The visitors of these kinds, scored on those of their visits where ``counts`` is true."""
+    named = ", ".join(f"'{kind}', {VISITOR_COLUMNS[kind]}" for kind in kinds)
+    seen = visits.selectExpr("*", f"stack({len(kinds)}, {named}) AS (kind, visitor)")
     seen = seen.where("visitor IS NOT NULL")
+    timed = seen.where("counts AND activity_timestamp IS NOT NULL")
 
     excess = F.greatest(F.lit(0.0), *(F.col(signal) / limit for signal, limit in limits.items()))
     beyond = (F.when(F.col(signal) > limit, signal) for signal, limit in limits.items())
     return (
-        _company(seen)
-        .join(_pace(seen), ["kind", "visitor"], "left")
+        seen.groupBy("kind", "visitor")
+        .agg(F.count("*").alias("visits"))
+        .join(_company(timed), ["kind", "visitor"], "left")
+        .join(_pace(timed), ["kind", "visitor"], "left")
         .fillna(0)
         .withColumn("score", excess**2 / (1 + excess**2))
         .withColumn("flagged", excess > 1)
@@ -67,14 +86,17 @@ def flag_automated_traffic(
 
 
 def _company(seen: DataFrame) -> DataFrame:
-    """Per visitor its visits and the consumers and devices that it appears with."""
-    pairings = seen.groupBy("kind", "visitor", "agrid20", "device_id", "registered").count()
-    return pairings.groupBy("kind", "visitor").agg(
-        F.sum("count").alias("visits"),
+    """Per visitor the most consumers and devices that it appears with in one day."""
+    pairings = seen.selectExpr(
+        "kind", "visitor", "date(activity_timestamp) AS day", "agrid20", "registered",
+        f"nullif(device_id, '{OPT_OUT_DEVICE}') AS device_id",
+    ).distinct()
+    days = pairings.groupBy("kind", "visitor", "day").agg(
         F.count_distinct("agrid20").alias("consumers"),
         F.count_distinct("device_id").alias("devices"),
         F.expr("count(DISTINCT IF(registered, NULL, device_id)) AS unknown_devices"),
     )
+    return days.groupBy("kind", "visitor").agg(*(F.max(it).alias(it) for it in days.columns[3:]))
 
 
 def _pace(seen: DataFrame) -> DataFrame:
@@ -82,8 +104,7 @@ def _pace(seen: DataFrame) -> DataFrame:
     box = (("south", F.min), ("north", F.max), ("west", F.min), ("east", F.max))
     time = F.col("activity_timestamp")
     minutes = (
-        seen.where(time.isNotNull())
-        .selectExpr("*", "lat AS south", "lat AS north", "long AS west", "long AS east")
+        seen.selectExpr("*", "lat AS south", "lat AS north", "long AS west", "long AS east")
         .groupBy("kind", "visitor", hour_start(time).alias("hour"), F.minute(time))
         .agg(F.count("*").alias("visits"), *(outer(edge).alias(edge) for edge, outer in box))
     )
@@ -110,7 +131,11 @@ def _pace(seen: DataFrame) -> DataFrame:
 
 
 def without_flagged(web_activity: DataFrame, flags: DataFrame) -> DataFrame:
-    """The visits whose consumer, device and IP address are all unflagged in the stored flags."""
+    """The visits whose consumer, device and IP address are all unflagged in the stored flags.
+
+    The opt-out id is always flagged, since it pools people, but says nothing against a visit.
+    """
+    flags = flags.where(f"NOT (kind = 'device' AND visitor = '{OPT_OUT_DEVICE}')")
 
     def leave_out(visits: DataFrame, kind: str) -> DataFrame:
         column = VISITOR_COLUMNS[kind]

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitmart.functions.ordering import sort_key
 from visitmart.functions.text import OPT_OUT_DEVICE, normal_email, plain_letters, plain_street
 from visitmart.operators.components import clusters, star_edges
+from visitmart.operators.pairs import all_matches
 from visitmart.operators.skew import salted_join
-from visitmart.plans.current import current_addresses
 from visitmart.sources.scratch import materialize
 
 
@@ -39,9 +38,10 @@ def match_consumers(consumers: DataFrame, addresses: DataFrame) -> DataFrame:
       character; or
     * they share a full name and a postal code, and their emails or their streets do.
 
-    A shared email or home alone is no match: relatives have those too. Records are never compared
-    in pairs. Texts within one edit of each other have a spelling key in common, so grouping by
-    those keys finds every match, with two keys per character however many ids share a home.
+    Every name of an id counts at every home that it has had. A shared email or home alone is no
+    match: relatives have those too. Ids are never compared in pairs. Texts within one edit of each
+    other have a spelling key in common, so grouping by those keys finds every match, with two keys
+    per character however many ids share a home.
     """
     # Few texts have a near twin. A cheap test finds those that may, and only they get all keys.
     candidates = _sharing(materialize(_evidence(consumers, addresses)), _halves()).drop("key")
@@ -60,33 +60,32 @@ def _evidence(consumers: DataFrame, addresses: DataFrame) -> DataFrame:
         normal_email(F.col("email")).alias("email"),
         F.expr("nullif(trim(agrid15), '') AS household"),
     ).dropna(subset=["agrid20", "name"])
-    place = (
+    homes = addresses.select(
+        "agrid20",
         F.expr("nullif(ltrim('0', trim(zip)), '') AS zip"),
         plain_street(F.col("street_address")).alias("street"),
+    ).dropna(subset=["agrid20", "zip"])
+    people, homes = materialize(people.distinct()), materialize(homes.distinct())
+    anywhere = people.selectExpr(
+        "agrid20",
+        "stack(2, 'email|' || email, name, 'household|' || household, name) AS (anchor, spelling)",
     )
-    # Every name is tried at the id's current home, and every home with one of its names. Trying
-    # all with all would square the rows of an id that pools many people.
-    current_home = current_addresses(addresses, "zip", "street_address").select("agrid20", *place)
-    main_identity = (
-        people.groupBy("agrid20")
-        .agg(F.min(sort_key("name", "email")).alias("main"))
-        .select("agrid20", "main.name", "main.email")
-    )
-    homes = addresses.select("agrid20", *place)
-    by_name = salted_join(people, current_home, "agrid20", "left", skewed_like=consumers)
-    by_home = salted_join(homes, main_identity, "agrid20")
-    records = by_name.unionByName(by_home, allowMissingColumns=True)
-    evidence = records.selectExpr(
+    # An id that pools people has many names and homes. Only names near another id's, and postal
+    # codes that another id has, can lead to a match; what is left of the product is spread.
+    unanchored = F.lit("").alias("anchor")
+    names = people.select("agrid20", "name", "email", unanchored, F.col("name").alias("spelling"))
+    names = _sharing(names, _spelling_keys()).select("agrid20", "name", "email")
+    homes = _sharing(homes, F.array(F.xxhash64("zip"))).drop("key")
+    residents = all_matches(*(materialize(side.distinct()) for side in (names, homes)), ["agrid20"])
+    at_home = residents.selectExpr(
         "agrid20",
-        """stack(5,
-            'email|' || email, name,
-            'household|' || household, name,
+        """stack(3,
             'home|' || zip || '|' || street, name,
             'name and email|' || zip || '|' || name, email,
             'name and street|' || zip || '|' || name, street
-        ) AS (anchor, spelling)""",
+        )""",
     )
-    return evidence.dropna().distinct()
+    return anywhere.union(at_home).dropna().distinct()
 
 
 def _sharing(evidence: DataFrame, keys: Column) -> DataFrame:
