@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import in_order
@@ -69,6 +70,16 @@ def test_refreshed_ranks_equal_ranking_everything_anew(spark, awkward_dir, wareh
     assert written.where("agrid20 >= 'c20'").isEmpty()
 
 
-def test_an_export_replaces_the_one_before(spark, tmp_path):
-    audiences.export_audience(spark.range(5), str(tmp_path))
-    assert in_order(audiences.export_audience(spark.range(1), str(tmp_path))) == [(0,)]
+def test_an_export_replaces_the_one_before_for_every_reader(spark, tmp_path):
+    for rows, files in ((5, 3), (1, 1), (0, 1), (4, 4)):
+        exported = audiences.export_audience(spark.range(0, rows, 1, files), str(tmp_path))
+        for found in (exported, spark.read.parquet(str(tmp_path)), pq.read_table(tmp_path)):
+            assert in_order(found) == [(number,) for number in range(rows)]
+        assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == rows
+
+
+def test_an_export_refuses_a_folder_with_other_content(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        audiences.export_audience(spark.range(1), str(tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]

@@ -12,8 +12,8 @@ from visitmart.operators.ordered import over_groups, running_sum
 from visitmart.operators.skew import salted_join
 from visitmart.plans.current import current_addresses, current_prices, income_codes
 from visitmart.schema import INTEREST_LISTS
+from visitmart.sources.exports import write_export
 from visitmart.sources.scratch import materialize
-from visitmart.sources.warehouse import Warehouse
 
 AUDIENCE = "audience"
 BUYING_CATEGORIES = ("financing", QUOTE)
@@ -161,4 +161,4 @@ def campaign_audience(
 
 def export_audience(audience: DataFrame, folder: str) -> DataFrame:
     """Make ``audience`` the export in ``folder``, in place of any earlier one, and read it back."""
-    return Warehouse(audience.sparkSession, folder).replace(AUDIENCE, audience)
+    return write_export(audience, folder, AUDIENCE)
