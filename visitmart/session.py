@@ -20,11 +20,6 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Joins that multiply rows would otherwise write files of many gigabytes.
     "spark.sql.files.maxRecordsPerFile": "10000000",
-    # Streams remember every delivery they have seen, which does not fit on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One build or stream batch has more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each expression costs more than building it.

@@ -17,6 +17,7 @@ from visitmart.streaming.runner import concerning, first_arrivals, start
 
 SESSIONS = "sessions"
 CONSUMER_STATE = "consumer_state"
+SEEN_DELIVERIES = "seen_deliveries"
 
 
 def stream_sessions(
@@ -90,15 +91,15 @@ def stream_consumer_state(
 ) -> list[StreamingQuery]:
     """Keep each consumer's number of visits, first and last visit, and latest email.
 
-    A row that is sent again counts once, whenever it comes: the stream remembers a digest of every
-    row. ``email_time`` is stored so that a late visit cannot displace a newer email.
+    A row that is sent again counts once, whenever it comes: ``SEEN_DELIVERIES`` keeps a digest of
+    every row. ``email_time`` is stored so that a late visit cannot displace a newer email.
     """
     columns = """agrid20 string, visits long, first_visit timestamp_ntz, last_visit timestamp_ntz,
                  email string, email_time timestamp_ntz"""
     warehouse.create(CONSUMER_STATE, columns, key=["agrid20"])
 
     def merge(batch: DataFrame, load: Load) -> None:
-        visits = batch.selectExpr(
+        visits = first_arrivals(batch, warehouse, SEEN_DELIVERIES, load).selectExpr(
             "agrid20",
             "1L AS visits",
             "activity_timestamp AS first_visit",
@@ -112,7 +113,7 @@ def stream_consumer_state(
 
     digest = F.unhex(F.sha2(F.to_json(F.array(*FEED_COLUMNS)), 256)).alias("digest")
     rows = deliveries.where("agrid20 IS NOT NULL").select(digest, "agrid20", visit_time(), "email")
-    return [start(first_arrivals(rows), warehouse, CONSUMER_STATE, merge, "update", every)]
+    return [start(rows, warehouse, CONSUMER_STATE, merge, every=every)]
 
 
 def _combined(states: DataFrame) -> DataFrame:

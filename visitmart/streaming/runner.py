@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from visitmart.operators.skew import salted_join
 from visitmart.schema import FEED_COLUMNS
-from visitmart.sources.scratch import scratch_scope
+from visitmart.sources.scratch import materialize, scratch_scope
 from visitmart.sources.warehouse import Load, Warehouse
 
 DELIVERY_SCHEMA = "".join(f"{name} string, " for name in FEED_COLUMNS) + "received_at timestamp_ntz"
@@ -85,16 +85,15 @@ def concerning(stored: DataFrame, arrived: DataFrame, key: str) -> DataFrame:
     return salted_join(stored, arrived.select(key).distinct(), key, "left_semi")
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of ``stream`` once, in the batch in which it first arrives; update mode.
+def first_arrivals(batch: DataFrame, warehouse: Warehouse, memory: str, load: Load) -> DataFrame:
+    """The distinct rows of ``batch`` whose ``digest`` came in no earlier batch.
 
-    ``dropDuplicates`` would send all copies of a row to one task. As an aggregation they are merged
-    before the shuffle. A batch has one timestamp, so a row is new while it has seen only that one.
+    The table ``memory`` keeps each digest with the number of its first batch, so a batch that is
+    offered again after a failure gives the same rows.
     """
-    return (
-        stream.withColumn("_batch", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch") == F.max("_batch")).alias("_new"))
-        .where("_new")
-        .drop("_new")
-    )
+    warehouse.create(memory, "digest binary, batch bigint")
+    arrived = materialize(batch.distinct())
+    earlier = warehouse.read(memory).where(F.col("batch") < load.batch)
+    new = materialize(arrived.join(concerning(earlier, arrived, "digest"), "digest", "left_anti"))
+    warehouse.append(memory, new.selectExpr("digest", f"{load.batch}L AS batch"), load)
+    return new
