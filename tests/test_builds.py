@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 from tests import made_up
 from tests.compare import in_order, tuples
 from visitmart import cli
-from visitmart.plans import builds, reports
-from visitmart.sources.inputs import FEED
+from visitmart.plans import builds, maintenance, reports
+from visitmart.quality.constraints import is_clean, violation_summary
+from visitmart.quality.enforcement import REJECTED_PREFIX, enforce_constraints
+from visitmart.schema import STAR, TABLES
+from visitmart.sources.catalog import describe_schema
+from visitmart.sources.inputs import FEED, read_entities
 from visitmart.sources.warehouse import Warehouse
 
 _PERSON = (
@@ -135,6 +139,53 @@ def test_sql_and_queries_on_the_command_line(spark, built, sample_dir, capsys):
     assert all(text in printed for text in ("facts=12", "|Android", "quote_funnel"))
 
 
+def test_another_session_reads_the_published_tables_by_name(spark, feed, warehouse):
+    other = spark.newSession()
+    builds.publish_catalog(feed, warehouse, "mart")
+    described = describe_schema(other, "mart").collect()
+    assert {row.table_name: row.row_count for row in described} == ROW_COUNTS
+    for name, table in TABLES.items():
+        columns = [(r.position, r.column_name, r.data_type) for r in described if r[0] == name]
+        assert sorted(columns) == [(n, *field[:2]) for n, field in enumerate(table.fields, 1)]
+    assert [row.null_rows for row in described if row[:2] == ("consumers", "email")] == [1]
+
+    builds.publish_catalog(feed.where("agrid20 = 'B'"), warehouse, "mart")
+    assert tuples(other.sql("SELECT first_name FROM mart.consumers")) == [("Bo",)]
+    assert other.sql("SELECT count(*) FROM mart.fact_marketing").first()[0] == 4
+
+
+def test_enforcing_leaves_no_violation_and_loses_no_row(spark, awkward_dir, warehouse):
+    given = read_entities(spark, awkward_dir)
+    enforce_constraints(given, warehouse)
+    assert is_clean(violation_summary({name: warehouse.read(name) for name in given}))
+    for name, rows in given.items():
+        rejected = warehouse.read(REJECTED_PREFIX + name).drop("outcome")
+        assert in_order(warehouse.read(name).union(rejected)) == in_order(rows)
+
+
+def test_adding_a_feed_and_erasing_a_consumer_change_no_other_key(spark, feed, warehouse):
+    def star_rows() -> dict[str, set]:
+        return {name: set(tuples(warehouse.read(name).drop("user_visit_rank"))) for name in STAR}
+
+    builds.normalize_feed(feed.where("agrid20 < 'D'"), warehouse)
+    with pytest.raises(LookupError, match="build_maintained_star"):
+        maintenance.fact_with_origins(warehouse)
+    assert cli.main(["star", warehouse.root, "--maintained"], spark) == 0
+    first = star_rows()
+    maintenance.append_fact_rows(feed.where("agrid20 >= 'D'"), warehouse, "late")
+    enlarged = star_rows()
+    assert all(first[name] < enlarged[name] for name in STAR if name != "dim_source")
+    assert all(len(enlarged[name]) == ROW_COUNTS[name] for name in STAR)
+
+    # Ed's profile and Di's point in Reno had given Ann's visits more rows, which now go again.
+    maintenance.erase_consumers(feed.where("agrid20 >= 'D'"), warehouse)
+    maintenance.append_fact_rows(feed.where("agrid20 >= 'D'"), warehouse, "late")
+    assert star_rows() == first
+    ranks = maintenance.fact_with_origins(warehouse).select("agrid20", "user_visit_rank")
+    assert in_order(ranks) == [("A", 1), ("A", 2), *(("B", rank) for rank in range(1, 5))]
+    assert in_order(warehouse.read("devices")) == [("d1", "IDFA"), ("d2", "GAID")]
+
+
 def test_a_missing_column_fails_the_build(feed, warehouse):
     with pytest.raises(ValueError, match="lacks the columns email, geolat"):
         builds.build_warehouse(feed.drop("email", "geolat"), warehouse)

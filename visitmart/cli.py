@@ -8,10 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from visitmart.catalog import QUERIES
-from visitmart.plans import builds, incremental, reports
+from visitmart.plans import builds, incremental, maintenance, reports
 from visitmart.quality.constraints import is_clean, violation_summary
-from visitmart.schema import ENTITIES, TABLES
+from visitmart.quality.enforcement import enforce_constraints
+from visitmart.schema import ENTITIES, STAR, TABLES
 from visitmart.session import get_session
+from visitmart.sources.catalog import publish_views
 from visitmart.sources.inputs import read_source
 from visitmart.sources.scratch import materialize, scratch_scope
 from visitmart.sources.warehouse import Warehouse
@@ -49,7 +51,10 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> bool:
 def _append(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Add a new feed to the stored entities."""
     feed = read_source(spark, options.source, options.format)
-    counts = incremental.append_feed(feed, Warehouse(spark, options.warehouse), options.load_id)
+    warehouse = Warehouse(spark, options.warehouse)
+    job = maintenance.append_fact_rows if options.star else incremental.append_feed
+    job(feed, warehouse, options.load_id)
+    counts = warehouse.row_counts(list(TABLES if options.star else ENTITIES))
     _deliver(counts.orderBy("table_name"), options)
     return True
 
@@ -57,8 +62,35 @@ def _append(spark: SparkSession, options: argparse.Namespace) -> bool:
 def _star(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Rebuild the dimensions and the fact from the stored entities."""
     warehouse = Warehouse(spark, options.warehouse)
-    counts = builds.build_star_schema({name: warehouse.read(name) for name in ENTITIES}, warehouse)
-    _deliver(counts.orderBy("table_name"), options)
+    if options.maintained:
+        maintenance.build_maintained_star(warehouse)
+    else:
+        builds.build_star_schema({name: warehouse.read(name) for name in ENTITIES}, warehouse)
+    _deliver(warehouse.row_counts(list(STAR)).orderBy("table_name"), options)
+    return True
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Erase the consumers who opted out from staging, the entities and a maintained star."""
+    warehouse = Warehouse(spark, options.warehouse)
+    maintenance.erase_consumers(maintenance.opted_out(warehouse.read("web_activity")), warehouse)
+    _deliver(warehouse.row_counts(list(TABLES)).orderBy("table_name"), options)
+    return True
+
+
+def _enforce(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Copy the entities to another warehouse, setting aside the rows that break a constraint."""
+    source, target = Warehouse(spark, options.warehouse), Warehouse(spark, options.target)
+    outcomes = enforce_constraints({name: source.read(name) for name in ENTITIES}, target)
+    _deliver(outcomes.orderBy("table_name", "outcome"), options)
+    return True
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Make the current tables readable by name in a schema of Spark's catalog."""
+    warehouse = Warehouse(spark, options.warehouse)
+    stored = [name for name in builds.ALL_LAYERS if name in warehouse.tables()]
+    publish_views(warehouse, options.schema, stored)
     return True
 
 
@@ -133,7 +165,17 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--strict", action="store_true", help="publish only if all checks pass")
     append = command(_append, loading, output)
     append.add_argument("--load-id", required=True, help="names the feed; a repeat does nothing")
-    command(_star, output).add_argument("warehouse")
+    append.add_argument("--star", action="store_true", help="extend a maintained star as well")
+    star = command(_star, output)
+    star.add_argument("warehouse")
+    star.add_argument("--maintained", action="store_true", help="allow append --star and erase")
+    command(_erase, output).add_argument("warehouse")
+    enforce = command(_enforce, output)
+    enforce.add_argument("warehouse")
+    enforce.add_argument("target")
+    publish = command(_publish)
+    publish.add_argument("warehouse")
+    publish.add_argument("schema")
     command(_report, output).add_argument("warehouse")
     command(_check, output).add_argument("warehouse")
     sql = command(_sql, output)

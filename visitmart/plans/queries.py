@@ -7,6 +7,7 @@ warehouse of your own.
 
 from __future__ import annotations
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,19 @@ from pyspark.sql import functions as F
 
 from visitmart.operators import keys
 from visitmart.operators.skew import salted_join
-from visitmart.plans import builds, entities, history, incremental, reports, rollups, star
-from visitmart.schema import FACT_MARKETING, STAGING
+from visitmart.plans import (
+    builds,
+    entities,
+    history,
+    incremental,
+    maintenance,
+    reports,
+    rollups,
+    star,
+)
+from visitmart.schema import ENTITIES, FACT_MARKETING, STAGING, TABLES, WEB_ACTIVITY
 from visitmart.session import side_by_side
+from visitmart.sources.catalog import describe_schema
 from visitmart.sources.inputs import (
     DELIVERIES,
     FEED,
@@ -25,7 +36,8 @@ from visitmart.sources.inputs import (
     read_entity,
     read_feed,
 )
-from visitmart.sources.tables import highest_key
+from visitmart.sources.scratch import materialize, scratch_scope
+from visitmart.sources.tables import highest_key, next_key
 from visitmart.sources.warehouse import Warehouse
 
 PREVIEW_ROWS = 100
@@ -56,6 +68,13 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return builds.build_warehouse(read_feed(spark, data_dir), Warehouse.scratch(spark))
 
 
+def publish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse into a new catalog schema; its columns as another session finds them."""
+    schema = f"visitmart_{uuid.uuid4().hex}"
+    builds.publish_catalog(read_feed(spark, data_dir), Warehouse.scratch(spark), schema)
+    return describe_schema(spark.newSession(), schema)
+
+
 def resume_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build in two sittings: the second finds the entities in storage and adds the star."""
     feed, first, run_id = read_feed(spark, data_dir), Warehouse.scratch(spark), "two-sittings"
@@ -152,12 +171,8 @@ def dim_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_marketing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact and its dimensions; its rows, with the values behind their keys."""
-    warehouse = _modelled(spark, data_dir, *builds.FACT_DIMENSIONS)
-    fact = star.fact_marketing(
-        **read_entities(spark, data_dir, *builds.FACT_INPUTS),
-        **{name: warehouse.read(name) for name in builds.FACT_DIMENSIONS},
-        traced=True,
-    )
+    warehouse = Warehouse.scratch(spark)
+    fact = materialize(builds.traced_fact(read_entities(spark, data_dir), warehouse))
     warehouse.replace(FACT_MARKETING.name, FACT_MARKETING.conform(fact))
     return fact
 
@@ -253,6 +268,31 @@ def append_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.append_feed(read_feed(spark, data_dir), warehouse, load_id=FEED)
 
 
+def append_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the feed to the stored star; the kept and new fact rows per consumer and visit time."""
+    warehouse = _starting_from(spark, data_dir, *(name for name in ENTITIES if name != "devices"))
+    maintenance.build_maintained_star(warehouse)
+    first_new = [next_key(warehouse, table) for table in (FACT_MARKETING, WEB_ACTIVITY)]
+    maintenance.append_fact_rows(read_feed(spark, data_dir), warehouse, load_id=FEED)
+    return maintenance.fact_growth(warehouse, *first_new)
+
+
+def erase_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase those who opted out from the stored entities and their star; the rows per table."""
+    erased = Warehouse.scratch(spark)
+    # Leaving the scope deletes the first copies, and so every file that held an erased row.
+    with scratch_scope():
+        first = _starting_from(spark, data_dir)
+        maintenance.build_maintained_star(first)
+        before = first.row_counts(list(TABLES)).toDF("table_name", "rows_before").toArrow()
+        consumer_ids = maintenance.opted_out(first.read("web_activity"))
+        maintenance.erase_consumers(consumer_ids, first, target=erased)
+    counts = spark.createDataFrame(before).join(erased.row_counts(list(TABLES)), "table_name")
+    return counts.selectExpr(
+        "table_name", "rows_before", "rows_before - row_count rows_erased", "row_count rows_after"
+    )
+
+
 def _with_previous_id(table: DataFrame, key: str, last_before: int) -> DataFrame:
     previous_id = F.when(F.col(key) <= last_before, F.col(key)).alias("previous_id")
     return table.select(key, previous_id, *table.columns[1:])

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from visitmart.functions.sql import BRAND, compact_date_of, date_of, time_of
+from visitmart.functions.text import OPT_OUT_DEVICE
 from visitmart.schema import (
     ADDRESSES,
     CONSUMERS,
@@ -16,6 +17,7 @@ from visitmart.schema import (
     IDENTITY_COLUMNS,
     INTEREST_LISTS,
     STAR,
+    TABLES,
     Table,
 )
 
@@ -49,7 +51,7 @@ staging AS (FROM visit_feed),
 consumers AS (SELECT {_IDENTITY} FROM staging GROUP BY ALL),
 devices AS (
     SELECT deviceid AS device_id, devicetype AS device_type FROM staging
-    GROUP BY ALL HAVING count(deviceid) > 0),
+    WHERE deviceid IS NOT NULL GROUP BY ALL),
 addresses AS {_numbered("address_id", _addresses_of("staging"))},
 demographics AS (
     SELECT agrid20, demo_estimatedincomecode AS estimated_income_code,
@@ -168,7 +170,7 @@ STORED_STAR_ROLLUP = FROM_FEED + _ROLLUP
 _REPORTS = f""",
 incomes AS (
     SELECT estimated_income_code, count(agrid20) AS consumer_count FROM demographics
-    GROUP BY ALL HAVING count(estimated_income_code) > 0),
+    WHERE estimated_income_code IS NOT NULL GROUP BY ALL),
 months AS (
     SELECT date_trunc('month', activity_timestamp)::TIMESTAMP AS activity_date,
            count(*) AS total_visits
@@ -260,6 +262,58 @@ def _rows_after_feed(table: Table) -> str:
 
 APPEND_FEED = FROM_FEED + " UNION ALL ".join(map(_rows_after_feed, ENTITIES.values()))
 
+_NEW_IDS = """activity_id + (
+    SELECT coalesce(max(activity_id), 0)
+    FROM (FROM wh_web_activity UNION ALL BY NAME FROM wh_geo_location))"""
+
+
+def _enlarged(table: Table) -> str:
+    columns = ", ".join(table.columns if table.name == "web_activity" else table.given_columns)
+    stored = f"SELECT {columns} FROM wh_{table.name}"
+    if "activity_id" in table.columns:
+        added = f"SELECT {columns.replace('activity_id', _NEW_IDS)} FROM {table.name}"
+    else:
+        added = f"SELECT {columns} FROM {table.name} EXCEPT {stored}"
+    return f"{table.name} AS ({stored} UNION ALL (WITH {_LOADED_ENTITIES} {added}))"
+
+
+APPEND_FACT_ROWS = f"""
+WITH kept AS (
+    {FROM_STORED}
+    SELECT [agrid20, activity_timestamp::TEXT] AS moment, count(*) AS kept
+    FROM step_6 GROUP BY ALL),
+{", ".join(map(_enlarged, ENTITIES.values()))}, {_STAR},
+ranked AS (
+    SELECT *, [agrid20, activity_timestamp::TEXT] AS moment,
+           activity_id IN (SELECT activity_id FROM wh_web_activity) AS earlier,
+           row_number() OVER (PARTITION BY agrid20 ORDER BY activity_timestamp) AS place
+    FROM step_6)
+SELECT agrid20, activity_timestamp AS visit_timestamp, coalesce(max(kept), 0) AS kept_rows,
+       count(*) FILTER (earlier) - kept_rows AS gained_rows,
+       count(*) FILTER (NOT earlier) AS feed_rows, count(purchase_price) AS priced_rows,
+       count(DISTINCT consumer_id) AS profiles, count(DISTINCT geo_id) AS places,
+       min(place) AS first_rank, max(place) AS last_rank
+FROM ranked LEFT JOIN kept USING (moment) GROUP BY agrid20, activity_timestamp"""
+
+_REMAINING = "".join(
+    f"{name} AS (FROM wh_{name} ANTI JOIN erased USING (agrid20)), "
+    for name, table in ENTITIES.items()
+    if "agrid20" in table.columns
+)
+ERASE_CONSUMERS = f"""
+WITH before AS ({FROM_STORED} {_row_counts(TABLES)}),
+erased AS (
+    FROM wh_web_activity
+    WHERE agrid20 IN (SELECT agrid20 FROM wh_web_activity WHERE device_id = '{OPT_OUT_DEVICE}')),
+{_REMAINING}
+geo_location AS (FROM wh_geo_location ANTI JOIN erased USING (activity_id)),
+unused AS (FROM erased ANTI JOIN web_activity USING (device_id)),
+devices AS (FROM wh_devices ANTI JOIN unused USING (device_id)),
+{_STAR}
+SELECT table_name, before.row_count AS rows_before, rows_before - after.row_count AS rows_erased,
+       after.row_count AS rows_after
+FROM before JOIN ({_row_counts(TABLES)}) after USING (table_name)"""
+
 APPEND_WEB_ACTIVITY = f"""
 SELECT * RENAME (activity_id AS previous_id) FROM wh_web_activity
 UNION ALL SELECT NULL, * FROM ({LOAD_WEB_ACTIVITY})"""

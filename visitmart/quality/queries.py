@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitmart.plans import star
-from visitmart.quality import audits, constraints, fact_audit, quarantine
+from visitmart.quality import audits, constraints, enforcement, fact_audit, quarantine
 from visitmart.sources.inputs import (
     ENTITY_PREFIX,
     read_deliveries,
@@ -39,6 +39,12 @@ def check_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     return _named_as_stored(findings, "table_name")
 
 
+def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the entities into rows that keep every declaration and rejected ones; their counts."""
+    tables, warehouse = read_entities(spark, data_dir), Warehouse.scratch(spark)
+    return _named_as_stored(enforcement.enforce_constraints(tables, warehouse), "table_name")
+
+
 def quarantine_bad_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the deliveries into accepted and quarantined rows; show the numbers of both."""
     warehouse = Warehouse.scratch(spark)

@@ -56,6 +56,31 @@ SELECT *, sum(key_violations + orphan_values + long_values) OVER () = 0 AS publi
 FROM ({_all_of(map(_findings, TABLES.values()))})"""
 
 
+def _judged(table: Table) -> str:
+    too_long = " OR ".join(f"length({name}) > {limit}" for name, limit in table.limits.items())
+    orphan = " OR ".join(
+        f"""{key} IS NOT NULL
+            AND {key} NOT IN (SELECT {key} FROM judged_{parent} WHERE outcome = 'kept')"""
+        for key, parent in table.parents.items()
+    )
+    return f"""judged_{table.name} AS (
+    SELECT *, row_number() OVER (PARTITION BY {table.key}, fault ORDER BY missing) AS nth,
+           coalesce(fault, if(nth = 1, 'kept', 'duplicate_key')) AS outcome
+    FROM (SELECT *, {" + ".join(f"({name} IS NULL)::INT" for name in table.columns)} AS missing,
+                 CASE WHEN {table.key} IS NULL THEN 'null_key' WHEN {too_long} THEN 'too_long'
+                      WHEN {orphan or "false"} THEN 'orphan' END AS fault
+          FROM wh_{table.name}))"""
+
+
+ENFORCE_CONSTRAINTS = f"WITH {', '.join(map(_judged, ENTITIES.values()))}" + _all_of(
+    f"""
+    SELECT 'wh_{name}' AS table_name, outcome, count(*) AS row_count,
+           count(DISTINCT {table.key}) AS distinct_keys, sum(missing)::BIGINT AS null_values
+    FROM judged_{name} GROUP BY outcome"""
+    for name, table in ENTITIES.items()
+)
+
+
 def _number(name: str) -> str:
     bare = f"trim({name}, ' ')"
     is_number = rf"regexp_full_match({bare}, '[+-]?\d+(\.\d+)?')"
