@@ -91,6 +91,7 @@ def train_quality_model(
     max_examples: int = 40_000,
     shard_examples: int = 2_000,
     epochs: int = 3,
+    max_tasks: int = 10,
     ftrl: Ftrl = Ftrl(),
     seed: int = 0,
 ) -> np.ndarray:
@@ -99,6 +100,8 @@ def train_quality_model(
     At most ``max_examples`` labels, drawn by a seeded hash of their id, are used. Other label
     values and null ids are ignored, a repeated label counts once, and a null text is an empty one.
     Without examples all weights are zero. The result does not depend on the inputs' layout.
+
+    Up to ``max_tasks`` tasks share the shards, and each sends back 8 MB of changes per epoch.
     """
     drawn = (
         labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
@@ -117,7 +120,7 @@ def train_quality_model(
         docs.select("doc_id", utf8("text").alias("text"))
         .join(F.broadcast(docs.sparkSession.createDataFrame(drawn)), "doc_id")
         .withColumn("shard", F.pmod("draw", F.lit(shards)).cast("int"))
-        .repartitionById(shards, "shard")
+        .repartitionById(min(shards, max_tasks), "shard")
         .sortWithinPartitions("shard", "draw", "quality", "text")
         .select("shard", "text", "quality")
         .persist(StorageLevel.DISK_ONLY)
@@ -131,29 +134,23 @@ def train_quality_model(
 
 
 def _summed_changes(examples: DataFrame, state: np.ndarray, ftrl: Ftrl) -> np.ndarray:
-    """One epoch: every shard starts from ``state``, and Spark adds up what they change."""
+    """One epoch: every shard starts from ``state``, and what they change is added up."""
     shared = examples.sparkSession.sparkContext.broadcast(state)
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        changes = np.zeros_like(shared.value)
         for _, shard in groupby(rows_of(batches), itemgetter(0)):
             own = shared.value.copy()
             for _, text, label in shard:
                 ftrl.update(own, *hashed_features(text), label)
-            # Rounded to single precision, the changes add up alike in any order.
-            z, n = (own - shared.value).astype(np.float32)
-            slots = np.flatnonzero(z)
-            yield pa.record_batch({"slot": slots, "z": z[slots], "n": n[slots]})
-
-    sums = (
-        examples.mapInArrow(learn, "slot long, z float, n float")
-        .groupBy("slot")
-        .agg(F.sum("z").alias("z"), F.sum("n").alias("n"))
-        .toArrow()
-    )
+            changes += own - shared.value
+        yield pa.record_batch({"changes": [changes.astype("<f4").tobytes()]})
+
+    total = np.zeros_like(state)
+    for changes in examples.mapInArrow(learn, "changes binary").toArrow()["changes"]:
+        total += np.frombuffer(changes.as_buffer(), "<f4").reshape(state.shape)
     shared.destroy()
-    changes = np.zeros_like(state)
-    changes[:, sums["slot"].to_numpy()] = sums["z"].to_numpy(), sums["n"].to_numpy()
-    return changes
+    return total
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
