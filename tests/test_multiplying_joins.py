@@ -63,7 +63,8 @@ def test_the_locations_of_one_busy_minute_are_made_once_by_many_tasks(spark, lar
     feed = feed_of(spark, 2000, agrid20="'c'", geocity="'Reno'")
     tasks = rows_per_task(entities.geo_location(feed, entities.web_activity(feed)), "geo_id")
     assert sum(tasks) == 2000**2 and max(tasks) < sum(tasks) / 4
-    assert largest_intermediate() <= 2000
+    # Only the two sides are stored on the way, never their pairs.
+    assert largest_intermediate() == 2 * 2000
 
 
 @pytest.mark.parametrize("visitors", [1, 1000])

@@ -29,7 +29,7 @@ def assign_keys(rows: DataFrame, name: str, start: int = 1, stored: bool = False
     ``stored=True`` saves the copy that fixes their places. It is right when ``rows`` is a Parquet
     table or a projection of one, with no row filtered out.
     """
-    placed = (_with_position if stored else _stored_with_position)(rows, file_order=F.lit(0))
+    placed = _with_position(rows if stored else materialize(rows), file_order=F.lit(0))
     return placed.select((F.col("_position") + start).alias(name), *rows.columns)
 
 
@@ -42,8 +42,8 @@ def surrogate_keys(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
     in_order = rows.withColumn("_origin", F.spark_partition_id()).orderBy(
         *nulls_last(*rows.columns, "_origin")
     )
-    marked = in_order.withColumn("_at", F.monotonically_increasing_id())
-    placed = _stored_with_position(marked, file_order=F.min("_at"))
+    stored = materialize(in_order.withColumn("_at", F.monotonically_increasing_id()))
+    placed = _with_position(stored, file_order=F.min("_at"))
     return placed.select((F.col("_position") + start).alias(name), *rows.columns)
 
 
@@ -67,7 +67,7 @@ def with_owner_bucket(rows: DataFrame, *owner: str) -> DataFrame:
     return rows.withColumn("_bucket", F.pmod(F.xxhash64(*owner), F.lit(buckets)))
 
 
-def bucket_offsets(rows: DataFrame, size: Column | str) -> tuple[DataFrame, int]:
+def bucket_offsets(rows: DataFrame, size: str) -> tuple[DataFrame, int]:
     """Each ``_bucket`` with ``_before``, the ``size`` of all buckets before it; and the total."""
     buckets = rows.groupBy("_bucket").agg(F.sum(size).alias("size")).toArrow().sort_by("_bucket")
     offsets = F.broadcast(_offsets(rows.sparkSession, buckets, "_bucket"))
@@ -80,17 +80,19 @@ def _offsets(spark: SparkSession, parts: pa.Table, key: str) -> DataFrame:
     return spark.createDataFrame(pa.table({key: parts[key], "_before": before}))
 
 
-def _stored_with_position(rows: DataFrame, file_order: Column) -> DataFrame:
-    stored = materialize(rows)
-    if len(stored.inputFiles()) > 1:
-        return _with_position(stored, file_order)
-    # A single file that was written just now is whole, and has no file before it.
-    return stored.withColumn("_position", F.col("_metadata.row_index"))
+def _is_one_whole_file(stored: DataFrame) -> bool:
+    """Whether the plan only projects the rows of a single file, so that none can be missing."""
+    bare = stored.select(F.lit(1))._jdf.queryExecution().optimizedPlan()
+    is_scan = bare.nodeName() == "Project" and bare.child().nodeName() == "LogicalRelation"
+    return is_scan and len(stored.inputFiles()) == 1
 
 
 def _with_position(stored: DataFrame, file_order: Column) -> DataFrame:
     """Add ``_position``, from 0, with files in order of the aggregate ``file_order`` and name."""
     placed = stored.withColumn("_position", F.col("_metadata.row_index"))
+    if _is_one_whole_file(stored):
+        return placed
+
     placed = placed.withColumn("_file", F.xxhash64("_metadata.file_path"))
     summaries = placed.groupBy("_file", "_metadata.file_name").agg(
         F.count("*").alias("size"),

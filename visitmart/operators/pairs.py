@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from visitmart.operators.keys import bucket_offsets, with_owner_bucket
 from visitmart.operators.skew import HotKeys
+from visitmart.sources.scratch import materialize
 
 
 def _stacked(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -19,13 +20,10 @@ def _stacked(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFram
     return both.dropna(subset=keys)
 
 
-def _counted(stacked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return stacked.groupBy(*keys).agg(F.expr("sum(_left) _lefts"), F.expr("sum(_right) _rights"))
-
-
 def all_matches(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``left.join(right, keys)`` for sides of distinct rows, both of which are read twice."""
-    sizes = _counted(_stacked(left, right, keys), keys)
+    by_key = _stacked(left, right, keys).groupBy(*keys)
+    sizes = by_key.agg(F.sum("_left").alias("_lefts"), F.sum("_right").alias("_rights"))
     return HotKeys.by_output(sizes, keys, matches="_rights", copies="_lefts").join(left, right)
 
 
@@ -38,22 +36,23 @@ def numbered_matches(
     matches, and each right row has its place in such a run. So the result can go straight to disk.
     One task numbers the k rows of a key; its k times k pairs are made by many.
     """
-    stacked = with_owner_bucket(_stacked(left, right, keys), *keys)
-    sizes = _counted(stacked, ["_bucket", *keys])
-    offsets, total = bucket_offsets(sizes, F.expr("_lefts * _rights"))
-
-    in_bucket = Window.partitionBy("_bucket")
-    same_key = in_bucket.orderBy(*keys).rangeBetween(Window.currentRow, Window.currentRow)
-    details = [column for column in left.columns if column not in keys]
-    so_far = in_bucket.orderBy(*keys, *details).rowsBetween(Window.unboundedPreceding, 0)
-    runs = (
-        stacked.withColumn("_run", F.sum("_right").over(same_key))
-        .where("_left = 1")
-        .withColumn("_end", F.sum("_run").over(so_far))
-        .join(offsets, "_bucket")
-        .selectExpr(*left.columns, "_before + _end - _run AS _first")
+    in_bucket = Window.partitionBy("_bucket").orderBy(*keys)
+    same_key = in_bucket.rangeBetween(Window.currentRow, Window.currentRow)
+    so_far = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    matches, run = F.col("_matches"), F.expr("_left * _matches")
+    # A key's right rows have consecutive numbers, so their remainders are all different.
+    in_run = F.sum("_right").over(so_far) % matches
+    place = F.when(run > 0, F.sum(run).over(so_far) - run).otherwise(in_run)
+    placed = materialize(
+        with_owner_bucket(_stacked(left, right, keys), *keys)
+        .withColumn("_matches", F.sum("_right").over(same_key))
+        .where(matches > 0)
+        .withColumn("_place", place)
+    )
+    runs = placed.where("_left = 1")
+    offsets, total = bucket_offsets(runs, "_matches")
+    pairs = HotKeys.by_output(runs, keys, "_matches", at_most=total).join(
+        runs.join(offsets, "_bucket").selectExpr(*left.columns, "_before + _place AS _first"),
+        placed.where("_right = 1").select(*right.columns, "_place"),
     )
-    nth = F.row_number().over(Window.partitionBy(*keys).orderBy(*right.columns))
-    hot_keys = HotKeys.by_output(sizes, keys, matches="_rights", copies="_lefts", at_most=total)
-    pairs = hot_keys.join(runs, right.withColumn("_nth", nth))
-    return pairs.selectExpr(f"_first + _nth + {start - 1} AS {name}", "* EXCEPT (_first, _nth)")
+    return pairs.selectExpr(f"{start} + _first + _place AS {name}", "* EXCEPT (_first, _place)")

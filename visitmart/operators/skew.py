@@ -7,15 +7,16 @@ on it. A sample decides which keys are spread; the joined rows are the same what
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Callable, Hashable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple, TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 T = TypeVar("T")
@@ -90,13 +91,19 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(adaptive or settings.get("spark.sql.shuffle.partitions"))
 
 
+def _row_count(rows: DataFrame) -> int:
+    """Like ``rows.count()``, but in one job without a shuffle."""
+    bare = rows.select(F.lit(1))
+    return _profile(bare, lambda: bare._jdf.queryExecution().toRdd().count())
+
+
 def slicing_of(rows: DataFrame) -> Slicing | None:
     """How finely to cut the hot keys of ``rows``; ``None`` for a small input.
 
     The number of slices follows ``spark.sql.shuffle.partitions``, not the data, and bounds all
     that is collected or broadcast about hot keys.
     """
-    total = 0 if is_small(rows) else _profile(rows.select(F.lit(1)), rows.count)
+    total = 0 if is_small(rows) else _row_count(rows)
     if total == 0:
         return None
     count = min(_SLICES_PER_PARTITION * shuffle_partitions(rows), math.isqrt(total))
@@ -117,12 +124,24 @@ def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
 
 
-def _grid_table(rows: DataFrame, grids: Sequence[tuple[int, int, int]]) -> DataFrame | None:
-    """Each hot key's ``_hash``, and into how many parts its rows and its lookup rows are dealt."""
-    if not grids:
-        return None
-    values = ", ".join(f"({key}L, {parts}, {lookup_parts})" for key, parts, lookup_parts in grids)
-    return rows.sparkSession.sql(f"VALUES {values} AS grids(_hash, _row_parts, _lookup_parts)")
+def _looked_up(keys: Sequence[str], by_hash: Mapping[int, int]) -> Column:
+    """The number listed for the hash of a row's key, else 1.
+
+    The list travels as a constant hash table, so neither the expression nor the time for a row
+    grows with it, and no job is needed to broadcast it.
+    """
+    slots: list[list[int]] = [[] for _ in by_hash]
+    for key in by_hash:
+        slots[key % len(slots)].append(key)
+    key_hash = F.expr(_key_hash(keys))
+
+    def in_slot(table: list[list[int]], kind: str) -> Column:
+        constant = F.from_json(F.lit(json.dumps(table)), f"array<array<{kind}>>")
+        return F.get(constant, F.pmod(key_hash, F.lit(len(slots))).cast("int"))
+
+    numbers = [[1, *map(by_hash.get, slot)] for slot in slots]
+    place = F.array_position(in_slot(slots, "long"), key_hash)
+    return F.get(in_slot(numbers, "int"), place.cast("int"))
 
 
 @dataclass(frozen=True)
@@ -133,7 +152,8 @@ class HotKeys:
     """
 
     _keys: list[str]
-    _grids: DataFrame | None = None
+    _row_parts: Mapping[int, int] = field(default_factory=dict)
+    _lookup_parts: Mapping[int, int] = field(default_factory=dict)
     _tasks: int | None = None
 
     @classmethod
@@ -146,7 +166,7 @@ class HotKeys:
         sample, per_slice = sample_groups(hashes, slicing.rows)
         common = sample.groupBy("hash").count().where(F.col("count") >= per_slice)
         hot = _profile(hashes, lambda: common.orderBy(F.desc("count")).take(slicing.count))
-        return cls(keys, _grid_table(rows, [(key, 1 + seen // per_slice, 1) for key, seen in hot]))
+        return cls(keys, {key: 1 + seen // per_slice for key, seen in hot})
 
     @classmethod
     def by_output(
@@ -176,15 +196,16 @@ class HotKeys:
 
         tasks = max(shuffle_partitions(rows), total // _OUTPUT_ROWS_PER_TASK)
         spread = max(tasks, _MIN_TASKS_FOR_HOT_KEYS)
-        grids = []
+        row_parts, lookup_parts = {}, {}
         for key, made, lookups in largest[1:]:
             cells = min(made, _SLICES_PER_PARTITION * spread * made // total)
             if cells > 1:
                 # The lookup is dealt too if it is long, or if there are fewer rows than cells.
                 needed = max(lookups / _LOOKUP_ROWS_PER_CELL, cells * lookups / made)
-                lookup_parts = min(cells, math.ceil(needed))
-                grids.append((key, math.ceil(cells / lookup_parts), lookup_parts))
-        return cls(keys, _grid_table(rows, grids), spread if grids else tasks)
+                if needed > 1:
+                    lookup_parts[key] = min(cells, math.ceil(needed))
+                row_parts[key] = math.ceil(cells / lookup_parts.get(key, 1))
+        return cls(keys, row_parts, lookup_parts, spread if row_parts else tasks)
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the keys, with the cells of each hot key's grid in different tasks."""
@@ -193,30 +214,31 @@ class HotKeys:
         if self._tasks and how != "inner":
             raise ValueError("Only an inner join can be spread by its output")
         on = self._keys
-        if self._grids is not None:
+        if self._row_parts or self._lookup_parts:
             if rows.select(*on).dtypes != lookup.select(*on).dtypes:
                 raise TypeError(f"The keys {on} hash alike only if both sides give them one type")
-            rows = self._dealt(rows, "_row", "_lookup")
-            lookup = self._dealt(lookup, "_lookup", "_row")
-            on = [*on, "_row_part", "_lookup_part"]
+        if self._row_parts:
+            rows, lookup = self._dealt(rows, lookup, self._row_parts, "_row_part")
+            on = [*on, "_row_part"]
+        if self._lookup_parts:
+            lookup, rows = self._dealt(lookup, rows, self._lookup_parts, "_lookup_part")
+            on = [*on, "_lookup_part"]
         if self._tasks:
             # Both sides, because Spark may choose to broadcast either.
             rows, lookup = (side.repartition(self._tasks, *on) for side in (rows, lookup))
         return rows.join(lookup, on, how).drop("_row_part", "_lookup_part")
 
-    def _dealt(self, side: DataFrame, own: str, other: str) -> DataFrame:
-        """Put each row into one of its own side's parts, and copy it for each of the other's."""
+    def _dealt(
+        self, side: DataFrame, other: DataFrame, by_hash: Mapping[int, int], name: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """Put each row of ``side`` into one part of its key, and those of ``other`` into all."""
+        parts = _looked_up(self._keys, by_hash)
         # Unlike rand(), this salt is the same when a lost task is computed again.
         salt = F.xxhash64(*side.columns, F.spark_partition_id())
-        # There is one grid per slice at most, which bounds the broadcast.
-        sized = side.withColumn("_hash", F.expr(_key_hash(self._keys))).join(
-            F.broadcast(self._grids), "_hash", "left"
+        return (
+            side.withColumn(name, F.pmod(salt, parts).cast("int")),
+            other.withColumn(name, F.explode(F.sequence(F.lit(0), parts - 1))),
         )
-        return sized.select(
-            *side.columns,
-            F.pmod(salt, F.expr(f"coalesce({own}_parts, 1)")).cast("int").alias(f"{own}_part"),
-            F.expr(f"coalesce({other}_parts, 1) AS _copies"),
-        ).selectExpr("* EXCEPT (_copies)", f"explode(sequence(0, _copies - 1)) AS {other}_part")
 
 
 def salted_join(

@@ -215,22 +215,25 @@ def _numbered_matches(
     prices = properties.groupBy("agrid20", "purchase_price").count().union(no_price)
     email_matches = "email_rows * profiles"
     per_email, per_price = running_sum(F.expr(email_matches)), running_sum(F.col("count"))
-    hot_consumers, numbered_emails, numbered_profiles, numbered_prices = side_by_side(
+
+    def number_emails() -> DataFrame:
+        numbered = over_groups(emails, ["agrid20"], ["email"], emails_end=per_email)
+        return materialize(salted_join(numbered, id_runs, "agrid20", skewed_like=emails))
+
+    visiting, numbered_profiles, numbered_prices = side_by_side(
         emails.sparkSession,
-        lambda: HotKeys.of(emails, "agrid20"),
-        lambda: over_groups(emails, ["agrid20"], ["email"], emails_end=per_email),
+        number_emails,
         lambda: over_groups(profiles, ["email"], ["consumer_id"], profile=row_number()),
-        lambda: over_groups(prices, ["agrid20"], ["purchase_price"], prices_end=per_price),
+        lambda: over_groups(
+            materialize(prices), ["agrid20"], ["purchase_price"], prices_end=per_price
+        ),
     )
-    visiting = hot_consumers.join(emails, id_runs)
     by_email, by_consumer = side_by_side(
         emails.sparkSession,
         lambda: HotKeys.by_output(visiting, "email", "profiles", "email_rows", fact_rows),
         lambda: HotKeys.by_output(visiting, "agrid20", "prices", email_matches, fact_rows),
     )
-    identities = hot_consumers.join(numbered_emails, id_runs).withColumn(
-        "copy", F.expr("explode(sequence(1, email_rows))")
-    )
+    identities = visiting.withColumn("copy", F.expr("explode(sequence(1, email_rows))"))
     each_price = numbered_prices.withColumn(
         "price", F.expr("explode(sequence(prices_end - count, prices_end - 1))")
     )
