@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitmart.llm.batches import table_of
-from visitmart.operators.ordered import over_groups, running_sum
+from visitmart.llm.draws import with_running_total
 from visitmart.operators.ranking import top_k_per_group
 from visitmart.sources.scratch import materialize
 
@@ -146,9 +146,7 @@ def _draw(sized: DataFrame, routes: DataFrame) -> DataFrame:
 
     The documents lie in seeded order on a tape that repeats, and each source takes a stretch of it.
     """
-    placed = over_groups(
-        sized, ["sources"], ["draw", "doc_id", "size"], through=running_sum(F.col("size"))
-    )
+    placed = with_running_total(sized, "sources", F.col("size"), "doc_id", "size")
     routed = materialize(placed).join(F.broadcast(routes), "sources")
     beyond = routed.where("rest > 0 AND through > rest AND size > 0").select(
         "pattern", "through", "size", "rest"
