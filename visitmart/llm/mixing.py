@@ -240,20 +240,20 @@ def mix_documents(
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, each as often as ``plan_mix`` takes it, shuffled."""
     planned = plan_mix(docs, sources, size, weights, seed=seed, **limits).documents
+    named, key = F.coalesce("doc_id", F.lit(0)).alias("named"), ["named", "draw"]
     wanted = (
         planned.where(F.size("charged") > 0)
-        .groupBy(F.struct("doc_id", "draw").alias("key"))
+        .groupBy(named, "draw")
         .agg(F.sum(F.size("charged")).alias("copies"))
     )
-    key = F.struct("doc_id", _draw_of(sources, seed))
     # Repeated rows share a key, and take turns to supply its copies.
-    alike = Window.partitionBy("key").orderBy("key")
+    alike = Window.partitionBy(*key).orderBy("draw")
     return (
-        docs.select(key.alias("key"), F.struct("*").alias("row"))
+        docs.select(named, _draw_of(sources, seed), F.struct("*").alias("row"))
+        .join(wanted, key)
         .withColumns({"nth": F.row_number().over(alike), "alike": F.count("*").over(alike)})
-        .join(wanted, "key")
         .where("nth <= copies")
-        .selectExpr("key", "row", "explode(sequence(nth, copies, alike)) AS copy")
-        .repartition("key", "copy")
+        .selectExpr("draw", "row", "explode(sequence(nth, copies, alike)) AS copy")
+        .repartition("draw", "copy")
         .select("row.*")
     )
