@@ -168,15 +168,17 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     The row with the least ``doc_id`` stays; null ids come last, and texts under one id are told
     apart by their hash.
     """
-    identity = F.struct(
-        F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest")
-    ).alias("identity")
-    rows = materialize(docs.select(identity, _fingerprint(shingle_words)))
-    edges = hamming_edges(rows, radius)
-    grouped = with_group_minimum(rows, "fingerprint", edges, F.col("identity"))
+    identity = {
+        "unnamed": F.isnull("doc_id"),
+        "named": F.coalesce("doc_id", F.lit(0)),
+        "digest": F.xxhash64("text"),
+    }
+    key, columns = list(identity), [column.alias(name) for name, column in identity.items()]
+    rows = materialize(docs.select(*columns, _fingerprint(shingle_words)))
+    grouped = with_group_minimum(rows, "fingerprint", hamming_edges(rows, radius), F.struct(*key))
     return (
-        docs.select(identity, F.struct("*").alias("row"))
-        .join(grouped.where("identity = minimum"), "identity", "left_semi")
-        .dropDuplicates(["identity"])
+        docs.select(*columns, F.struct("*").alias("row"))
+        .join(grouped.select("minimum.*").distinct(), key)
+        .dropDuplicates(key)
         .select("row.*")
     )
