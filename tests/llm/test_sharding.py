@@ -31,6 +31,12 @@ def test_a_square_grid_is_cut_into_its_quadrants(spark):
     assert all(row.shard == 2 * (row.x >= 10) + (row.y >= 10_000) for row in placed)
 
 
+def test_a_deep_tree_has_equal_leaves(spark):
+    rows = spark.range(2100).selectExpr("id AS doc_id", "id x", "id * 37 % 2100 y", "1 size")
+    placed = assign_shards(rows, "size", ["x", "y"], target_bytes=7).collect()
+    assert shard_bytes(placed) == dict.fromkeys(range(300), 7)
+
+
 def test_a_heavy_group_of_equal_points_is_split_evenly(splitting_spark):
     rows = splitting_spark.range(3000).selectExpr(
         "id AS doc_id", "IF(id < 1500, -1, id DIV 2) AS text", "IF(id < 1500, 0, id) x", "10 size"

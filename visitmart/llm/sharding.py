@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from visitmart.llm.draws import with_running_total
 from visitmart.operators.skew import salted_join
-from visitmart.sources.scratch import materialize
+from visitmart.sources.scratch import materialize, supersede
 
 # A row's key along a dimension has five digits: its coordinate, then hashes that settle ties.
 _DIGIT_BITS = 12
@@ -29,8 +30,6 @@ _CELLS = 2**_DIGIT_BITS
 _MEDIAN_TOLERANCE = 1e-4
 _WHOLE_GROUP = 0.01
 
-_STRIPES_PER_PARTITION = 8
-
 
 class _Node(NamedTuple):
     """It is known by its first shard, and has ``bytes_before`` in all earlier shards."""
@@ -95,8 +94,8 @@ def _weighted_medians(
 
 
 def _leaves(points: DataFrame, dimensions: int, shards: int, total: int) -> DataFrame:
-    """Set each point's ``node`` to its leaf, which is its shard."""
-    points = points.withColumn("node", F.lit(0))
+    """Store the points with their leaf as ``node``, which is their shard."""
+    points = materialize(points.withColumn("node", F.lit(0)))
     nodes = {0: _Node(shards, 0)}
     while nodes := {first: node for first, node in nodes.items() if node.shards > 1}:
         widest = _widest_dimensions(points, dimensions)
@@ -108,7 +107,8 @@ def _leaves(points: DataFrame, dimensions: int, shards: int, total: int) -> Data
 
         beyond = F.col("key") >= _by_node({first: cut for first, (cut, _) in medians.items()})
         moved = F.when(beyond, _by_node(middles).cast("int")).otherwise(F.col("node"))
-        points = keyed.withColumn("node", moved)
+        # Storing each level keeps the expressions of the next from growing with the tree's depth.
+        points = supersede(points, keyed.withColumn("node", moved).drop("key"))
         parents, nodes = nodes, {}
         for first, (_, weight) in medians.items():
             count, before = parents[first]
@@ -134,19 +134,6 @@ def _coordinate(measure: Column, least: float | None, greatest: float | None) ->
     return F.coalesce(F.floor(share * (_CELLS - 1)), F.lit(0))
 
 
-def _numbered(placed: DataFrame, shards: int) -> DataFrame:
-    """Add ``slot``. Each shard is numbered in stripes, so none passes through one task."""
-    partitions = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    stripe_bits = max(1, math.ceil(math.log2(_STRIPES_PER_PARTITION * partitions / shards)))
-    striped = materialize(placed.withColumn("stripe", F.shiftright("draw", 64 - stripe_bits)))
-    earlier = F.sum("count").over(Window.partitionBy("node").orderBy("stripe")) - F.col("count")
-    offsets = striped.groupBy("node", "stripe").count().withColumn("earlier", earlier)
-    in_stripe = F.row_number().over(Window.partitionBy("node", "stripe").orderBy("draw"))
-    return striped.join(offsets, ["node", "stripe"]).withColumn(
-        "slot", F.col("earlier") + in_stripe - 1
-    )
-
-
 def assign_shards(
     rows: DataFrame,
     size: str,
@@ -193,9 +180,9 @@ def assign_shards(
     own_digits = F.when(F.col("heavy"), F.pmod("draw", F.lit(_CELLS**2))).otherwise(0)
     tie = F.shiftrightunsigned("group", 64 - _TIE_BITS).bitwiseXOR(own_digits)
     located = salted_join(measured, groups, "group")
-    points = materialize(located.select("row", "size", "draw", "point", tie.alias("tie")))
-    placed = _leaves(points, len(dimensions), shards, total).select("row", "node", "draw")
-    return _numbered(placed, shards).select("row.*", F.col("node").alias("shard"), "slot")
+    points = located.select("row", "size", "draw", "point", tie.alias("tie"))
+    placed = with_running_total(_leaves(points, len(dimensions), shards, total), "node", F.lit(1))
+    return placed.selectExpr("row.*", "node AS shard", "through - 1 AS slot")
 
 
 def write_shards(docs: DataFrame, placement: DataFrame, path: str) -> None:
