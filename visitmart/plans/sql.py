@@ -278,11 +278,16 @@ def _enlarged(table: Table) -> str:
 
 
 APPEND_FACT_ROWS = f"""
-WITH kept AS (
+WITH before AS (
     {FROM_STORED}
-    SELECT [agrid20, activity_timestamp::TEXT] AS moment, count(*) AS kept
+    SELECT [agrid20, activity_timestamp::TEXT] AS moment, email, count(*) AS fact_rows,
+           count(DISTINCT consumer_id) AS had
     FROM step_6 GROUP BY ALL),
 {", ".join(map(_enlarged, ENTITIES.values()))}, {_STAR},
+kept AS (
+    SELECT moment, sum(fact_rows // had * least(had, has))::BIGINT AS kept
+    FROM before JOIN (SELECT email, count(*) AS has FROM profiles GROUP BY ALL) USING (email)
+    GROUP BY ALL),
 ranked AS (
     SELECT *, [agrid20, activity_timestamp::TEXT] AS moment,
            activity_id IN (SELECT activity_id FROM wh_web_activity) AS earlier,
