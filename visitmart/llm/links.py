@@ -38,5 +38,6 @@ def with_group_minimum(rows: DataFrame, node: str, edges: DataFrame, value: Colu
             "component", F.coalesce("component", node)
         )
     )
-    minima = labelled.groupBy("component").agg(F.min(value).alias("minimum"))
+    # Against a stored table, unlike an aggregate, Spark can itself split groups of medium size.
+    minima = materialize(labelled.groupBy("component").agg(F.min(value).alias("minimum")))
     return salted_join(labelled, minima, "component").drop("component")
