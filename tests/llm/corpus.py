@@ -35,7 +35,8 @@ def words_of(text: str | None) -> list[str]:
 
 def prose(seed: int, words: int, lang: str = "ka") -> str:
     rng = random.Random(seed)
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
+    drawn = (rng.choices(SYLLABLES[lang], k=rng.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def with_clashes(rows: DataFrame, files: int = 3) -> DataFrame:
@@ -64,7 +65,10 @@ PASSAGE = prose(1000, 60)
 LONG_TEXT = prose(1001, 40_000, "sch")
 
 ODD_ROWS = [
-    *((n, prose(n, 30 + 7 * n, lang), lang, f"s{n % 4}") for n, lang in enumerate([*SYLLABLES] * 12)),
+    *(
+        (n, prose(n, 30 + 7 * n, lang), lang, f"s{n % 4}")
+        for n, lang in enumerate([*SYLLABLES] * 12)
+    ),
     (100, None, None, None),
     (101, "", "ka", None),
     (102, " \t\n\x0b\x0c\r ", "ka", "s0"),

@@ -31,7 +31,7 @@ def hostile_turns() -> list[tuple]:
 
 
 def plain_digests(rows: list[tuple]) -> list[tuple]:
-    filled = in_order([(conv_id, turn, role or "", text or "") for conv_id, turn, role, text in rows])
+    filled = in_order([(*place, role or "", text or "") for *place, role, text in rows])
     digests = []
     for conv_id, members in groupby(filled, lambda row: row[0]):
         turns = [row[2:] for row in members]
@@ -43,7 +43,8 @@ def plain_digests(rows: list[tuple]) -> list[tuple]:
 
 
 def test_each_reply_is_an_example_with_all_turns_before_it(spark):
-    said = [("user", "é?"), ("assistant", "a</s>"), ("user", "b?"), ("assistant", "c"), ("user", "!")]
+    said = [("user", "é?"), ("assistant", "a</s>"), ("user", "b?"), ("assistant", "c")]
+    said.append(("user", "!"))
     turns = frame(spark, TURNS, [(1, turn, *row) for turn, row in enumerate(said)][::-1])
     examples = sorted(expand_conversations(turns).collect())
     first = "<|user|>\né?</s>\n<|assistant|>\na&#60;/s></s>\n"
@@ -68,7 +69,8 @@ def test_hostile_and_odd_turns_are_read_back_exactly(spark, template):
 
 def test_the_examples_of_a_long_conversation_are_made_by_many_tasks(spark):
     turns = frame(spark, TURNS, [(1, turn, "assistant", "reply " * 20) for turn in range(400)])
-    tasks = expand_conversations(turns, task_bytes=200_000).selectExpr("spark_partition_id() AS task")
+    examples = expand_conversations(turns, task_bytes=200_000)
+    tasks = examples.selectExpr("spark_partition_id() AS task")
     counts = [row["count"] for row in tasks.groupBy("task").count().collect()]
     assert sum(counts) == 400 and max(counts) <= 100
 

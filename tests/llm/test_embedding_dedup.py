@@ -35,7 +35,8 @@ def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
     base = unit(rng.standard_normal((500, 64)))
     vectors = np.vstack([base, 3 * at_cosine(base, 0.9001, rng), at_cosine(base, 0.8999, rng)])
     found = in_order(near_duplicate_vectors(embeddings(spark, list(enumerate(vectors.tolist())))))
-    links, true_links = (np.array([row[1] for row in rows]) for rows in (found, brute_force(vectors)))
+    links = np.array([row[1] for row in found])
+    true_links = np.array([row[1] for row in brute_force(vectors)])
     assert (links <= true_links).all()
     assert links.sum() >= 0.98 * true_links.sum() > 0
 

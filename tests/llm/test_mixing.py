@@ -52,7 +52,8 @@ def test_no_routing_fills_more_or_repeats_less(wanted, order):
 def test_overlapping_sources_each_get_their_quota(splitting_spark):
     docs = splitting_spark.range(900).selectExpr("id AS doc_id", "'' AS text")
     sources = F.expr(
-        "CASE WHEN doc_id < 500 THEN array('web') WHEN doc_id < 800 THEN array('web', 'code', 'web')"
+        "CASE WHEN doc_id < 500 THEN array('web')"
+        " WHEN doc_id < 800 THEN array('web', 'code', 'web')"
         " WHEN doc_id < 880 THEN array('code', 'math') END"
     )
     weights = {"web": 10, "code": 7, "math": 3}
@@ -79,7 +80,8 @@ def test_the_sample_meets_its_targets_with_whole_documents(spark, sample_dir, sa
         taken[row.source] += row.taken
     targets = plain_targets(sizes)
     for row in rows:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken in (0, row.size, 2 * row.size)
     assert taken == pytest.approx(targets, rel=0.02)
 

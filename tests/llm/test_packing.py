@@ -56,7 +56,9 @@ def test_a_tokenizer_that_keeps_white_space_cannot_go_by_word():
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 700)), st.sampled_from([0, 0.05, 1]))
 def test_every_id_is_packed_once_and_no_sequence_overflows(lengths, slack):
-    documents = [packing.Piece(n, size, 0, packed_ids(range(size))) for n, size in enumerate(lengths)]
+    documents = [
+        packing.Piece(n, size, 0, packed_ids(range(size))) for n, size in enumerate(lengths)
+    ]
     sequences = list(packing.harmonic_sequences(documents, 256, 8, slack))
     filled = [sum(piece.length for piece in pieces) for pieces in sequences]
     assert all(0 < length <= 256 for length in filled)
@@ -90,7 +92,8 @@ def test_the_sample_is_packed_whole_and_tightly(spark, sample_dir, sample_docs,
 
 def test_odd_rows_come_back_from_the_assembled_sequences(odd_docs, tokenizer_file, ids_of):
     packed = packing.pack_documents(odd_docs, tokenizer_file, end_id=2, capacity=512)
-    sequences = {row.sequence_id: row for row in packing.assemble_sequences(packed, 9, 512).collect()}
+    assembled = packing.assemble_sequences(packed, pad_id=9, capacity=512)
+    sequences = {row.sequence_id: row for row in assembled.collect()}
     found = Counter()
     for piece in packed.collect():
         ids = memoryview(sequences[piece.sequence_id].token_ids).cast("I")

@@ -64,7 +64,8 @@ def test_every_row_is_packed(odd_docs, sample_dir):
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_no_documents(no_docs, sample_dir, name):
-    assert dict(corpus_pipeline.STAGES)[name](no_docs.sparkSession, no_docs, sample_dir).count() == 0
+    stage = dict(corpus_pipeline.STAGES)[name]
+    assert stage(no_docs.sparkSession, no_docs, sample_dir).count() == 0
 
 
 def test_the_sample_ends_as_full_sequences_without_copies(spark, sample_dir, sample_docs):

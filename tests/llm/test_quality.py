@@ -37,7 +37,8 @@ def test_updates_follow_the_published_rule_coordinate_by_coordinate():
 
 
 def test_held_out_documents_are_classified_well(spark, sample_dir, sample_docs):
-    labels = dict(tuples(queries.read_table(spark, sample_dir, "labels").select("doc_id", "quality")))
+    labelled = queries.read_table(spark, sample_dir, "labels")
+    labels = dict(tuples(labelled.select("doc_id", "quality")))
     rows = queries.quality_scores(spark, sample_dir).collect()
     assert sorted(row.doc_id for row in rows) == sorted(sample_docs)
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
@@ -51,7 +52,9 @@ def test_odd_rows_are_scored_and_training_ignores_layout_and_odd_labels(odd_docs
     labels = [(doc_id, int(lang == "ka")) for doc_id, _, lang, _ in ODD_ROWS[:42]]
     odd_labels = [*reversed(labels), labels[0], (None, 1), (108, None), (109, 7)]
     first, second = (
-        quality.train_quality_model(docs, frame(docs.sparkSession, LABELS, given), shard_examples=15)
+        quality.train_quality_model(
+            docs, frame(docs.sparkSession, LABELS, given), shard_examples=15
+        )
         for docs, given in ((odd_docs, labels), (odd_docs.repartition(5), odd_labels))
     )
     assert np.array_equal(first, second)

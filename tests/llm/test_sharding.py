@@ -82,5 +82,6 @@ def test_odd_rows_are_placed_alike_in_any_layout_and_written_in_order(odd_docs,
 
 def test_more_shards_than_rows_and_no_rows(spark):
     rows = spark.range(2).selectExpr("id AS doc_id", "5 AS size")
-    assert list(shard_bytes(assign_shards(rows, "size", ["size"], shards=4).collect()).values()) == [5, 5]
+    placed = assign_shards(rows, "size", ["size"], shards=4).collect()
+    assert list(shard_bytes(placed).values()) == [5, 5]
     assert assign_shards(rows.limit(0), "size", ["size"], shards=4).count() == 0

@@ -89,7 +89,8 @@ def test_the_sample_matches_brute_force(spark, sample_dir, sample_docs):
 
 
 def test_odd_rows_match_brute_force(odd_docs):
-    found = [(n, value % 2**64, least) for n, value, least in tuples(simhash.simhash_groups(odd_docs))]
+    groups = tuples(simhash.simhash_groups(odd_docs))
+    found = [(n, value % 2**64, least) for n, value, least in groups]
     assert in_order(found) == brute_force(ODD_ROWS)
     assert {(n, least) for n, _, least in found} >= {(102, 100), (107, 106), (None, None)}
 

@@ -55,7 +55,7 @@ def test_odd_rows_match_brute_force_and_keep_their_other_columns(odd_docs):
 
 
 @pytest.mark.parametrize(("window", "crowded"), [(1, 1000), (7, 1), (8, 6), (9, 1000)])
-def test_texts_of_three_words_match_brute_force_whichever_anchors_are_crowded(spark, window, crowded):
+def test_a_tiny_vocabulary_matches_brute_force_at_any_crowding(spark, window, crowded):
     rng = random.Random(window)
     rows = [(n, " ".join(rng.choices(["a", "ab", "b"], k=rng.randrange(60)))) for n in range(120)]
     cleaned = remove_repeated_passages(documents(spark, rows), window, 2000, crowded)

@@ -1,4 +1,4 @@
-"""Some results of ``queries`` in plain DuckDB SQL, by brute force, for the tests to compare with."""
+"""Some results of ``queries`` in plain DuckDB SQL; the tests compare the two."""
 
 REPEATED_PASSAGES = r"""
 WITH texts AS (
