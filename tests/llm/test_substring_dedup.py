@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import pytest
 
 from tests.compare import assert_same_rows, in_order
 from tests.llm.corpus import ODD_ROWS, documents, prose, run_sql, words_of
-from visitmart.llm import queries, sql
-from visitmart.llm.substring_dedup import remove_repeated_passages
+from visitmart.llm import queries, sql, substring_dedup
+from visitmart.llm.substring_dedup import Excerpt, remove_repeated_passages
 
 
 def brute_force(rows: list[tuple], window: int) -> list[tuple]:
@@ -62,6 +63,27 @@ def test_a_tiny_vocabulary_matches_brute_force_at_any_crowding(spark, window, cr
     assert outcomes(cleaned.collect()) == brute_force(rows, window)
 
 
+def test_a_key_that_is_scanned_in_batches_matches_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_EXCERPTS_AT_ONCE", 3)
+    rng = random.Random(0)
+    rows = [(n, " ".join(rng.choices(["a", "ab", "b"], k=40))) for n in range(120)]
+    cleaned = remove_repeated_passages(documents(spark, rows), 8, part_bytes=2000, crowded=30)
+    assert outcomes(cleaned.collect()) == brute_force(rows, 8)
+
+
+def test_memory_does_not_grow_with_the_parts_that_share_a_window():
+    def peak_bytes(parts: int) -> int:
+        arriving = (Excerpt(7, part, part, 0, 5, 7, b"common window") for part in range(parts))
+        tracemalloc.start()
+        try:
+            assert sum(1 for _ in substring_dedup._locate_repeats(arriving, 2)) == parts - 1
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(120_000) < 1.2 * peak_bytes(40_000)
+
+
 def test_kept_words_keep_their_spacing(spark):
     passage = prose(1, 20)
     rows = [(1, passage), (2, f" one\n\ntwo  {passage}\tthree\n"), (3, f"four\n{passage}\n")]

@@ -20,7 +20,7 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import count, groupby
+from itertools import batched, count, groupby, islice
 from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
@@ -38,6 +38,7 @@ from visitmart.llm.words import ngram_hashes, word_hashes
 
 # Automata are kept small, because pyahocorasick searches a node's children one by one.
 _SHARD_EXCERPTS = 64
+_EXCERPTS_AT_ONCE = 2**14
 
 _ROW_OVERHEAD_BYTES = 64
 _LAST_RANK = 2**63 - 1
@@ -219,14 +220,24 @@ def _new_windows(excerpt: Excerpt, repeated: set[int], window: int) -> Iterator[
 
 
 def _scan(excerpts: Iterable[Excerpt], window: int) -> Iterator[tuple[Excerpt, list[int]]]:
-    """Each of the sorted excerpts, with the starts of its windows that occurred before."""
+    """Each of the sorted excerpts, with the starts of its windows that occurred before.
+
+    A common window arrives once from every part of the corpus. So a key is scanned in batches, and
+    only the different texts of those that are ``done`` stay in the shard.
+    """
     shard: list[Excerpt] = []
+    done = 0
     for _, same_key in groupby(excerpts, attrgetter("key")):
-        shard.extend(same_key)
+        for batch in batched(same_key, _EXCERPTS_AT_ONCE):
+            shard.extend(batch)
+            if len(batch) == _EXCERPTS_AT_ONCE:
+                yield from islice(_scan_shard(shard, window), done, None)
+                shard = list({excerpt.text: excerpt for excerpt in shard}.values())
+                done = len(shard)
         if len(shard) >= _SHARD_EXCERPTS:
-            yield from _scan_shard(shard, window)
-            shard = []
-    yield from _scan_shard(shard, window)
+            yield from islice(_scan_shard(shard, window), done, None)
+            shard, done = [], 0
+    yield from islice(_scan_shard(shard, window), done, None)
 
 
 def _scan_shard(shard: list[Excerpt], window: int) -> Iterator[tuple[Excerpt, list[int]]]:
