@@ -1,21 +1,27 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given.
+but the last return the columns that they were given. Run as a script, it writes the sequences.
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitmart.llm.language import keep_identified, train_language_model
 from visitmart.llm.mixing import mix_documents
+from visitmart.llm.packing import assemble_sequences
 from visitmart.llm.queries import MIX_LIMITS, pack_for_training, read_table, rotating_weights
 from visitmart.llm.simhash import drop_near_duplicates
 from visitmart.llm.substring_dedup import remove_repeated_passages
 from visitmart.llm.words import word_count
-from visitmart.sources.scratch import materialize
+from visitmart.session import get_session
+from visitmart.sources.files import Folder
+from visitmart.sources.scratch import materialize, scratch_scope, supersede
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,8 +69,31 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to the folder's documents, storing each result in the shared folder.
+
+    A stage's result is freed once the next is stored, so at most two copies of the corpus exist.
+    """
+    first, *later = (stage for _, stage in STAGES)
+    docs = materialize(first(spark, read_table(spark, sf_dir, "documents"), sf_dir))
+    for stage in later:
+        docs = supersede(docs, stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Turn a folder's documents into padded training sequences, and write them as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("out", help="a new folder for the sequences")
+    parser.add_argument("--pad-id", type=int, default=0, help="the token id that fills sequences")
+    options = parser.parse_args(arguments)
+    spark = spark or get_session()
+    # Spark would refuse it too, but only after all stages have run.
+    if Folder(spark, options.out).has("."):
+        parser.error(f"{options.out} exists already")
+    with scratch_scope():
+        assemble_sequences(run(spark, options.data_dir), options.pad_id).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
