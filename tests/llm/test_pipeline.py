@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from tests.compare import tuples
 from tests.llm.corpus import ODD_ROWS, PASSAGE, prose
-from visitmart.sources.scratch import materialize
+from visitmart.llm.tokens import ID_BYTES
+from visitmart.sources.scratch import materialize, shared_folder
 
 ALL_IDS = Counter(row[0] for row in ODD_ROWS)
 
@@ -28,6 +31,10 @@ def dropped(rows: list) -> Counter:
     return ALL_IDS - Counter(row.doc_id for row in rows)
 
 
+def stored_files(spark) -> set[Path]:
+    return set(Path(shared_folder(spark)).rglob("*.parquet"))
+
+
 def test_only_texts_without_a_language_are_rejected(apply, odd_docs):
     rows = apply(corpus_pipeline.filter_languages)
     assert dropped(rows) == Counter([100, 101, 102, 103])
@@ -69,7 +76,9 @@ def test_no_documents(no_docs, sample_dir, name):
 
 
 def test_the_sample_ends_as_full_sequences_without_copies(spark, sample_dir, sample_docs):
+    before = stored_files(spark)
     pieces = corpus_pipeline.run(spark, sample_dir)
+    assert not any("text" in pq.read_schema(file).names for file in stored_files(spark) - before)
     doc_ids, starts, lengths, sequences = zip(
         *tuples(pieces.select("doc_id", "start", "length", "sequence_id"))
     )
@@ -77,3 +86,14 @@ def test_the_sample_ends_as_full_sequences_without_copies(spark, sample_dir, sam
     assert len({sample_docs[doc_id]["text"] for doc_id in packed}) == len(packed)
     assert len(packed) > 0.7 * len(sample_docs) and set(packed.values()) == {1, 2}
     assert sum(lengths) > 0.98 * 4096 * len(set(sequences))
+
+
+def test_the_script_writes_padded_sequences_to_a_new_folder_only(spark, sample_dir, tmp_path):
+    before, arguments = stored_files(spark), [sample_dir, str(tmp_path / "sequences")]
+    corpus_pipeline.main(arguments, spark)
+    assert stored_files(spark) == before
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments, spark)
+    written = tuples(pq.read_table(tmp_path / "sequences", columns=["n_tokens", "token_ids"]))
+    padded = [ids for n_tokens, ids in written if n_tokens.bit_count() > 1]
+    assert {len(ids) for ids in padded} == {4096 * ID_BYTES}
