@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from visitmart.schema import ENTITIES
-from visitmart.sources.inputs import DELIVERIES, ENTITY_PREFIX, FEED, table_path
+from visitmart.sources.inputs import DELIVERIES, ENTITY_PREFIX, FEED, UNSCREENED, table_path
 
-INPUT_TABLES = (FEED, DELIVERIES, *(ENTITY_PREFIX + name for name in ENTITIES))
+INPUT_TABLES = (FEED, DELIVERIES, UNSCREENED, *(ENTITY_PREFIX + name for name in ENTITIES))
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

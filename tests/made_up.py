@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from visitmart.functions.text import OPT_OUT_DEVICE
 from visitmart.schema import ENTITIES, FEED_COLUMNS, INTEREST_LISTS
-from visitmart.sources.inputs import DELIVERIES, ENTITY_PREFIX, FEED
+from visitmart.sources.inputs import DELIVERIES, ENTITY_PREFIX, FEED, UNSCREENED
 
 _TYPES = {
     "string": pa.string(),
@@ -43,6 +43,14 @@ SCHEMAS = {
     DELIVERIES: pa.schema(
         [*((name, pa.string()) for name in FEED_COLUMNS), ("received_at", pa.timestamp("us"))]
     ),
+    UNSCREENED: pa.schema(
+        {
+            "visit_id": pa.int64(),
+            **dict.fromkeys(("agrid20", "device_id"), pa.string()),
+            "activity_timestamp": pa.timestamp("us"),
+            **dict.fromkeys(("domain", "page", "ip_address", "geo_city"), pa.string()),
+        }
+    ),
     **{
         ENTITY_PREFIX + name: pa.schema((field.name, _TYPES[field.type]) for field in table.fields)
         for name, table in ENTITIES.items()
@@ -226,6 +234,15 @@ def awkward_tables(seed: int = 11) -> dict[str, list[dict]]:
     def listing() -> dict:
         return {"device_id": f"d-{pick(_IDS)}", "device_type": pick(["IDFA", "GAID", "CTV", None])}
 
+    def unscreened() -> dict:
+        soon = datetime(2024, 3, 9) + timedelta(seconds=rng.randrange(3 * 86_400))
+        return activity() | {
+            "activity_timestamp": pick([soon] * 9 + [None]),
+            "ip_address": pick([*"abcdefghijkl", "", None]),
+            "geo_city": pick([*"PQRSp", None]),
+            **pick([{}, {}, {"agrid20": None, "device_id": OPT_OUT_DEVICE, "ip_address": "busy"}]),
+        }
+
     def rows(make, count: int, copies: int = 2, key: str | None = None) -> list[dict]:
         made = [make() for _ in range(count)]
         made += made[:5] + made[5:6] * copies
@@ -245,4 +262,5 @@ def awkward_tables(seed: int = 11) -> dict[str, list[dict]]:
         "wh_devices": rows(listing, 50),
         "wh_web_activity": rows(activity, 450, copies=60, key="activity_id"),
         "wh_geo_location": rows(location, 600, key="geo_id"),
+        UNSCREENED: rows(unscreened, 300, copies=40, key="visit_id"),
     }

@@ -70,16 +70,22 @@ def _judged(visits: DataFrame, kinds: Sequence[str], limits: Mapping[str, int])
     seen = visits.selectExpr("*", f"stack({len(kinds)}, {named}) AS (kind, visitor)")
     seen = seen.where("visitor IS NOT NULL")
     timed = seen.where("counts AND activity_timestamp IS NOT NULL")
-
-    excess = F.greatest(F.lit(0.0), *(F.col(signal) / limit for signal, limit in limits.items()))
-    beyond = (F.when(F.col(signal) > limit, signal) for signal, limit in limits.items())
-    return (
+    measured = (
         seen.groupBy("kind", "visitor")
         .agg(F.count("*").alias("visits"))
         .join(_company(timed), ["kind", "visitor"], "left")
         .join(_pace(timed), ["kind", "visitor"], "left")
         .fillna(0)
-        .withColumn("score", excess**2 / (1 + excess**2))
+    )
+    return with_verdict(measured, limits)
+
+
+def with_verdict(measured: DataFrame, limits: Mapping[str, float]) -> DataFrame:
+    """Add ``score``, ``flagged`` and ``reasons``, from the columns that ``limits`` names."""
+    excess = F.greatest(F.lit(0.0), *(F.col(signal) / limit for signal, limit in limits.items()))
+    beyond = (F.when(F.col(signal) > limit, signal) for signal, limit in limits.items())
+    return (
+        measured.withColumn("score", excess**2 / (1 + excess**2))
         .withColumn("flagged", excess > 1)
         .withColumn("reasons", F.when(F.col("flagged"), F.concat_ws(",", *beyond)))
     )

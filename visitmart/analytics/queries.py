@@ -12,9 +12,10 @@ from visitmart.analytics import (
     identity,
     journeys,
     places,
+    screening,
     traffic,
 )
-from visitmart.sources.inputs import read_entities, read_entity
+from visitmart.sources.inputs import read_entities, read_entity, read_unscreened
 from visitmart.sources.scratch import materialize, new_folder
 
 CAMPAIGN_START = "2024-01-01 00:00"
@@ -183,3 +184,8 @@ def monthly_human_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = flag_automated_traffic(spark, data_dir).where("flagged")
     web_activity = read_entity(spark, data_dir, "web_activity")
     return automation.monthly_human_visits(web_activity, materialize(flagged))
+
+
+def screen_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unscreened page view, scored for having been made by a script."""
+    return screening.screen_visits(read_unscreened(spark, data_dir))

@@ -287,3 +287,62 @@ FROM audiences a JOIN audiences b ON a.category < b.category"""
 EXACT_PRICES_BY_STATE = f"""
 SELECT state, list(purchase_price ORDER BY purchase_price) AS prices
 FROM wh_properties NATURAL LEFT JOIN {_HOMES} WHERE purchase_price > 0 GROUP BY ALL"""
+
+SCREEN_VISITS = f"""
+WITH plain AS (
+    SELECT visit_id, agrid20 AS consumer, nullif(device_id, '{OPT_OUT_DEVICE}') AS device,
+        ip_address AS ip, date_trunc('minute', activity_timestamp) AS seen,
+        upper(geo_city) AS city, domain, page
+    FROM unscreened_visits
+), pooled AS (
+    SELECT DISTINCT kind, [consumer, device, ip][kind] AS id
+    FROM plain, range(1, 4) kinds(kind) WHERE seen IS NOT NULL
+    GROUP BY kind, id, seen::DATE
+    HAVING count(DISTINCT [device, ip, consumer][kind]) > 3
+        AND count(DISTINCT [ip, consumer, device][kind]) > 3
+), sighted AS (
+    SELECT * REPLACE (
+        if(consumer IN (SELECT id FROM pooled WHERE kind = 1), NULL, consumer) AS consumer,
+        if(device IN (SELECT id FROM pooled WHERE kind = 2), NULL, device) AS device,
+        if(ip IN (SELECT id FROM pooled WHERE kind = 3), NULL, ip) AS ip)
+    FROM plain
+), trails AS (
+    SELECT *, [[consumer, device], [consumer, ip], [device, ip]][kind] AS trail
+    FROM sighted, range(1, 4) kinds(kind) WHERE seen IS NOT NULL AND list_count(trail) > 0
+), paused AS (
+    SELECT *, seen - lag(seen) OVER (PARTITION BY kind, trail ORDER BY seen) AS pause FROM trails
+), stints AS (
+    SELECT *,
+        count(*) FILTER (pause > INTERVAL 4 HOUR)
+            OVER (PARTITION BY kind, trail ORDER BY seen) AS stint,
+        count(DISTINCT (consumer, device, ip, city, domain, page))
+            OVER (PARTITION BY kind, trail, seen) AS pace
+    FROM paused
+), per_stint AS (
+    SELECT visit_id, max(pace) OVER own AS peak,
+        count(DISTINCT date_trunc('hour', seen)) OVER own AS hours,
+        count(DISTINCT consumer) OVER own AS consumers, count(DISTINCT device) OVER own AS devices,
+        count(DISTINCT city) OVER own AS cities
+    FROM stints WINDOW own AS (PARTITION BY kind, trail, stint)
+), signals AS (
+    SELECT visit_id, coalesce(max(peak), 0) AS peak_per_minute,
+        coalesce(max(hours), 0) AS active_hours, coalesce(max(consumers), 0) AS consumers,
+        coalesce(max(devices), 0) AS devices, coalesce(max(cities), 0) AS cities
+    FROM sighted LEFT JOIN per_stint USING (visit_id) GROUP BY visit_id
+), rated AS (
+    SELECT *, (seen, city, domain, page) AS viewed,
+        [peak_per_minute / 6, active_hours / 10, consumers / 3, devices / 3, cities / 3] AS rates
+    FROM signals JOIN sighted USING (visit_id)
+), judged AS (
+    SELECT *, count(DISTINCT viewed) FILTER (list_max(rates) > 1) OVER own
+        / greatest(count(DISTINCT viewed) FILTER (seen IS NOT NULL) OVER own, 1) AS scripted_share,
+        list_append(rates, scripted_share / 0.5) AS excess
+    FROM rated WINDOW own AS (PARTITION BY consumer, device, ip)
+)
+SELECT visit_id, peak_per_minute, active_hours, consumers, devices, cities, scripted_share,
+    list_max(excess) ** 2 / (1 + list_max(excess) ** 2) AS score, list_max(excess) > 1 AS flagged,
+    nullif(array_to_string(list_where(
+        ['peak_per_minute', 'active_hours', 'consumers', 'devices', 'cities', 'scripted_share'],
+        [rate > 1 FOR rate IN excess]), ','), '') AS reasons
+FROM judged
+"""

@@ -1,8 +1,9 @@
 """Reading raw feeds, and the input tables of a data folder.
 
 A data folder holds ``visit_feed.parquet`` (the flat source), ``visit_deliveries.parquet`` (further
-visits as they arrive, all as text) and one ``wh_<entity>.parquet`` per entity that earlier loads
-left. Each may be a single file or a folder of files.
+visits as they arrive, all as text), ``unscreened_visits.parquet`` (page views of people and scripts
+alike) and one ``wh_<entity>.parquet`` per entity that earlier loads left. Each may be a single file
+or a folder of files.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from visitmart.schema import ENTITIES
 
 FEED = "visit_feed"
 DELIVERIES = "visit_deliveries"
+UNSCREENED = "unscreened_visits"
 ENTITY_PREFIX = "wh_"
 
 
@@ -51,6 +53,10 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, table_path(data_dir, DELIVERIES))
 
 
+def read_unscreened(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_source(spark, table_path(data_dir, UNSCREENED))
+
+
 def read_entity(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an entity table in its declared types."""
     return spark.read.schema(ENTITIES[name].ddl).parquet(table_path(data_dir, ENTITY_PREFIX + name))
