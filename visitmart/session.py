@@ -24,6 +24,10 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark describes the plan to its listeners again after every adaptive step.
+    "spark.sql.ui.explainMode": "simple",
+    # No job adds classes to its session, so generated code needs no class loader per session.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
