@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import in_order, tuples
 from tests.made_up import SCHEMAS, frame
+from visitmart.operators.ordered import over_groups, row_number
 from visitmart.operators.overlap import overlapping_sets
 from visitmart.operators.pairs import all_matches, numbered_matches
 from visitmart.operators.skew import HotKeys, shared_profiles
@@ -107,3 +108,17 @@ def test_a_table_is_searched_for_hot_keys_once_per_build(splitting_spark):
         HotKeys.of(rows.select("key"), "key")
         context.setLocalProperty("spark.jobGroup.id", None)
     assert context.statusTracker().getJobIdsForGroup("second search") == []
+
+
+@pytest.mark.parametrize(("key", "is_hot"), [("id DIV 3", False), ("least(id, 1500)", True)])
+def test_a_window_looks_for_cuts_only_if_its_source_has_a_hot_key(splitting_spark, key, is_hot):
+    source = materialize(splitting_spark.range(3000).selectExpr(f"{key} AS key", "id"))
+    rows, context = source.where("id % 2 = 0"), splitting_spark.sparkContext
+    with shared_profiles():
+        HotKeys.of(source, "key")
+        context.setJobGroup(key, "")
+        numbered = over_groups(rows, ["key"], ["id"], skewed_like=source, n=row_number())
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert bool(context.statusTracker().getJobIdsForGroup(key)) == is_hot
+    plain = rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY id)")
+    assert in_order(numbered) == in_order(plain)

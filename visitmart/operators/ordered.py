@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from visitmart.functions.ordering import nulls_last, sort_key
-from visitmart.operators.skew import sample_groups, slicing_of
+from visitmart.operators.skew import HotKeys, sample_groups, slicing_of
 
 
 class Scan(NamedTuple):
@@ -144,10 +144,19 @@ class OrderedGroups:
 
 
 def over_groups(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], **scans: Scan
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    skewed_like: DataFrame | None = None,
+    **scans: Scan,
 ) -> DataFrame:
-    """``rows`` with a column per scan; see ``OrderedGroups.of`` for the arguments."""
-    return OrderedGroups.of(rows, by, order).scan(**scans).rows()
+    """``rows`` with a column per scan; see ``OrderedGroups.of`` for the arguments.
+
+    They are not searched for hot groups if ``skewed_like``, the table they come from, has none.
+    """
+    plain = skewed_like is not None and not HotKeys.of(skewed_like, by).any
+    groups = OrderedGroups(rows, by, order) if plain else OrderedGroups.of(rows, by, order)
+    return groups.scan(**scans).rows()
 
 
 def _sliced(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -97,13 +97,13 @@ def _row_count(rows: DataFrame) -> int:
     return _profile(bare, lambda: bare._jdf.queryExecution().toRdd().count())
 
 
-def slicing_of(rows: DataFrame) -> Slicing | None:
+def slicing_of(rows: DataFrame, row_count: int | None = None) -> Slicing | None:
     """How finely to cut the hot keys of ``rows``; ``None`` for a small input.
 
     The number of slices follows ``spark.sql.shuffle.partitions``, not the data, and bounds all
-    that is collected or broadcast about hot keys.
+    that is collected or broadcast about hot keys. A known ``row_count`` saves a job.
     """
-    total = 0 if is_small(rows) else _row_count(rows)
+    total = 0 if row_count == 0 or is_small(rows) else row_count or _row_count(rows)
     if total == 0:
         return None
     count = min(_SLICES_PER_PARTITION * shuffle_partitions(rows), math.isqrt(total))
@@ -157,9 +157,11 @@ class HotKeys:
     _tasks: int | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: str | Sequence[str]) -> HotKeys:
+    def of(
+        cls, rows: DataFrame, keys: str | Sequence[str], row_count: int | None = None
+    ) -> HotKeys:
         """The keys that many of ``rows`` have, for lookups with few rows per key."""
-        keys, slicing = _as_list(keys), slicing_of(rows)
+        keys, slicing = _as_list(keys), slicing_of(rows, row_count)
         if slicing is None:
             return cls(keys)
         hashes = rows.selectExpr(f"{_key_hash(keys)} AS hash")
@@ -207,6 +209,11 @@ class HotKeys:
                 row_parts[key] = math.ceil(cells / lookup_parts.get(key, 1))
         return cls(keys, row_parts, lookup_parts, spread if row_parts else tasks)
 
+    @property
+    def any(self) -> bool:
+        """Whether any key is hot."""
+        return bool(self._row_parts or self._lookup_parts)
+
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the keys, with the cells of each hot key's grid in different tasks."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -214,9 +221,8 @@ class HotKeys:
         if self._tasks and how != "inner":
             raise ValueError("Only an inner join can be spread by its output")
         on = self._keys
-        if self._row_parts or self._lookup_parts:
-            if rows.select(*on).dtypes != lookup.select(*on).dtypes:
-                raise TypeError(f"The keys {on} hash alike only if both sides give them one type")
+        if self.any and rows.select(*on).dtypes != lookup.select(*on).dtypes:
+            raise TypeError(f"The keys {on} hash alike only if both sides give them one type")
         if self._row_parts:
             rows, lookup = self._dealt(rows, lookup, self._row_parts, "_row_part")
             on = [*on, "_row_part"]
@@ -247,15 +253,17 @@ def salted_join(
     on: str | Sequence[str],
     how: str = "inner",
     skewed_like: DataFrame | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` for ``rows`` in which a key, or null, may be very common.
 
     It is meant for lookups with few rows per key; ``pairs.all_matches`` is for joins that multiply.
     The key columns must have the same types on both sides. Finding the hot keys reads them from
     ``rows``; if these are costly to compute, pass the stored table they come from as
-    ``skewed_like``.
+    ``skewed_like``. Pass its ``row_count`` if that is known already.
     """
     # Spark broadcasts a lookup below its threshold, and then the rows are not shuffled at all.
     if _estimated_bytes(lookup) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
         return HotKeys(_as_list(on)).join(rows, lookup, how)
-    return HotKeys.of(rows if skewed_like is None else skewed_like, on).join(rows, lookup, how)
+    searched = rows if skewed_like is None else skewed_like
+    return HotKeys.of(searched, on, row_count).join(rows, lookup, how)

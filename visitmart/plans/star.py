@@ -160,7 +160,7 @@ def fact_marketing(
     ranked, matches, numbered_entries, by_consumer, by_entry = side_by_side(
         spark,
         lambda: over_groups(blocks, ["agrid20"], in_time, last_rank=running_sum(F.col("size"))),
-        lambda: _numbered_matches(emails, id_runs, dim_consumer, properties, total),
+        lambda: _numbered_matches(emails, id_runs, consumers, dim_consumer, properties, total),
         lambda: over_groups(entries, PLACE, ["geo_id"], entry=row_number()),
         lambda: HotKeys.by_output(blocks, "agrid20", "matches", at_most=total),
         lambda: HotKeys.by_output(blocks, PLACE, "entries", copies="matches", at_most=total),
@@ -205,6 +205,7 @@ def _located_visits(
 def _numbered_matches(
     emails: DataFrame,
     id_runs: DataFrame,
+    consumers: DataFrame,
     dim_consumer: DataFrame,
     properties: DataFrame,
     fact_rows: int,
@@ -217,13 +218,13 @@ def _numbered_matches(
     per_email, per_price = running_sum(F.expr(email_matches)), running_sum(F.col("count"))
 
     def number_emails() -> DataFrame:
-        numbered = over_groups(emails, ["agrid20"], ["email"], emails_end=per_email)
-        return materialize(salted_join(numbered, id_runs, "agrid20", skewed_like=emails))
+        numbered = over_groups(emails, ["agrid20"], ["email"], consumers, emails_end=per_email)
+        return materialize(salted_join(numbered, id_runs, "agrid20", skewed_like=consumers))
 
     visiting, numbered_profiles, numbered_prices = side_by_side(
         emails.sparkSession,
         number_emails,
-        lambda: over_groups(profiles, ["email"], ["consumer_id"], profile=row_number()),
+        lambda: over_groups(profiles, ["email"], ["consumer_id"], consumers, profile=row_number()),
         lambda: over_groups(
             materialize(prices), ["agrid20"], ["purchase_price"], prices_end=per_price
         ),
