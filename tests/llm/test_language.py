@@ -17,7 +17,7 @@ from visitmart.llm import language, queries
 def plain_phrases(text: bytes, sample: bytes) -> int:
     phrases, start = 0, 0
     for end in range(len(text)):
-        if end % language.LANE_BYTES == 0 or text[start : end + 1] not in sample:
+        if end == 0 or text[start : end + 1] not in sample:
             phrases, start = phrases + 1, end
     return phrases
 
@@ -30,6 +30,14 @@ def test_the_automaton_finds_the_longest_matches(sample, texts):
     assert counted[:, 0].tolist() == [plain_phrases(text, sample) for text in texts]
 
 
+def test_phrases_run_on_across_lanes_even_if_parses_never_fall_into_step():
+    passage = language.normalized(prose(1, 400))
+    sample = b"a" * 7 + passage
+    texts = [passage, b"a" * 512, b"a" * 70_000, language.normalized(prose(2, 3000))]
+    counted = language.count_phrases(texts, [language.compile_sample(sample)])
+    assert counted[:, 0].tolist() == [1, 74, 10_000, plain_phrases(texts[-1], sample)]
+
+
 def test_held_out_documents_get_their_language(spark, sample_dir, sample_docs):
     rows = queries.document_languages(spark, sample_dir).collect()
     assert sorted(row.doc_id for row in rows) == sorted(sample_docs)

@@ -24,9 +24,9 @@ UNDETERMINED = "und"
 # Per language: the length of its sample, each byte's column, and the automaton's table of moves.
 Automaton = tuple[int, np.ndarray, np.ndarray]
 
-# A text is parsed in lanes of this many bytes, side by side; a phrase ends with its lane.
-LANE_BYTES = 256
-_LANES_AT_ONCE = 8192
+# A text is parsed in lanes, side by side, each after a run-up through the end of the one before.
+_LANE_BYTES = 256
+_RUN_UP_BYTES = 64
 _TEXTS_AT_ONCE = 512
 
 _MAX_MODEL_BYTES = 2**30
@@ -111,24 +111,58 @@ def compile_sample(sample: bytes) -> Automaton:
 
 def count_phrases(texts: list[bytes], automata: Iterable[Automaton]) -> np.ndarray:
     """How many phrases each normalized text (rows) takes in each language (columns)."""
-    lane_counts = np.array([math.ceil(len(text) / LANE_BYTES) for text in texts])
-    filled = b"".join(text.ljust(n * LANE_BYTES, b"\0") for text, n in zip(texts, lane_counts))
-    lanes = np.frombuffer(filled, np.uint8).reshape(-1, LANE_BYTES)
-    blocks = [block.T.copy() for block in np.array_split(lanes, 1 + len(lanes) // _LANES_AT_ONCE)]
-    per_lane = [np.concatenate([_parse(block, each) for block in blocks]) for each in automata]
-    return np.add.reduceat(np.array(per_lane, np.int64).T, lane_counts.cumsum() - lane_counts)
+    lane_counts = np.array([math.ceil(len(text) / _LANE_BYTES) for text in texts])
+    filled = b"".join(text.ljust(n * _LANE_BYTES, b"\0") for text, n in zip(texts, lane_counts))
+    steps = np.frombuffer(filled, np.uint8).reshape(-1, _LANE_BYTES).T.copy()
+    first_lanes = lane_counts.cumsum() - lane_counts
+    continues = np.ones(steps.shape[1], bool)
+    continues[first_lanes] = False
+    per_lane = [_lane_phrases(steps, continues, each) for each in automata]
+    return np.add.reduceat(np.array(per_lane, np.int64).T, first_lanes)
 
 
-def _parse(steps: np.ndarray, automaton: Automaton) -> np.ndarray:
-    """The phrases of each lane, where ``steps[i]`` holds the i-th byte of all lanes."""
+def _lane_phrases(steps: np.ndarray, continues: np.ndarray, automaton: Automaton) -> np.ndarray:
+    """The phrases that begin in each lane, exactly as if every text were parsed in one go.
+
+    Greedy parses soon fall into step wherever they begin, so the run-up nearly always ends in the
+    state that the lane before hands on. A lane for which it did not is parsed again.
+    """
+
+    def handed_on(states: np.ndarray) -> np.ndarray:
+        return np.where(continues, np.roll(states, 1), _FILLER)
+
+    fresh = np.full(len(continues), _FILLER)
+    starts = handed_on(_parse(steps[-_RUN_UP_BYTES:], fresh, automaton)[1])
+    phrases, ends = _parse(steps, starts, automaton)
+    for lane in np.flatnonzero(starts != handed_on(ends)):
+        while lane < len(continues) and continues[lane] and starts[lane] != ends[lane - 1]:
+            starts[lane] = ends[lane - 1]
+            phrases[lane], ends[lane] = _parse_one(steps[:, lane], starts.item(lane), automaton)
+            lane += 1
+    return phrases
+
+
+def _parse(
+    steps: np.ndarray, states: np.ndarray, automaton: Automaton
+) -> tuple[np.ndarray, np.ndarray]:
+    """The new phrases and last state of each lane; ``steps[i]`` holds the i-th byte of them all."""
     _, columns, table = automaton
     width = np.intp(table.shape[1])
-    states = np.full(steps.shape[1], _FILLER, table.dtype)
     phrases = np.zeros(steps.shape[1], np.int16)
     for codes in steps:
         states = table.take(states * width + columns.take(codes))
         phrases += (states < table.shape[1]) & (states != _FILLER)
-    return phrases
+    return phrases, states
+
+
+def _parse_one(codes: np.ndarray, state: int, automaton: Automaton) -> tuple[int, int]:
+    """``_parse`` for a single lane, where array operations would cost more than they save."""
+    _, columns, table = automaton
+    phrases, width = 0, table.shape[1]
+    for column in columns[codes].tolist():
+        state = table.item(state, column)
+        phrases += _FILLER < state < width
+    return phrases, state
 
 
 def _sample_text(texts: list[bytes], sample_bytes: int) -> bytes:
