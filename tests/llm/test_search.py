@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 import numpy as np
 from hypothesis import given, settings
@@ -17,6 +18,16 @@ from visitmart.llm.search import ImpactIndex, top_inner_products
 COMPONENTS = st.integers(-3, 3) | st.integers(-(10**8), 10**8)
 
 
+def brute_force(rows: list[tuple]) -> list[tuple]:
+    whole = [(n, [math.floor(256 * Fraction(x)) for x in vector]) for n, vector in rows]
+    expected = []
+    for query_id, query in dict(whole).items():
+        scores = [(-sum(a * b for a, b in zip(query, it)), n) for n, it in whole if n != query_id]
+        for rank, (negated, n) in enumerate(sorted(scores)[:5], 1):
+            expected.append((query_id, rank, n, min(max(-negated, -(2**63)), 2**63 - 1)))
+    return expected
+
+
 @settings(deadline=None, database=None)
 @given(arrays(np.int64, array_shapes(min_dims=2, max_dims=2, max_side=40), elements=COMPONENTS))
 def test_the_index_is_exact_on_ties_zeros_and_outliers(vectors):
@@ -26,6 +37,15 @@ def test_the_index_is_exact_on_ties_zeros_and_outliers(vectors):
     assert (ids.tolist(), found.tolist()) == (expected, scores[expected].tolist())
 
 
+def test_the_proof_holds_in_unbounded_integers():
+    short = np.random.default_rng(2).integers(-500, 500, (200, 8))
+    long = short.astype(object) * 10**30
+    for vectors, query in [(short, long[0]), (long, short[0]), (long, long[0])]:
+        scores = vectors @ query
+        expected = sorted(range(1, 200), key=lambda row: -scores[row])[:5]
+        assert ImpactIndex(np.arange(200), vectors).top(query, 5, 0)[0].tolist() == expected
+
+
 def test_most_vectors_are_proven_out_without_being_scored():
     vectors = np.floor(np.random.default_rng(0).normal(0, 32, (4000, 64))).astype(np.int64)
     index = ImpactIndex(np.arange(4000), vectors)
@@ -44,15 +64,18 @@ def test_many_shards_and_blocks_of_odd_vectors(splitting_spark):
     rng = np.random.default_rng(1)
     usable = list(enumerate(rng.choice([-0.3, -1e-9, 0.0, 0.01, 0.5], (90, 3)).tolist()))
     usable += [(90, []), (91, [7.0]), (92, [0.5, 0.5, 0.5, 0.5]), (92, [0.5, 0.5, 0.5, 0.5])]
-    unusable = [(93, None), (94, [1.0, None]), (95, [math.nan]), (96, [1e300]), (None, [9.0])]
+    usable.append((96, [1e300]))
+    unusable = [(93, None), (94, [1.0, None]), (95, [math.nan]), (97, [math.inf]), (None, [9.0])]
     rows = embeddings(splitting_spark, usable + unusable)
+    found = top_inner_products(rows, rows, shard_size=20, block_size=30)
+    assert in_order(found) == brute_force(usable)
 
-    whole = [(n, [math.floor(256 * x) for x in vector]) for n, vector in usable]
-    expected = []
-    for query_id, query in dict(whole).items():
-        scores = [(-sum(a * b for a, b in zip(query, it)), n) for n, it in whole if n != query_id]
-        expected += [(query_id, r, n, -s) for r, (s, n) in enumerate(sorted(scores)[:5], 1)]
-    assert in_order(top_inner_products(rows, rows, shard_size=20, block_size=30)) == expected
+
+def test_scores_beyond_64_bits_are_ranked_exactly_across_shards(spark):
+    values = [1e20, 3e38, 1e30, 1.7e308, 1e9, -0.5, 0.25]
+    vectors = [(n, [value, n / 8]) for n, value in enumerate(values)]
+    rows = embeddings(spark, vectors)
+    assert in_order(top_inner_products(rows, rows, shard_size=2)) == brute_force(vectors)
 
 
 def test_fewer_candidates_than_asked_for_and_none(spark):

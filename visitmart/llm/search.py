@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from visitmart.llm.batches import table_of, values_of
+from visitmart.llm.batches import table_of
 from visitmart.llm.vectors import as_matrix, is_finite
 from visitmart.operators.ranking import top_k_per_group
 
@@ -31,26 +33,35 @@ _PROOF_POINTS = (0.25, 0.55, 0.7, 0.85, 1.0)
 # It stops once rescoring costs less than this share of reading on.
 _RESCORING_SHARE = 0.5
 
-# By Cauchy-Schwarz, no sum of products of vectors up to this squared length overflows 64 bits.
-_MAX_SQUARED_LENGTH = 2.0**62
+# By Cauchy-Schwarz, no sum of products of vectors up to this length overflows 64 bits.
+_MAX_SHORT_LENGTH = 2.0**30
+_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
+# Enough for any inner product of scaled doubles.
+_EXACT_BYTES = 300
 
-_HITS = pa.schema(dict.fromkeys(("query_id", "vec_id", "score"), pa.int64()))
+_HITS = pa.schema(
+    {**dict.fromkeys(("query_id", "vec_id", "score"), pa.int64()), "exact": pa.binary()}
+)
 
 
 class ImpactIndex:
-    """The index of one shard: integer ``vectors`` in ascending order of their ``ids``."""
+    """The index of one shard: integer ``vectors`` in ascending order of their ``ids``.
+
+    Vectors and queries may hold 64-bit integers or, as objects, Python's unbounded ones.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         self._ids, self._vectors = ids, vectors
         magnitudes = np.abs(vectors.T)
-        step = max(1, math.ceil(magnitudes.max(initial=0) / _LEVELS))
+        step = max(1, -(-int(magnitudes.max(initial=0)) // _LEVELS))
         # Segment 0 of a list has the highest level. Zeros get the number after the last segment.
         segments = (_LEVELS + -magnitudes // step).astype(np.uint8)
         self._rows = np.argsort(segments, axis=1, kind="stable")
         self._values = np.take_along_axis(vectors.T, self._rows, axis=1)
         sizes = np.array([np.bincount(of_list, minlength=_LEVELS + 1) for of_list in segments])
         self._sizes = sizes[:, :_LEVELS]
-        self._ceilings = np.where(self._sizes > 0, step * np.arange(_LEVELS, 0, -1), 0)
+        levels = np.arange(_LEVELS, 0, -1).astype(vectors.dtype)
+        self._ceilings = np.where(self._sizes > 0, step * levels, 0)
 
     def top(self, query: np.ndarray, k: int, excluded_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the best ``k`` vectors, ties to the smaller id."""
@@ -66,7 +77,7 @@ class ImpactIndex:
             return members[:k]
         order = np.argsort(-impacts, axis=None)[: np.count_nonzero(impacts)]
         postings = self._sizes.ravel()[order].cumsum()
-        sums = np.zeros(len(self._ids), np.int64)
+        sums, weights = np.zeros(len(self._ids), impacts.dtype), query[:, None]
         read = np.zeros(len(query), np.intp)
         for share in _PROOF_POINTS:
             due = impacts >= impacts.flat[order[np.searchsorted(postings, share * postings[-1])]]
@@ -74,7 +85,7 @@ class ImpactIndex:
             reach = (self._sizes * due).sum(axis=1)
             for dimension in np.flatnonzero(reach > read):
                 stretch = dimension, slice(read[dimension], reach[dimension])
-                np.add.at(sums, self._rows[stretch], self._values[stretch] * query[dimension])
+                np.add.at(sums, self._rows[stretch], self._values[stretch] * weights[dimension])
             read = reach
 
             # Any k vectors give a score that the top must reach; the leaders give a high one.
@@ -88,26 +99,42 @@ class ImpactIndex:
         return members
 
 
-def _search_shard(shard: pa.Table, queries: pa.Table, k: int) -> Iterator[tuple]:
+def _quantised(
+    rows: pa.Table, dimensions: int, scale: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids and integer vectors of the short rows, and of those that need unbounded integers."""
+    ids, matrix = rows["id"].to_numpy(), as_matrix(rows["vector"], dimensions, np.float64)
+    short = np.abs(matrix).max(axis=1) <= _MAX_SHORT_LENGTH / math.sqrt(dimensions) / scale
+    if short.any():
+        yield ids[short], np.floor(scale * matrix[short]).astype(np.int64)
+    if not short.all():
+        unbounded = np.vectorize(lambda x: math.floor(scale * Fraction(x)), otypes=[object])
+        yield ids[~short], unbounded(matrix[~short])
+
+
+def _storable(score: int) -> tuple[int, bytes | None]:
+    """The nearest 64-bit number and, at either end of that range, bytes that settle the ties."""
+    if _LOWEST < score < _HIGHEST:
+        return score, None
+    return _HIGHEST if score > 0 else _LOWEST, score.to_bytes(_EXACT_BYTES, "big", signed=True)
+
+
+def _search_shard(shard: pa.Table, queries: pa.Table, k: int, scale: int) -> Iterator[tuple]:
     if shard.num_rows == 0 or queries.num_rows == 0:
         return
     longest = (pc.max(pc.list_value_length(side["vector"])).as_py() for side in (shard, queries))
     dimensions = max(1, *longest)
-    shard = shard.sort_by("id")
-    index = ImpactIndex(shard["id"].to_numpy(), as_matrix(shard["vector"], dimensions, np.int64))
-    asked = as_matrix(queries["vector"], dimensions, np.int64)
-    for query_id, query in zip(values_of(queries["id"]), asked):
-        for vec_id, score in zip(*index.top(query, k, query_id)):
-            yield query_id, vec_id, score
-
-
-def _quantised(vectors: DataFrame, scale: int) -> DataFrame:
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = is_finite("embedding") & (squared_length <= _MAX_SQUARED_LENGTH)
-    return vectors.where(F.col("vec_id").isNotNull() & usable).select(
+    indexes = [ImpactIndex(*rows) for rows in _quantised(shard.sort_by("id"), dimensions, scale)]
+    for index, (query_ids, asked) in product(indexes, _quantised(queries, dimensions, scale)):
+        for query_id, query in zip(query_ids.tolist(), asked):
+            for vec_id, score in zip(*index.top(query, k, query_id)):
+                yield query_id, vec_id, *_storable(int(score))
+
+
+def _usable(vectors: DataFrame) -> DataFrame:
+    return vectors.where(F.col("vec_id").isNotNull() & is_finite("embedding")).select(
         F.col("vec_id").cast("long").alias("id"),
-        F.transform(scaled, lambda x: F.floor(x)).alias("vector"),
+        F.col("embedding").cast("array<double>").alias("vector"),
     )
 
 
@@ -124,8 +151,9 @@ def top_inner_products(
     Both inputs have ``vec_id`` and ``embedding``; other columns are ignored. A component x counts
     as floor(scale * x), a missing one as 0, and the score is the integer inner product. Ties go to
     the smaller id, and a query never finds its own id. A row takes no part if its id, its vector
-    or a component is null, or if the vector is not finite or too long for 64-bit scores. Repeated
-    rows are separate candidates, and queries that share an id share one list.
+    or a component is null, or if the vector is not finite. A score beyond 64 bits is ranked exactly
+    and shown as the nearest 64-bit number. Repeated rows are separate candidates, and queries that
+    share an id share one list.
     """
     shards = max(1, math.ceil(vectors.count() / shard_size))
     blocks = max(1, math.ceil(queries.count() / block_size))
@@ -139,15 +167,15 @@ def top_inner_products(
             .repartition(tasks, "shard", "block")
         )
 
-    indexed = dealt(_quantised(vectors, scale), "shard", shards, "block", blocks)
-    asking = dealt(_quantised(queries, scale).distinct(), "block", blocks, "shard", shards)
+    indexed = dealt(_usable(vectors), "shard", shards, "block", blocks)
+    asking = dealt(_usable(queries).distinct(), "block", blocks, "shard", shards)
     hits = (
         indexed.groupBy("shard", "block")
         .cogroup(asking.groupBy("shard", "block"))
         .applyInArrow(
-            lambda shard, block: table_of(_search_shard(shard, block, k), _HITS),
+            lambda shard, block: table_of(_search_shard(shard, block, k, scale), _HITS),
             from_arrow_schema(_HITS),
         )
     )
-    best = top_k_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
+    best = top_k_per_group(hits, ["query_id"], [F.desc("score"), F.desc("exact"), "vec_id"], k)
     return best.select("query_id", F.col("position").cast("int").alias("rank"), "vec_id", "score")
