@@ -84,6 +84,16 @@ def test_memory_does_not_grow_with_the_parts_that_share_a_window():
     assert peak_bytes(120_000) < 1.2 * peak_bytes(40_000)
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_row_that_is_repeated_very_often_is_spread_over_the_parts(spark, doc_id):
+    rows = [(n, prose(n, 30)) for n in range(100)] + [(doc_id, prose(500, 30))] * 400
+    docs = documents(spark, rows)
+    dealt, parts = substring_dedup._in_parts(docs, part_bytes=10_000)
+    assert max(row["count"] for row in dealt.groupBy("part").count().collect()) < 2 * 500 / parts
+    cleaned = remove_repeated_passages(docs, part_bytes=10_000)
+    assert outcomes(cleaned.collect()) == brute_force(rows, 20)
+
+
 def test_kept_words_keep_their_spacing(spark):
     passage = prose(1, 20)
     rows = [(1, passage), (2, f" one\n\ntwo  {passage}\tthree\n"), (3, f"four\n{passage}\n")]

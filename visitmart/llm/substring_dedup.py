@@ -29,12 +29,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from visitmart.llm.batches import map_rows, rows_of, table_of, values_of
 from visitmart.llm.words import ngram_hashes, word_hashes
+from visitmart.sources.scratch import materialize
 
 # Automata are kept small, because pyahocorasick searches a node's children one by one.
 _SHARD_EXCERPTS = 64
@@ -80,20 +81,14 @@ def remove_repeated_passages(
     input. The result has every row and column of ``docs`` and, in place of any of these names,
     ``n_words`` (before the cuts), ``n_removed`` and ``removed``, the ranges of word positions. The
     kept words keep their spacing, and null, empty and short texts stay as they are. Null ids come
-    last. Rows that share an id are separate documents, so only one of repeated rows stays whole.
+    last. Rows that share an id are separate documents in some order, so only one of repeated rows
+    stays whole.
 
     A task holds ``part_bytes`` of text at a time, and an anchor is crowded above ``crowded``
     occurrences; neither changes the result. The texts are shuffled once and read three times.
     """
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_OVERHEAD_BYTES
-    parts = math.ceil((docs.agg(F.sum(size)).first()[0] or 1) / part_bytes)
+    keyed, parts = _in_parts(docs, part_bytes)
     bands = math.ceil(parts / 2)
-    keyed = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int").alias("part"),
-        F.coalesce("doc_id", F.lit(_LAST_RANK)).alias("rank"),
-        F.col("text").cast("binary").alias("text"),
-        F.struct("*").withField("text", F.lit("")).alias("row"),
-    )
     by_part = keyed.groupBy("part")
 
     recurring = (
@@ -120,6 +115,28 @@ def remove_repeated_passages(
     return cleaned.select(row.alias("row")).select("row.*")
 
 
+def _in_parts(docs: DataFrame, part_bytes: int) -> tuple[DataFrame, int]:
+    """The rows, each in the same ``part`` in every pass; and the number of parts."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_OVERHEAD_BYTES
+    content = F.xxhash64("doc_id", "text")
+    alike = docs.groupBy(content).agg(F.sum(size).alias("total"), F.max(size).alias("one"))
+    total, repeated = alike.selectExpr("sum(total)", "coalesce(max(total - one), 0)").first()
+    parts = math.ceil((total or 1) / part_bytes)
+
+    def dealt_by(key: Column) -> DataFrame:
+        return docs.select(
+            F.pmod(key, F.lit(parts)).cast("int").alias("part"),
+            F.coalesce("doc_id", F.lit(_LAST_RANK)).alias("rank"),
+            F.col("text").cast("binary").alias("text"),
+            F.struct("*").withField("text", F.lit("")).alias("row"),
+        )
+
+    if repeated <= part_bytes:
+        return dealt_by(content), parts
+    # Repeats of one row would overfill its part. Only their places differ, and storing fixes those.
+    return materialize(dealt_by(F.xxhash64(F.monotonically_increasing_id()))), parts
+
+
 def _in_order(part: pa.Table) -> pa.Table:
     """The same numbering of a part's rows in every pass, and after every retry."""
     return part.sort_by([("rank", "ascending"), ("text", "ascending")])
