@@ -37,7 +37,9 @@ def test_a_deep_tree_has_equal_leaves(spark):
     assert shard_bytes(placed) == dict.fromkeys(range(300), 7)
 
 
-def test_a_heavy_group_of_equal_points_is_split_evenly(splitting_spark):
+def test_a_heavy_group_of_equal_points_is_split_evenly(splitting_spark, monkeypatch):
+    # The rows are counted together with their bytes, and not once more to find the group.
+    monkeypatch.delattr("visitmart.operators.skew._row_count")
     rows = splitting_spark.range(3000).selectExpr(
         "id AS doc_id", "IF(id < 1500, -1, id DIV 2) AS text", "IF(id < 1500, 0, id) x", "10 size"
     )

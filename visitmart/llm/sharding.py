@@ -164,7 +164,8 @@ def assign_shards(
         )
     )
     measures = [F.col("measures")[d] for d in range(len(dimensions))]
-    total, largest, *ranges = measured.agg(
+    count, total, largest, *ranges = measured.agg(
+        F.count("*"),
         F.coalesce(F.sum("size"), F.lit(0)),
         F.coalesce(F.max("size"), F.lit(0)),
         *(F.array(F.min(measure), F.max(measure)) for measure in measures),
@@ -179,7 +180,7 @@ def assign_shards(
     # The rows of a heavy group differ in the last digits only: a cut can part them, but few do.
     own_digits = F.when(F.col("heavy"), F.pmod("draw", F.lit(_CELLS**2))).otherwise(0)
     tie = F.shiftrightunsigned("group", 64 - _TIE_BITS).bitwiseXOR(own_digits)
-    located = salted_join(measured, groups, "group")
+    located = salted_join(measured, groups, "group", row_count=count)
     points = located.select("row", "size", "draw", "point", tie.alias("tie"))
     placed = with_running_total(_leaves(points, len(dimensions), shards, total), "node", F.lit(1))
     return placed.selectExpr("row.*", "node AS shard", "through - 1 AS slot")
