@@ -133,8 +133,7 @@ def _search_shard(shard: pa.Table, queries: pa.Table, k: int, scale: int) -> Ite
 
 def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(F.col("vec_id").isNotNull() & is_finite("embedding")).select(
-        F.col("vec_id").cast("long").alias("id"),
-        F.col("embedding").cast("array<double>").alias("vector"),
+        F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector")
     )
 
 
