@@ -157,20 +157,22 @@ def top_inner_products(
     shards = max(1, math.ceil(vectors.count() / shard_size))
     blocks = max(1, math.ceil(queries.count() / block_size))
     tasks = min(shards * blocks, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    task = F.expr(f"int((bigint(block) * {shards} + shard) % {tasks})")
 
     def dealt(rows: DataFrame, own: str, among: int, other: str, copies: int) -> DataFrame:
         return (
             rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(among)).cast("int"))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+            .withColumn("task", task)
             # The work follows queries times vectors, so Spark must not merge tasks by their bytes.
-            .repartition(tasks, "shard", "block")
+            .repartitionById(tasks, "task")
         )
 
     indexed = dealt(_usable(vectors), "shard", shards, "block", blocks)
     asking = dealt(_usable(queries).distinct(), "block", blocks, "shard", shards)
     hits = (
-        indexed.groupBy("shard", "block")
-        .cogroup(asking.groupBy("shard", "block"))
+        indexed.groupBy("task", "shard", "block")
+        .cogroup(asking.groupBy("task", "shard", "block"))
         .applyInArrow(
             lambda shard, block: table_of(_search_shard(shard, block, k, scale), _HITS),
             from_arrow_schema(_HITS),
