@@ -30,7 +30,8 @@ def publish_views(warehouse: Warehouse, schema: str, tables: Sequence[str]) -> N
 
     def publish(name: str) -> None:
         paths = (_quoted(f"{root}/{folder}") for folder in stored[name].folders)
-        rows = " UNION ALL ".join(f"SELECT * FROM parquet.{path}" for path in paths)
+        columns = ", ".join(_quoted(field["name"]) for field in stored[name].schema["fields"])
+        rows = " UNION ALL ".join(f"SELECT {columns} FROM parquet.{path}" for path in paths)
         if not rows:
             types = warehouse.read(name).dtypes
             nulls = (f"CAST(NULL AS {kind}) AS {_quoted(column)}" for column, kind in types)
