@@ -42,3 +42,23 @@ def test_lengths_count_code_points_and_spaces(spark):
     values = ["\U0001f697\U0001f697", "ab ", "", None]
     table = frame(spark, "state string", [(value,) for value in values])
     assert in_order(constraints.check_lengths(table, {"state": 2})) == [("state", 2, 1)]
+
+
+def test_references_to_generated_keys_are_checked_without_a_group_per_key(spark, monkeypatch):
+    lacking, ends = [-64, -1, 0, 63, 64], [-(2**63), 2**63 - 1]
+    ids = spark.range(-3200, 3200).toDF("activity_id")
+    extra = frame(spark, "activity_id bigint", [(key,) for key in (63, None, *ends)])
+    visits = ids.where(~ids.activity_id.isin(lacking))
+    visits = visits.selectExpr("*", "'c' AS agrid20", "'d' AS device_id")
+    tables = dict.fromkeys(("web_activity", "consumers", "devices"), visits)
+    group_by, groups = type(ids).groupBy, []
+
+    def counting(rows, *keys):
+        groups.append(group_by(rows, *keys).count().count())
+        return group_by(rows, *keys)
+
+    monkeypatch.setattr(type(ids), "groupBy", counting)
+    orphans = constraints.foreign_key_violations(tables | {"geo_location": ids.union(extra)})
+    expected = [(str(key), 2 if key == 63 else 1) for key in (*lacking, *ends)]
+    assert in_order(orphans.select("key_value", "orphan_rows")) == in_order(expected)
+    assert max(groups) <= 6400 // 64 + 3

@@ -12,8 +12,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitmart.operators.skew import salted_join
 from visitmart.schema import TABLES
 from visitmart.session import side_by_side
+from visitmart.sources.scratch import materialize
 
 
 def _union(parts: Iterable[DataFrame]) -> DataFrame:
@@ -32,8 +34,15 @@ def check_unique(rows: DataFrame, key: Sequence[str], allow_null: bool = False)
 
 def check_foreign_key(child: DataFrame, parent: DataFrame, key: Sequence[str]) -> DataFrame:
     """The child's non-null values of ``key`` that no parent has, with their ``orphan_rows``."""
-    used = child.dropna(subset=key).groupBy(*key).agg(F.count("*").alias("orphan_rows"))
-    return used.join(parent.select(*key).distinct(), list(key), "left_anti")
+    used = child.dropna(subset=key).select(*key, F.lit(True).alias("_is_child"))
+    # One aggregation of both sides: a join would hold two of them and two sorts in every task.
+    return (
+        used.union(parent.select(*key, F.lit(False)))
+        .groupBy(*key)
+        .agg(F.count("*").alias("orphan_rows"), F.every("_is_child").alias("_is_orphan"))
+        .where("_is_orphan")
+        .select(*(F.col(name).cast(kind) for name, kind in used.dtypes[:-1]), "orphan_rows")
+    )
 
 
 def _too_long(column: str, limit: int) -> str:
@@ -50,6 +59,11 @@ def check_lengths(rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     )
 
 
+def _bit(key: str) -> str:
+    """An integer key as one bit of the word that it shares with its 63 neighbours."""
+    return f"shiftleft(1L, int({key} & 63))"
+
+
 def _key_suspects(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Each table, or none of its rows where a cheap pass proves that its key holds.
 
@@ -61,7 +75,7 @@ def _key_suspects(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         key = TABLES[name].key
         if not TABLES[name].generated_key:
             return rows
-        bits = f"bit_count(bit_or(shiftleft(1L, int({key} & 63))))"
+        bits = f"bit_count(bit_or({_bit(key)}))"
         words = rows.groupBy(F.shiftright(key, 6)).agg(F.expr(f"{bits} <=> count(*) AS holds"))
         return rows.where("false") if words.where("NOT holds").isEmpty() else rows
 
@@ -89,17 +103,36 @@ def primary_key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(_key_conflicts(name, rows) for name, rows in _key_suspects(tables).items())
 
 
+def _orphans(tables: Mapping[str, DataFrame], name: str, key: str) -> DataFrame:
+    """``check_foreign_key`` for one declared reference of the table ``name``.
+
+    A generated key has as many values as its table has rows, so these are compared as the bits of
+    words, 64 at a time. Only the values that the parent lacks are then counted one by one.
+    """
+    parent_table = TABLES[TABLES[name].parents[key]]
+    child, parent = tables[name].select(key), tables[parent_table.name].select(key)
+    if not (parent_table.generated_key and child.dtypes == parent.dtypes == [(key, "bigint")]):
+        return check_foreign_key(child, parent, [key])
+    word = f"shiftright({key}, 6) AS word"
+    used = child.selectExpr(word, f"{_bit(key)} AS used", "0L AS known")
+    words = used.union(parent.selectExpr(word, "0L", _bit(key))).groupBy("word")
+    lacking = words.agg(F.expr("bit_or(used) & ~bit_or(known) AS lacking")).where("lacking <> 0")
+    suspects = salted_join(child.selectExpr(word, key), materialize(lacking), "word")
+    orphans = suspects.where(f"lacking & {_bit(key)} <> 0")
+    return orphans.groupBy(key).agg(F.count("*").alias("orphan_rows"))
+
+
 def foreign_key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The values of declared foreign keys that their parent table lacks."""
     return _union(
-        check_foreign_key(rows, tables[parent], [column]).selectExpr(
+        _orphans(tables, name, column).selectExpr(
             f"'{name}' AS child_table",
             f"'{column}' AS key_column",
             f"string({column}) AS key_value",
             "orphan_rows",
         )
-        for name, rows in tables.items()
-        for column, parent in TABLES[name].parents.items()
+        for name in tables
+        for column in TABLES[name].parents
     )
 
 
@@ -128,8 +161,8 @@ def violation_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
         broken = [check_unique(suspects[name], [table.key])]
         broken += [check_unique(rows, [column], allow_null=True) for column in table.unique]
         findings += [finding(keys, name, key_violations="row_count") for keys in broken]
-        for column, parent in table.parents.items():
-            orphans = check_foreign_key(rows, tables[parent], [column])
+        for column in table.parents:
+            orphans = _orphans(tables, name, column)
             findings.append(finding(orphans, name, orphan_values="orphan_rows"))
     totals = (F.sum(measure).alias(measure) for measure in measures)
     return _union(findings).groupBy("table_name").agg(*totals)
