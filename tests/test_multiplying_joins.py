@@ -122,3 +122,18 @@ def test_a_window_looks_for_cuts_only_if_its_source_has_a_hot_key(splitting_spar
     assert bool(context.statusTracker().getJobIdsForGroup(key)) == is_hot
     plain = rows.selectExpr("*", "row_number() OVER (PARTITION BY key ORDER BY id)")
     assert in_order(numbered) == in_order(plain)
+
+
+def test_locations_that_hardly_multiply_store_only_their_pairs(spark, largest_intermediate):
+    feed = feed_of(spark, 100_000, agrid20="greatest(id, 1)", geocity="id")
+    locations = entities.geo_location(feed, entities.web_activity(feed))
+    assert sum(rows_per_task(locations, "geo_id")) == largest_intermediate() == 100_002
+    shared = locations.where("activity_id <> geo_city + 1").select("activity_id", "geo_city")
+    assert in_order(shared) == [(1, "1"), (2, "0")]
+
+
+def test_the_dates_of_a_repeated_address_are_read_after_its_copies_are_merged(spark):
+    rows = entities.address_rows(feed_of(spark, 10, agrid20="id % 2", load_date="'2024-03-05'"))
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("Aggregate [") == 2
+    dates = rows.selectExpr("agrid20", "string(load_date)")
+    assert in_order(dates) == [("0", "2024-03-05"), ("1", "2024-03-05")]
